@@ -15,7 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from peerlake.operators import extract as ex
+from peerlake.operators import ledger as led
 from peerlake.operators import selection as sel
+from peerlake.plans.sync import SyncTargets, sync
+from peerlake.session import materialize, scratch_path
+from peerlake.sinks import data_table, ledger_store
 from peerlake.sources.tables import SourceTables
 
 PINNED_AS_OF = "2024-03-31 12:00:00"
@@ -160,3 +164,170 @@ def course_comment_counts_job(spark: SparkSession, source_dir: str) -> DataFrame
     tables = load_tables(spark, source_dir)
     courses = pinned_courses(tables)
     return ex.course_comment_counts(courses, ex.review_extract(tables, courses))
+
+
+# --- the ledger and the sync ----------------------------------------------------------
+
+
+
+def given_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ledger an earlier sync left behind, kept beside the source tables."""
+    return ledger_store.read_ledger_file(spark, f"{source_dir.rstrip('/')}/upload_ledger.parquet")
+
+
+LEDGER_LATEST_SQL = """
+SELECT CourseID, Course, CommentCount, CourseUploadTime, isPredicted FROM (
+  SELECT *, row_number() OVER (PARTITION BY CourseID ORDER BY
+      CAST(CourseUploadTime AS TIMESTAMP) DESC NULLS LAST, CommentCount DESC NULLS LAST,
+      Course ASC NULLS LAST, isPredicted DESC NULLS LAST) AS rn
+  FROM upload_ledger) WHERE rn = 1
+"""
+
+
+def ledger_latest_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One authoritative ledger row per course."""
+    return led.ledger_latest(given_ledger(spark, source_dir))
+
+
+SYNC_PLAN_SQL = (
+    "WITH cc AS (" + COURSE_COMMENT_COUNTS_SQL + "), ll AS (" + LEDGER_LATEST_SQL + ")\n"
+    "SELECT cc.CourseID, cc.Course, cc.CommentCount AS CurrentCount, ll.CommentCount AS LedgerCount,"
+    " CASE WHEN ll.CommentCount IS NULL THEN 'new'"
+    " WHEN ll.CommentCount = cc.CommentCount THEN 'unchanged' ELSE 'updated' END AS Status"
+    " FROM cc LEFT JOIN ll ON cc.CourseID = ll.CourseID")
+
+
+def _pinned_plan(spark: SparkSession, source_dir: str):
+    tables = load_tables(spark, source_dir)
+    courses = pinned_courses(tables)
+    extract = ex.review_extract(tables, courses)
+    latest = led.ledger_latest(given_ledger(spark, source_dir))
+    return led.sync_plan(ex.course_comment_counts(courses, extract), latest), latest
+
+
+def sync_plan_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """new / unchanged / updated per listed course."""
+    return _pinned_plan(spark, source_dir)[0]
+
+
+NEXT_LEDGER_SQL = (
+    "WITH p AS (" + SYNC_PLAN_SQL + "), ll AS (" + LEDGER_LATEST_SQL + ")\n"
+    "SELECT CourseID, Course, CurrentCount AS CommentCount,"
+    " '2024-03-31T12:00:00.000000' AS CourseUploadTime, false AS isPredicted"
+    " FROM p WHERE Status <> 'unchanged'"
+    " UNION ALL SELECT ll.* FROM ll JOIN p ON ll.CourseID = p.CourseID AND p.Status = 'unchanged'")
+
+
+def next_ledger_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ledger the sync stores after its writes."""
+    plan, latest = _pinned_plan(spark, source_dir)
+    return led.next_ledger(plan, latest, PINNED_AS_OF)
+
+
+def fresh_targets(spark: SparkSession, purpose: str) -> SyncTargets:
+    root = scratch_path(spark, purpose)
+    return SyncTargets(data_path=f"{root}/data", ledger_root=f"{root}/ledger")
+
+
+def pinned_sync(spark: SparkSession, tables: SourceTables, targets: SyncTargets,
+                as_of: str = PINNED_AS_OF, stored_ledger: DataFrame | None = None,
+                on_new: str = "replace"):
+    courses = sel.active_courses(tables, as_of, PINNED_MONTHS)
+    extract = materialize(ex.review_extract(tables, courses))
+    return sync(courses, extract, targets, as_of, on_new=on_new, stored_ledger=stored_ledger)
+
+
+INCREMENTAL_SYNC_SQL = (
+    "WITH p AS (" + SYNC_PLAN_SQL + "), x AS (" + REVIEW_EXTRACT_SQL + ")\n"
+    "SELECT x.* FROM x JOIN p ON x.CourseID = p.CourseID AND p.Status <> 'unchanged'")
+
+
+def incremental_sync_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sync into an empty data table against the given ledger; returns the data table."""
+    targets = fresh_targets(spark, "incremental-sync")
+    pinned_sync(spark, load_tables(spark, source_dir), targets,
+                stored_ledger=given_ledger(spark, source_dir))
+    return data_table.read_data_table(spark, targets.data_path)
+
+
+INITIAL_LOAD_SQL = (
+    "WITH cc AS (" + COURSE_COMMENT_COUNTS_SQL + ")\n"
+    "SELECT CourseID, Course, CommentCount, '2024-03-31T12:00:00.000000' AS CourseUploadTime,"
+    " false AS isPredicted FROM cc")
+
+
+def initial_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First sync into missing targets; returns the ledger it wrote."""
+    targets = fresh_targets(spark, "initial-load")
+    pinned_sync(spark, load_tables(spark, source_dir), targets)
+    return ledger_store.read_ledger(spark, targets.ledger_root)
+
+
+def two_run_sync_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A first load on 2024-03-01 (comments made by then), then a sync a month later
+    against the state the first run left; returns the data table after both."""
+    tables = load_tables(spark, source_dir)
+    targets = fresh_targets(spark, "two-run-sync")
+    pinned_sync(spark, tables.comments_as_of(EARLIER_AS_OF), targets, as_of=EARLIER_AS_OF)
+    pinned_sync(spark, tables, targets)
+    return data_table.read_data_table(spark, targets.data_path)
+
+
+def write_ledger_snapshot_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the given ledger, publish the next ledger over it, read the store back."""
+    root = scratch_path(spark, "ledger-snapshot")
+    ledger_store.seed_ledger(given_ledger(spark, source_dir), root)
+    plan, latest = _pinned_plan(spark, source_dir)
+    stored = ledger_store.read_ledger(spark, root)
+    nxt = led.next_ledger(plan, led.ledger_latest(stored), PINNED_AS_OF)
+    ledger_store.write_ledger(materialize(nxt), root)
+    return ledger_store.read_ledger(spark, root)
+
+
+WRITE_LEDGER_SNAPSHOT_SQL = NEXT_LEDGER_SQL
+
+LEDGER_DRIFT_SQL = (
+    "WITH ll AS (" + LEDGER_LATEST_SQL + "), fx AS (" + FULL_BACKFILL_EXTRACT_SQL + "),"
+    " ac AS (" + ACTIVE_COURSES_SQL + ")\n"
+    "SELECT ll.CourseID, ll.CommentCount AS LedgerCount,"
+    " (SELECT count(*) FROM fx WHERE fx.CourseID = ll.CourseID) AS CurrentCount,"
+    " (SELECT count(*) FROM fx WHERE fx.CourseID = ll.CourseID) - ll.CommentCount AS Difference,"
+    " ll.CourseID IN (SELECT id FROM ac) AS Listed,"
+    " ll.CourseID IN (SELECT id FROM canvas_courses) AS \"Exists\" FROM ll")
+
+
+def ledger_drift_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ledger counts against current full-table counts."""
+    tables = load_tables(spark, source_dir)
+    return led.ledger_drift(led.ledger_latest(given_ledger(spark, source_dir)),
+                            ex.full_backfill_extract(tables), pinned_courses(tables),
+                            tables.courses)
+
+
+DROPPED_COURSES_SQL = (
+    "WITH ll AS (" + LEDGER_LATEST_SQL + "), ac AS (" + ACTIVE_COURSES_SQL + ")\n"
+    "SELECT CourseID, Course, CommentCount, CourseUploadTime FROM ll"
+    " WHERE CourseID NOT IN (SELECT id FROM ac)")
+
+
+def dropped_courses_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ledger courses that left the window."""
+    tables = load_tables(spark, source_dir)
+    return led.dropped_courses(led.ledger_latest(given_ledger(spark, source_dir)),
+                               pinned_courses(tables))
+
+
+LEDGER_QUALITY_REPORT_SQL = (
+    "WITH ll AS (" + LEDGER_LATEST_SQL + ")\n"
+    "SELECT u.CourseID, count(*) AS entries,"
+    " bool_or(c.id IS NOT NULL) AS course_exists,"
+    " bool_or(c.id IS NOT NULL AND ll.Course IS NOT DISTINCT FROM c.name) AS name_matches,"
+    " bool_or(NOT contains(u.CourseUploadTime, '.')) AS fraction_missing"
+    " FROM upload_ledger u JOIN ll ON ll.CourseID = u.CourseID"
+    " LEFT JOIN canvas_courses c ON c.id = u.CourseID GROUP BY u.CourseID")
+
+
+def ledger_quality_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated, vanished and renamed ledger entries."""
+    tables = load_tables(spark, source_dir)
+    return led.ledger_quality_report(given_ledger(spark, source_dir), tables.courses)
