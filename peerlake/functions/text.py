@@ -10,6 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from peerlake.functions.shipping import ship_by_value
+
+ship_by_value(__name__)
+
 # Characters with the Unicode White_Space property (Unicode 15), as a regex class.
 WHITE_SPACE_CLASS = (
     "[\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"

@@ -14,9 +14,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from peerlake.operators import activity as act
 from peerlake.operators import extract as ex
 from peerlake.operators import ledger as led
+from peerlake.operators import quality as qa
 from peerlake.operators import selection as sel
+from peerlake.operators import text_analysis as txt
 from peerlake.plans.sync import SyncTargets, sync
 from peerlake.session import materialize, scratch_path
 from peerlake.sinks import data_table, ledger_store
@@ -331,3 +334,442 @@ def ledger_quality_report_job(spark: SparkSession, source_dir: str) -> DataFrame
     """Repeated, vanished and renamed ledger entries."""
     tables = load_tables(spark, source_dir)
     return led.ledger_quality_report(given_ledger(spark, source_dir), tables.courses)
+
+
+# --- activity reports -------------------------------------------------------------------
+
+
+_DISTINCT_COMMENTS = "(SELECT DISTINCT * FROM peer_review_comments)"
+
+COURSE_MONTHLY_ACTIVITY_SQL = f"""
+SELECT a.course_id AS CourseID, CAST(date_trunc('month', c.commented_at_utc) AS DATE) AS month,
+       count(DISTINCT c.id) AS comments, count(DISTINCT c.peer_review_id) AS reviews,
+       count(DISTINCT r.student_id) AS reviewers
+FROM {_DISTINCT_COMMENTS} c JOIN peer_reviews r ON c.peer_review_id = r.id
+JOIN canvas_submissions s ON r.submission_id = s.id
+JOIN canvas_assignments a ON s.assignment_id = a.id
+WHERE c.commented_at_utc IS NOT NULL AND a.course_id IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
+def course_monthly_activity_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Comments, reviews and reviewers per course and calendar month."""
+    return act.course_monthly_activity(load_tables(spark, source_dir))
+
+
+STUDENT_ACTIVITY_SUMMARY_SQL = f"""
+SELECT st.id AS StudentID,
+  (SELECT count(*) FROM canvas_submissions s WHERE s.author_id = st.id) AS submissions,
+  (SELECT count(*) FROM peer_reviews r WHERE r.student_id = st.id) AS reviews_given,
+  (SELECT count(DISTINCT c.id) FROM {_DISTINCT_COMMENTS} c JOIN peer_reviews r
+     ON c.peer_review_id = r.id WHERE r.student_id = st.id) AS comments_written,
+  (SELECT count(DISTINCT c.id) FROM {_DISTINCT_COMMENTS} c JOIN peer_reviews r
+     ON c.peer_review_id = r.id JOIN canvas_submissions s ON r.submission_id = s.id
+     WHERE s.author_id = st.id) AS comments_received
+FROM canvas_students st
+"""
+
+
+def student_activity_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each student's submissions, reviews and comments written and received."""
+    return act.student_activity_summary(load_tables(spark, source_dir))
+
+
+ASSIGNMENT_REVIEW_SUMMARY_SQL = f"""
+SELECT a.id AS PromptID, a.course_id AS CourseID,
+  (SELECT count(*) FROM canvas_submissions s WHERE s.assignment_id = a.id) AS submissions,
+  (SELECT count(*) FROM peer_reviews r JOIN canvas_submissions s ON r.submission_id = s.id
+     WHERE s.assignment_id = a.id) AS reviews,
+  (SELECT count(DISTINCT r.student_id) FROM peer_reviews r JOIN canvas_submissions s
+     ON r.submission_id = s.id WHERE s.assignment_id = a.id) AS reviewers,
+  (SELECT count(DISTINCT c.id) FROM {_DISTINCT_COMMENTS} c JOIN peer_reviews r
+     ON c.peer_review_id = r.id JOIN canvas_submissions s ON r.submission_id = s.id
+     WHERE s.assignment_id = a.id) AS comments,
+  (SELECT count(*) FROM rubrics ru WHERE ru.reviewed_assignment_id = a.id) AS rubric_count
+FROM canvas_assignments a
+"""
+
+
+def assignment_review_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each assignment's submissions, reviews, reviewers, comments and rubrics."""
+    return act.assignment_review_summary(load_tables(spark, source_dir))
+
+
+CRITERION_USAGE_SQL = f"""
+SELECT c.criterion_id AS CriterionID, max(cr.description) AS Criterion,
+       count(DISTINCT c.id) AS comments, count(DISTINCT a.course_id) AS courses
+FROM {_DISTINCT_COMMENTS} c
+LEFT JOIN peer_reviews r ON c.peer_review_id = r.id
+LEFT JOIN canvas_submissions s ON r.submission_id = s.id
+LEFT JOIN canvas_assignments a ON s.assignment_id = a.id
+LEFT JOIN criteria cr ON cr.id = c.criterion_id
+GROUP BY c.criterion_id
+"""
+
+
+def criterion_usage_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Comments and courses per rubric criterion, unknown and missing included."""
+    return act.criterion_usage(load_tables(spark, source_dir))
+
+
+UNREVIEWED_SUBMISSIONS_SQL = f"""
+SELECT s.id AS SubmissionID, s.assignment_id AS PromptID, a.course_id AS CourseID,
+       s.author_id AS AuthorID
+FROM canvas_submissions s JOIN canvas_assignments a ON s.assignment_id = a.id
+WHERE a.course_id IN ({_LISTED_IDS})
+  AND NOT EXISTS (SELECT 1 FROM peer_reviews r WHERE r.submission_id = s.id)
+"""
+
+
+def unreviewed_submissions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Submissions in the active courses that nobody was assigned to review."""
+    tables = load_tables(spark, source_dir)
+    return act.unreviewed_submissions(tables, pinned_courses(tables))
+
+
+REVIEWS_WITHOUT_COMMENTS_SQL = """
+SELECT r.id AS ReviewID, r.submission_id AS SubmissionID, r.student_id AS ReviewerID,
+       a.course_id AS CourseID
+FROM peer_reviews r LEFT JOIN canvas_submissions s ON r.submission_id = s.id
+LEFT JOIN canvas_assignments a ON s.assignment_id = a.id
+WHERE NOT EXISTS (SELECT 1 FROM peer_review_comments c WHERE c.peer_review_id = r.id)
+"""
+
+
+def reviews_without_comments_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Assigned reviews that received no comment at all."""
+    return act.reviews_without_comments(load_tables(spark, source_dir))
+
+
+SELF_REVIEWS_SQL = f"""
+SELECT r.id AS ReviewID, r.submission_id AS SubmissionID, r.student_id AS StudentID,
+       s.assignment_id AS PromptID,
+       (SELECT count(DISTINCT c.id) FROM {_DISTINCT_COMMENTS} c WHERE c.peer_review_id = r.id)
+         AS comments
+FROM peer_reviews r JOIN canvas_submissions s ON r.submission_id = s.id
+WHERE s.author_id IS NOT NULL AND s.author_id = r.student_id
+"""
+
+
+def self_reviews_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews of a student's own submission."""
+    return act.self_reviews(load_tables(spark, source_dir))
+
+
+RECIPROCAL_REVIEW_PAIRS_SQL = """
+WITH d AS (
+  SELECT s.assignment_id AS p, r.student_id AS rv, s.author_id AS au
+  FROM peer_reviews r JOIN canvas_submissions s ON r.submission_id = s.id
+  WHERE s.author_id IS NOT NULL AND s.author_id <> r.student_id)
+SELECT p AS PromptID, least(rv, au) AS student_low, greatest(rv, au) AS student_high,
+       count(*) FILTER (WHERE rv < au) AS low_to_high, count(*) FILTER (WHERE rv > au) AS high_to_low
+FROM d GROUP BY 1, 2, 3
+HAVING count(*) FILTER (WHERE rv < au) > 0 AND count(*) FILTER (WHERE rv > au) > 0
+"""
+
+
+def reciprocal_review_pairs_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Students who reviewed each other's drafts on the same assignment."""
+    return act.reciprocal_review_pairs(load_tables(spark, source_dir))
+
+
+_BLANK_SQL = ("(c.comment IS NULL OR length(regexp_replace(c.comment, "
+              "'[\\t\\n\\x{0B}\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}"
+              "\\x{202F}\\x{205F}\\x{3000}]+', '', 'g')) = 0)")
+
+REVIEWER_WORKLOAD_SQL = f"""
+WITH rv AS (
+  SELECT s.assignment_id AS PromptID, r.student_id AS ReviewerID, count(*) AS reviews
+  FROM peer_reviews r JOIN canvas_submissions s ON r.submission_id = s.id GROUP BY 1, 2),
+cm AS (
+  SELECT s.assignment_id AS PromptID, r.student_id AS ReviewerID, count(DISTINCT c.id) AS comments,
+         count(DISTINCT c.id) FILTER (WHERE {_BLANK_SQL}) AS blank_comments
+  FROM {_DISTINCT_COMMENTS} c JOIN peer_reviews r ON c.peer_review_id = r.id
+  JOIN canvas_submissions s ON r.submission_id = s.id GROUP BY 1, 2)
+SELECT rv.PromptID, rv.ReviewerID, rv.reviews, coalesce(cm.comments, 0) AS comments,
+       coalesce(cm.blank_comments, 0) AS blank_comments
+FROM rv LEFT JOIN cm ON rv.PromptID = cm.PromptID AND rv.ReviewerID IS NOT DISTINCT FROM cm.ReviewerID
+"""
+
+
+def reviewer_workload_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews and comments per reviewer and assignment."""
+    return act.reviewer_workload(load_tables(spark, source_dir))
+
+
+TOP_REVIEWERS_PER_COURSE_SQL = f"""
+WITH x AS ({REVIEW_EXTRACT_SQL}),
+per AS (SELECT CourseID, ReviewerID, max(Reviewer) AS Reviewer, count(DISTINCT CommentID) AS comments
+        FROM x WHERE ReviewerID IS NOT NULL GROUP BY 1, 2),
+rk AS (SELECT *, CAST(row_number() OVER (PARTITION BY CourseID ORDER BY comments DESC, ReviewerID)
+              AS INTEGER) AS rank FROM per)
+SELECT CourseID, rank, ReviewerID, Reviewer, comments FROM rk WHERE rank <= 5
+"""
+
+
+def top_reviewers_per_course_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five most prolific reviewers of each active course."""
+    return act.top_reviewers_per_course(pinned_extract(load_tables(spark, source_dir)))
+
+
+COMMENT_TIMING_VS_DUE_SQL = f"""
+SELECT a.id AS PromptID,
+  count(*) FILTER (WHERE c.commented_at_utc <= a.due_date_utc) AS before_due,
+  count(*) FILTER (WHERE c.commented_at_utc > a.due_date_utc
+                   AND c.commented_at_utc <= a.due_date_utc + INTERVAL 7 DAY) AS within_week,
+  count(*) FILTER (WHERE c.commented_at_utc > a.due_date_utc + INTERVAL 7 DAY) AS later,
+  avg(epoch_us(c.commented_at_utc) - epoch_us(a.due_date_utc)) / 3600000000.0 AS mean_hours_after_due
+FROM {_DISTINCT_COMMENTS} c JOIN peer_reviews r ON c.peer_review_id = r.id
+JOIN canvas_submissions s ON r.submission_id = s.id
+JOIN canvas_assignments a ON s.assignment_id = a.id
+WHERE c.commented_at_utc IS NOT NULL AND a.due_date_utc IS NOT NULL
+GROUP BY a.id
+"""
+
+
+def comment_timing_vs_due_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When reviewers comment relative to the due date, per assignment."""
+    return act.comment_timing_vs_due(load_tables(spark, source_dir))
+
+
+_DISTINCT_EXTRACT = f"(SELECT DISTINCT CourseID, CommentID, Comment FROM ({REVIEW_EXTRACT_SQL}))"
+
+COMMENT_LENGTH_STATS_SQL = f"""
+SELECT CourseID, count(*) AS comments, CAST(min(length(Comment)) AS INTEGER) AS min_chars,
+       CAST(max(length(Comment)) AS INTEGER) AS max_chars, avg(length(Comment)) AS mean_chars,
+       count(*) FILTER (WHERE length(Comment) = 0) AS empty
+FROM {_DISTINCT_EXTRACT} WHERE Comment IS NOT NULL GROUP BY CourseID
+"""
+
+
+def comment_length_stats_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Comment length per active course."""
+    return act.comment_length_stats(pinned_extract(load_tables(spark, source_dir)))
+
+
+ACTIVE_STUDENTS_PER_COURSE_SQL = f"""
+WITH x AS ({REVIEW_EXTRACT_SQL})
+SELECT CourseID, count(DISTINCT AuthorID) AS authors, count(DISTINCT ReviewerID) AS reviewers,
+  (SELECT count(DISTINCT sid) FROM (SELECT AuthorID AS sid FROM x x2 WHERE x2.CourseID = x.CourseID
+     UNION ALL SELECT ReviewerID FROM x x3 WHERE x3.CourseID = x.CourseID)) AS students,
+  count(DISTINCT PromptID) AS prompts
+FROM x GROUP BY CourseID
+"""
+
+
+def active_students_per_course_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct authors, reviewers and prompts per active course."""
+    return act.active_students_per_course(pinned_extract(load_tables(spark, source_dir)))
+
+
+COURSE_SHARE_SQL = f"""
+WITH cc AS ({COURSE_COMMENT_COUNTS_SQL})
+SELECT CourseID, CommentCount AS rows,
+  CASE WHEN sum(CommentCount) OVER () = 0 THEN 0.0
+       ELSE CommentCount / sum(CommentCount) OVER () END AS share,
+  CAST(row_number() OVER (ORDER BY CommentCount DESC, CourseID) AS INTEGER) AS size_rank
+FROM cc
+"""
+
+
+def course_share_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each active course's share of research-table rows."""
+    return act.course_share(course_comment_counts_job(spark, source_dir))
+
+
+PROMPT_CRITERION_MATRIX_SQL = f"""
+SELECT PromptID, CriterionID, count(*) AS rows, count(DISTINCT CommentID) AS comments,
+       count(DISTINCT ReviewerID) AS reviewers
+FROM ({REVIEW_EXTRACT_SQL}) GROUP BY 1, 2
+"""
+
+
+def prompt_criterion_matrix_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, comments and reviewers per assignment and criterion."""
+    return act.prompt_criterion_matrix(pinned_extract(load_tables(spark, source_dir)))
+
+
+FIRST_COMMENT_LATENCY_SQL = f"""
+SELECT s.id AS SubmissionID, min(c.commented_at_utc) AS first_comment_at,
+  CAST(floor((epoch_us(min(c.commented_at_utc)) - epoch_us(s.submitted_at_utc)) / 1000000.0) AS BIGINT)
+    AS latency_seconds,
+  count(DISTINCT c.id) AS comments
+FROM canvas_submissions s JOIN peer_reviews r ON r.submission_id = s.id
+JOIN {_DISTINCT_COMMENTS} c ON c.peer_review_id = r.id
+WHERE s.submitted_at_utc IS NOT NULL AND c.commented_at_utc IS NOT NULL
+GROUP BY s.id, s.submitted_at_utc
+"""
+
+
+def first_comment_latency_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long each submission waited for its first peer comment."""
+    return act.first_comment_latency(load_tables(spark, source_dir))
+
+
+LATE_COMMENTS_SQL = f"""
+SELECT DISTINCT x.CommentID, x.CourseID, x.PromptID, a.due_date_utc, x.CommentTimeUTC,
+  CAST(floor((epoch_us(x.CommentTimeUTC) - epoch_us(a.due_date_utc)) / 1000000.0) AS BIGINT)
+    AS delay_seconds
+FROM ({REVIEW_EXTRACT_SQL}) x JOIN canvas_assignments a ON a.id = x.PromptID
+WHERE x.CommentTimeUTC IS NOT NULL AND a.due_date_utc IS NOT NULL
+  AND x.CommentTimeUTC > a.due_date_utc + INTERVAL 7 DAY
+"""
+
+
+def late_comments_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Comments made more than a week after the due date in the active courses."""
+    tables = load_tables(spark, source_dir)
+    return act.late_comments(pinned_extract(tables), tables.assignments)
+
+
+BLANK_COMMENT_RATE_SQL = f"""
+SELECT CourseID, count(*) AS rows, count(*) FILTER (WHERE {_BLANK_SQL.replace('c.comment', 'Comment')})
+         AS blank_rows,
+       (count(*) FILTER (WHERE {_BLANK_SQL.replace('c.comment', 'Comment')})) / count(*) AS blank_share
+FROM ({REVIEW_EXTRACT_SQL}) GROUP BY CourseID
+"""
+
+
+def blank_comment_rate_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of research rows without usable comment text, per active course."""
+    return act.blank_comment_rate(pinned_extract(load_tables(spark, source_dir)))
+
+
+NULL_FIELD_REPORT_SQL = f"""
+SELECT CourseID, count(*) AS rows, count(*) FILTER (WHERE AuthorID IS NULL) AS null_author,
+  count(*) FILTER (WHERE ReviewerID IS NULL) AS null_reviewer,
+  count(*) FILTER (WHERE CriterionID IS NULL) AS null_criterion,
+  count(*) FILTER (WHERE AuthorID IS NOT NULL AND Author IS NULL) AS null_author_name
+FROM ({REVIEW_EXTRACT_SQL}) GROUP BY CourseID
+"""
+
+
+def null_field_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unresolved authors, reviewers and criteria per active course."""
+    return act.null_field_report(pinned_extract(load_tables(spark, source_dir)))
+
+
+def approx_distinct_reviewers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct reviewers and authors per active course."""
+    return act.approx_distinct_reviewers(pinned_extract(load_tables(spark, source_dir)))
+
+
+def approx_comment_length_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate comment length percentiles per active course."""
+    return act.approx_comment_length_quantiles(pinned_extract(load_tables(spark, source_dir)))
+
+
+# --- source quality -------------------------------------------------------------------
+
+DANGLING_REFERENCE_REPORT_SQL = " UNION ALL ".join(
+    f"""SELECT '{child}.{col}' AS reference, count(*) AS child_rows,
+       count(*) FILTER (WHERE ch.{col} IS NULL) AS null_refs,
+       count(*) FILTER (WHERE ch.{col} IS NOT NULL
+                        AND ch.{col} NOT IN (SELECT id FROM {parent})) AS dangling_refs
+     FROM {_DISTINCT_COMMENTS if child == 'peer_review_comments' else child} ch"""
+    for child, col, parent in qa.REFERENCES)
+
+
+def dangling_reference_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL and dangling references per foreign key."""
+    return qa.dangling_reference_report(load_tables(spark, source_dir))
+
+
+ORPHAN_COMMENT_QUARANTINE_SQL = f"""
+SELECT c.id AS CommentID, c.peer_review_id,
+  CASE WHEN r.id IS NULL THEN 'review_missing' WHEN s.id IS NULL THEN 'submission_missing'
+       WHEN a.id IS NULL THEN 'assignment_missing' ELSE 'course_missing' END AS reason
+FROM {_DISTINCT_COMMENTS} c LEFT JOIN peer_reviews r ON c.peer_review_id = r.id
+LEFT JOIN canvas_submissions s ON r.submission_id = s.id
+LEFT JOIN canvas_assignments a ON s.assignment_id = a.id
+LEFT JOIN canvas_courses cc ON a.course_id = cc.id
+WHERE cc.id IS NULL
+"""
+
+
+def orphan_comment_quarantine_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Comments that cannot reach a course, written to their own table and read back."""
+    path = scratch_path(spark, "orphan-comments")
+    qa.orphan_comments(load_tables(spark, source_dir)).write.parquet(path)
+    return spark.read.schema("CommentID BIGINT, peer_review_id BIGINT, reason STRING").parquet(path)
+
+
+DUPLICATE_COMMENT_ROWS_SQL = """
+SELECT id AS CommentID, count(*) AS copies,
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM peer_review_comments c2 WHERE c2.id = c.id)) = 1
+    AS identical
+FROM peer_review_comments c GROUP BY id HAVING count(*) >= 2
+"""
+
+
+def duplicate_comment_rows_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Comment ids held on more than one row."""
+    return qa.duplicate_comment_rows(load_tables(spark, source_dir).comments)
+
+
+RUBRIC_FANOUT_REPORT_SQL = f"""
+WITH rc AS (SELECT reviewed_assignment_id AS PromptID, count(*) AS rubric_count FROM rubrics
+            WHERE reviewed_assignment_id IN (SELECT id FROM canvas_assignments)
+            GROUP BY 1 HAVING count(*) >= 2),
+cm AS (SELECT s.assignment_id AS PromptID, count(DISTINCT c.id) AS comments
+       FROM {_DISTINCT_COMMENTS} c JOIN peer_reviews r ON c.peer_review_id = r.id
+       JOIN canvas_submissions s ON r.submission_id = s.id GROUP BY 1)
+SELECT rc.PromptID, rc.rubric_count, coalesce(cm.comments, 0) AS comments,
+       coalesce(cm.comments, 0) * (rc.rubric_count - 1) AS extra_rows
+FROM rc LEFT JOIN cm ON rc.PromptID = cm.PromptID
+"""
+
+
+def rubric_fanout_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Assignments with several rubrics and the extra rows they cause."""
+    return qa.rubric_fanout_report(load_tables(spark, source_dir))
+
+
+PROFILED_TABLES = ("canvas_courses", "canvas_assignments", "canvas_students", "canvas_submissions",
+                   "peer_reviews", "peer_review_comments", "criteria", "rubrics", "upload_ledger",
+                   "comment_codes")
+
+
+def source_table_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, NULLs and distinct values of every column of the input tables, as stored."""
+    root = source_dir.rstrip("/")
+    frames = {name: spark.read.parquet(f"{root}/{name}.parquet") for name in PROFILED_TABLES}
+    return qa.source_table_profile(frames)
+
+
+# --- comment text -------------------------------------------------------------------------
+
+def comment_text_normalized_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A cleaned form of every comment's text."""
+    return txt.comment_text_normalized(load_tables(spark, source_dir).comments)
+
+
+def repeated_comment_text_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviewers who pasted the same substantial comment into several reviews."""
+    return txt.repeated_comment_text(load_tables(spark, source_dir))
+
+
+def top_terms_per_criterion_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten most frequent words per rubric criterion."""
+    return txt.top_terms_per_criterion(load_tables(spark, source_dir))
+
+
+_WS_CLASS_SQL = ("[\\t\\n\\x{0B}\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}"
+                 "\\x{202F}\\x{205F}\\x{3000}]+")
+_TEXT_NORM_SQL = (f"nullif(trim(regexp_replace(nfc_normalize(c.comment), '{_WS_CLASS_SQL}', ' ', 'g')),"
+                  " '')")
+
+COMMENT_TEXT_NORMALIZED_SQL = f"""
+SELECT c.id AS CommentID, {_TEXT_NORM_SQL} AS text_norm,
+       CAST(coalesce(length({_TEXT_NORM_SQL}), 0) AS INTEGER) AS char_count
+FROM {_DISTINCT_COMMENTS} c
+"""
+
+REPEATED_COMMENT_TEXT_SQL = f"""
+SELECT r.student_id AS ReviewerID, {_TEXT_NORM_SQL} AS text_norm,
+       count(DISTINCT c.peer_review_id) AS reviews, count(DISTINCT c.id) AS comments
+FROM {_DISTINCT_COMMENTS} c JOIN peer_reviews r ON c.peer_review_id = r.id
+WHERE length({_TEXT_NORM_SQL}) >= 20
+GROUP BY 1, 2 HAVING count(DISTINCT c.peer_review_id) >= 2
+"""
