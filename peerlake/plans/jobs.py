@@ -13,16 +13,21 @@ test suite runs both and compares them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from peerlake.operators import activity as act
 from peerlake.operators import extract as ex
 from peerlake.operators import ledger as led
+from peerlake.operators import ordering as order
 from peerlake.operators import quality as qa
 from peerlake.operators import selection as sel
 from peerlake.operators import text_analysis as txt
+from peerlake.operators import tsv
+from peerlake.plans import export
 from peerlake.plans.sync import SyncTargets, sync
 from peerlake.session import materialize, scratch_path
 from peerlake.sinks import data_table, ledger_store
+from peerlake.sources import objects
 from peerlake.sources.tables import SourceTables
 
 PINNED_AS_OF = "2024-03-31 12:00:00"
@@ -773,3 +778,88 @@ FROM {_DISTINCT_COMMENTS} c JOIN peer_reviews r ON c.peer_review_id = r.id
 WHERE length({_TEXT_NORM_SQL}) >= 20
 GROUP BY 1, 2 HAVING count(DISTINCT c.peer_review_id) >= 2
 """
+
+
+# --- ordering and export ------------------------------------------------------------------
+
+
+
+def pinned_rows(tables: SourceTables) -> DataFrame:
+    """The pinned extract with the internal sort key (for ordering and export)."""
+    return ex.extract_rows(tables, pinned_courses(tables))
+
+
+EXTRACT_SORT_ORDER_SQL = f"""
+WITH x AS ({_EXTRACT_SELECT.replace('c.id AS CommentID,', 'c.id AS CommentID, c.criterion_id AS ck,')}
+           {_EXTRACT_FROM} WHERE cc.id IN ({_LISTED_IDS}))
+SELECT row_number() OVER (ORDER BY PromptID NULLS FIRST, Author NULLS FIRST, Reviewer NULLS FIRST,
+                          ck NULLS FIRST, CommentID NULLS FIRST) - 1 AS row_pos,
+       PromptID, Author, Reviewer, CriterionID, CommentID, CourseID
+FROM x
+"""
+
+
+def extract_sort_order_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each research row's 0-based position in the files' sort order."""
+    rows = order.extract_sort_order(pinned_rows(load_tables(spark, source_dir)))
+    return rows.select("row_pos", "PromptID", "Author", "Reviewer", "CriterionID", "CommentID",
+                       "CourseID")
+
+
+def extract_unicode_order_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Positions with names compared ignoring case and accents."""
+    rows = order.extract_sort_order(pinned_rows(load_tables(spark, source_dir)),
+                                    order.CASE_ACCENT_INSENSITIVE)
+    return rows.select("row_pos", "PromptID", "Author", "Reviewer", "CriterionID", "CommentID")
+
+
+EXPORT_FILE_NAMES_SQL = f"""
+SELECT id AS CourseID,
+  CAST(id AS VARCHAR) || ' - ' || regexp_replace(coalesce(name, 'None'), '[/:\\x00-\\x1F\\x7F]', '_', 'g')
+    || '.tsv' AS file_name
+FROM ({ACTIVE_COURSES_SQL})
+"""
+
+
+def export_file_names_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The download file name of each active course's export."""
+    return tsv.export_file_names(pinned_courses(load_tables(spark, source_dir)))
+
+
+def tsv_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The exact records of every per-course export file."""
+    tables = load_tables(spark, source_dir)
+    return export.course_tsv_lines(pinned_courses(tables), pinned_rows(tables))
+
+
+def _export(spark: SparkSession, source_dir: str, purpose: str):
+    tables = load_tables(spark, source_dir)
+    folder = scratch_path(spark, purpose)
+    summary = export.export_course_files(pinned_courses(tables), pinned_rows(tables), folder)
+    return folder, summary
+
+
+def export_course_tsv_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the per-course files; one row per file written."""
+    _, summary = _export(spark, source_dir, "export")
+    return summary.select("CourseID", "file_name", "data_rows", "bytes")
+
+
+def export_outcomes_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per course: whether its file was saved, and whether all were."""
+    _, summary = _export(spark, source_dir, "export")
+    return (summary.select("CourseID", "file_name", "saved", "error")
+            .join(export.all_saved(summary).withColumn("_k", F.lit(1)).hint("broadcast"),
+                  F.lit(1) == F.col("_k"), "left").drop("_k"))
+
+
+def exported_object_listing_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The export folder's objects with name, path, size and content type."""
+    folder, summary = _export(spark, source_dir, "export")
+    return objects.object_listing(spark, folder).select("name", "path", "size", "content_type")
+
+
+def exported_object_content_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw bytes of the all-sections course's export file."""
+    folder, _ = _export(spark, source_dir, "export")
+    return objects.object_content(spark, folder, f"{ALL_SECTIONS_COURSE_ID} - *.tsv")

@@ -38,11 +38,18 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/peerlake/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint, so later actions and lost executors
-    never recompute (or re-randomise) the plan below it."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Compute ``df`` once and cut its lineage: write it as Parquet to a new folder
+    under the checkpoint root and read it back.
+
+    Later actions (and tasks re-run after a lost executor) read the written copy, so
+    the plan below -- including non-deterministic numbering -- is evaluated exactly
+    once. Unlike ``DataFrame.checkpoint`` without a cache, nothing is computed twice.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
