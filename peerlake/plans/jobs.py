@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlake.operators import activity as act
+from peerlake.operators import compare
 from peerlake.operators import extract as ex
 from peerlake.operators import ledger as led
 from peerlake.operators import ordering as order
@@ -23,11 +24,11 @@ from peerlake.operators import quality as qa
 from peerlake.operators import selection as sel
 from peerlake.operators import text_analysis as txt
 from peerlake.operators import tsv
-from peerlake.plans import export
+from peerlake.plans import export, run
 from peerlake.plans.sync import SyncTargets, sync
 from peerlake.session import materialize, scratch_path
 from peerlake.sinks import data_table, ledger_store
-from peerlake.sources import objects
+from peerlake.sources import objects, staging
 from peerlake.sources.tables import SourceTables
 
 PINNED_AS_OF = "2024-03-31 12:00:00"
@@ -863,3 +864,47 @@ def exported_object_content_job(spark: SparkSession, source_dir: str) -> DataFra
     """Raw bytes of the all-sections course's export file."""
     folder, _ = _export(spark, source_dir, "export")
     return objects.object_content(spark, folder, f"{ALL_SECTIONS_COURSE_ID} - *.tsv")
+
+
+# --- comparison, merge, staging, the scheduled run ------------------------------------------
+
+
+
+def content_diff_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row-level differences between the table a 2024-03-01 run stored and today's rows."""
+    tables = load_tables(spark, source_dir)
+    stored = ex.extract_as_of(tables, EARLIER_AS_OF, PINNED_MONTHS)
+    return compare.content_diff(stored, pinned_extract(tables))
+
+
+CONTENT_DIFF_SQL = f"""
+WITH s AS ({EXTRACT_AS_OF_SQL}), c AS ({REVIEW_EXTRACT_SQL}),
+t AS (SELECT *, 1 AS ns, 0 AS nc FROM s UNION ALL SELECT *, 0, 1 FROM c),
+g AS (SELECT CourseID, sum(ns) AS ns, sum(nc) AS nc FROM t
+      GROUP BY Course, CourseID, Prompt, PromptID, Author, AuthorID, Reviewer, ReviewerID,
+               Criterion, CriterionID, Comment, CommentID, CommentTimeUTC)
+SELECT CourseID, CAST(sum(ns) AS BIGINT) AS stored_rows, CAST(sum(nc) AS BIGINT) AS current_rows,
+       CAST(sum(greatest(nc - ns, 0)) AS BIGINT) AS added,
+       CAST(sum(greatest(ns - nc, 0)) AS BIGINT) AS removed,
+       sum(ns) = sum(nc) AND sum(greatest(nc - ns, 0)) > 0 AS same_count_changed
+FROM g GROUP BY CourseID
+"""
+
+
+def source_ingest_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage a typed copy of each source table; rows read and staged per table."""
+    return staging.stage_sources(spark, source_dir, scratch_path(spark, "staged-sources"))
+
+
+def full_run_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The scheduled run with export on, against the given ledger and an empty data
+    table; returns the ledger it published."""
+    targets = fresh_targets(spark, "full-run")
+    ledger_store.seed_ledger(given_ledger(spark, source_dir), targets.ledger_root)
+    settings = run.RunSettings(targets=targets, as_of=PINNED_AS_OF, months=PINNED_MONTHS,
+                               export_folder=scratch_path(spark, "full-run-export"))
+    run.full_run(spark, load_tables(spark, source_dir), settings)
+    return ledger_store.read_ledger(spark, targets.ledger_root)
+
+
+FULL_RUN_SQL = NEXT_LEDGER_SQL

@@ -7,13 +7,12 @@ prunes every other one. All writes go through Spark's writers:
 * append     -- ``mode("append")``;
 * replace    -- dynamic partition overwrite: only partitions that receive rows are
   rewritten;
-* remove     -- a static ``INSERT OVERWRITE ... PARTITION (CourseID = k)`` with no
-  rows, which empties that one partition.
+* remove     -- an overwrite of the partition folder with no rows, which empties
+  that one partition.
 """
 
 from __future__ import annotations
 
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,30 +56,24 @@ def overwrite_slices(rows: DataFrame, path: str) -> None:
 
 
 def remove_slices(spark: SparkSession, path: str, course_ids: list[int]) -> None:
-    """Empty the partitions of ``course_ids`` (a no-op for a course with no rows)."""
+    """Empty the partitions of ``course_ids`` (a no-op for a course with no partition).
+
+    Each partition folder is overwritten with an empty Parquet write of the
+    non-key columns; every such write commits through its own folder, so the
+    partitions are emptied concurrently.
+    """
     present = {name.split("=", 1)[1] for name in fs.list_dirs(spark, path)
                if name.startswith(KEY + "=")}
     targets = sorted({int(c) for c in course_ids if str(int(c)) in present})
     if not targets:
         return
-    table = f"peerlake_data_{uuid.uuid4().hex}"
-    columns = ", ".join(f"{c} {t}" for c, t in
-                        (part.strip().split(" ", 1) for part in EXTRACT_DDL.split(",")))
-    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY ({KEY}) "
-              f"LOCATION '{path}'")
-    payload = ", ".join(f"CAST(NULL AS {t}) AS {c}" for c, t in
-                        (part.strip().split(" ", 1) for part in EXTRACT_DDL.split(","))
-                        if c != KEY)
-    try:
-        def empty_one(course_id: int) -> None:
-            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({KEY} = {course_id}) "
-                      f"SELECT {payload} WHERE false")
-
-        with ThreadPoolExecutor(max_workers=REMOVAL_THREADS) as pool:
-            list(pool.map(empty_one, targets))
-    finally:
-        # The table is external: dropping it removes only the catalog entry.
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
+    empty = spark.createDataFrame([], struct(EXTRACT_DDL)).drop(KEY)
+
+    def empty_one(course_id: int) -> None:
+        empty.write.mode("overwrite").parquet(f"{path}/{KEY}={course_id}")
+
+    with ThreadPoolExecutor(max_workers=REMOVAL_THREADS) as pool:
+        list(pool.map(empty_one, targets))
 
 
 def replace_slices(rows: DataFrame, path: str, course_ids: DataFrame,
@@ -103,3 +96,28 @@ def replace_slices(rows: DataFrame, path: str, course_ids: DataFrame,
 def wipe(spark: SparkSession, path: str) -> None:
     """Empty the whole table, keeping it readable with its schema."""
     spark.createDataFrame([], struct(EXTRACT_DDL)).write.mode("overwrite").partitionBy(KEY).parquet(path)
+
+
+def upsert_by_comment(source: DataFrame, path: str) -> None:
+    """Upsert ``source`` into the table by CommentID, in place.
+
+    Every stored row whose CommentID occurs in ``source`` is replaced by all source
+    rows with that id (rubric repeats kept); other rows stay. Only the partitions
+    of affected courses are rewritten: the merged rows of those courses are staged
+    first (the table cannot be overwritten while it is being read), then written
+    with dynamic partition overwrite, and a course left without rows is emptied.
+    Merging the same source again changes nothing.
+    """
+    from peerlake.session import materialize
+
+    spark = source.sparkSession
+    create_data_table(spark, path)
+    target = read_data_table(spark, path)
+    src = _stored_order(source)
+    ids = src.select("CommentID").distinct()
+    touched = (target.join(ids, "CommentID", "left_semi").select(KEY)
+               .unionByName(src.select(KEY)).distinct())
+    kept = (target.join(touched, KEY, "left_semi").join(ids, "CommentID", "left_anti"))
+    merged = materialize(kept.unionByName(src), "upsert-merge")
+    touched = materialize(touched, "upsert-keys")
+    replace_slices(merged, path, touched)
