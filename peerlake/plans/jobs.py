@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlake.operators import activity as act
+from peerlake.operators import coding
 from peerlake.operators import compare
 from peerlake.operators import extract as ex
 from peerlake.operators import ledger as led
@@ -29,7 +30,7 @@ from peerlake.plans.sync import SyncTargets, sync
 from peerlake.session import materialize, scratch_path
 from peerlake.sinks import data_table, ledger_store
 from peerlake.sources import objects, staging
-from peerlake.sources.tables import SourceTables
+from peerlake.sources.tables import SourceTables, read_table
 
 PINNED_AS_OF = "2024-03-31 12:00:00"
 PINNED_MONTHS = 4
@@ -908,3 +909,69 @@ def full_run_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 FULL_RUN_SQL = NEXT_LEDGER_SQL
+
+
+# --- hand-coded labels and the code classifier ------------------------------------------------
+
+
+
+def given_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "comment_codes")
+
+
+CODER_AGREEMENT_SQL = """
+WITH k AS (SELECT DISTINCT ON (comment_id, coder_id) comment_id, coder_id, lower(trim(code)) AS code
+           FROM comment_codes),
+p AS (SELECT comment_id, min(code) AS a, max(code) AS b FROM k GROUP BY 1 HAVING count(*) = 2),
+o AS (SELECT count(*) AS double_coded, avg(CASE WHEN a = b THEN 1.0 ELSE 0.0 END) AS observed FROM p),
+s AS (SELECT code, count(*) AS n FROM (SELECT a AS code FROM p UNION ALL SELECT b FROM p) GROUP BY 1),
+e AS (SELECT sum(n * n) / (sum(n) * sum(n)) AS expected FROM s)
+SELECT double_coded, observed, expected,
+       CASE WHEN expected = 1 THEN NULL ELSE (observed - expected) / (1 - expected) END AS scott_pi
+FROM o, e
+"""
+
+
+def coder_agreement_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Agreement between human coders on double-coded comments."""
+    return coding.coder_agreement(given_codes(spark, source_dir))
+
+
+CODE_DISTRIBUTION_PER_COURSE_SQL = f"""
+WITH lc AS (SELECT comment_id, lower(trim(code)) AS code FROM (
+  SELECT *, row_number() OVER (PARTITION BY comment_id ORDER BY coded_at_utc DESC NULLS LAST, coder_id)
+    AS rn FROM comment_codes) WHERE rn = 1),
+x AS (SELECT DISTINCT CourseID, CommentID FROM ({REVIEW_EXTRACT_SQL})),
+c AS (SELECT x.CourseID, lc.code, count(*) AS coded FROM x JOIN lc ON lc.comment_id = x.CommentID
+      GROUP BY 1, 2)
+SELECT CourseID, code, coded, coded / sum(coded) OVER (PARTITION BY CourseID) AS share FROM c
+"""
+
+
+def code_distribution_per_course_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How hand-coded comments split across the feedback codes, per active course."""
+    tables = load_tables(spark, source_dir)
+    return coding.code_distribution_per_course(pinned_extract(tables), given_codes(spark, source_dir))
+
+
+def fitted_code_model(spark: SparkSession, source_dir: str):
+    """Train on the given labels and keep the fitted model beside the run's outputs."""
+    tables = load_tables(spark, source_dir)
+    model = coding.train_code_classifier(tables.comments, given_codes(spark, source_dir))
+    path = scratch_path(spark, "code-model")
+    model.write().save(path)
+    return tables, coding.PipelineModel.load(path)
+
+
+def comment_code_classifier_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A predicted feedback code for every comment with usable text."""
+    tables, model = fitted_code_model(spark, source_dir)
+    return coding.predict_codes(model, tables.comments)
+
+
+def predicted_flag_update_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ledger with isPredicted set for courses whose comments received predicted codes."""
+    tables, model = fitted_code_model(spark, source_dir)
+    predictions = materialize(coding.predict_codes(model, tables.comments), "predicted-codes")
+    latest = led.ledger_latest(given_ledger(spark, source_dir))
+    return coding.predicted_flag_update(latest, ex.full_backfill_extract(tables), predictions)
