@@ -76,3 +76,70 @@ def top_terms_per_criterion(tables: SourceTables, k: int = 10) -> DataFrame:
     return (counts.withColumn("rank", F.row_number().over(order).cast("int"))
             .where(F.col("rank") <= k)
             .select("CriterionID", "rank", "term", "occurrences", "comments"))
+
+
+@F.pandas_udf(ArrayType(StringType()))
+def _words_udf(values: pd.Series) -> pd.Series:
+    return values.map(word_tokens_py, na_action="ignore")
+
+
+def word_shingles(words: F.Column, size: int = 3) -> F.Column:
+    """Distinct runs of ``size`` consecutive words, as 64-bit hashes."""
+    starts = F.sequence(F.lit(1), F.size(words) - (size - 1))
+    shingles = F.transform(starts, lambda i: F.concat_ws(" ", F.slice(words, i, size)))
+    return F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s)))
+
+
+def minhash_bands(shingles: F.Column, bands: int, rows: int) -> F.Column:
+    """LSH band keys of a shingle set: ``bands`` keys, each hashing ``rows`` MinHash values.
+
+    MinHash i is the smallest hash of the shingles under the i-th seeded hash
+    function; two sets share a band with probability 1 - (1 - J^rows)^bands for
+    Jaccard similarity J.
+    """
+    def minhash(i: int) -> F.Column:
+        return F.array_min(F.transform(shingles, lambda s: F.xxhash64(s, F.lit(i))))
+    keys = [F.xxhash64(F.lit(b), *[minhash(b * rows + r) for r in range(rows)]) for b in range(bands)]
+    return F.array(*keys)
+
+
+def jaccard(a: F.Column, b: F.Column) -> F.Column:
+    return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
+
+
+def near_duplicate_comments(tables: SourceTables, threshold: float = 0.8, bands: int = 20,
+                            rows: int = 5, shingle_words: int = 3) -> DataFrame:
+    """Pairs of near-identical comments by different reviewers on one assignment.
+
+    Candidates come from MinHash LSH: comments meet only when they share an
+    (assignment, band, key) bucket, so no assignment's comments are paired
+    exhaustively; each candidate is then checked with its exact Jaccard
+    similarity of word 3-shingles and kept at ``threshold`` or above. With 20
+    bands of 5 rows a pair at similarity 0.8 is a candidate with probability
+    above 0.999.
+    """
+    from peerlake.operators.links import comment_submissions
+
+    docs = (comment_submissions(tables, ("id", "comment"))
+            .select("id", "student_id", F.col("assignment_id").alias("PromptID"),
+                    _words_udf(F.col("comment")).alias("_words"))
+            .where(F.size("_words") >= shingle_words)
+            .select("id", "student_id", "PromptID", word_shingles(F.col("_words"), shingle_words)
+                    .alias("shingles")))
+    from peerlake.session import materialize
+    docs = materialize(docs, "shingles")
+    buckets = docs.select("id", "student_id", "PromptID",
+                          F.posexplode(minhash_bands(F.col("shingles"), bands, rows)).alias("band", "key"))
+    a, b = buckets.alias("a"), buckets.alias("b")
+    candidates = (a.join(b, [F.col("a.PromptID") == F.col("b.PromptID"), F.col("a.band") == F.col("b.band"),
+                             F.col("a.key") == F.col("b.key"), F.col("a.id") < F.col("b.id"),
+                             F.col("a.student_id") != F.col("b.student_id")])
+                  .select(F.col("a.id").alias("comment_low"), F.col("b.id").alias("comment_high"),
+                          F.col("a.PromptID").alias("PromptID"))
+                  .distinct())
+    left = docs.select(F.col("id").alias("comment_low"), F.col("shingles").alias("_sa"))
+    right = docs.select(F.col("id").alias("comment_high"), F.col("shingles").alias("_sb"))
+    return (candidates.join(left, "comment_low").join(right, "comment_high")
+            .withColumn("similarity", jaccard(F.col("_sa"), F.col("_sb")))
+            .where(F.col("similarity") >= threshold)
+            .select("comment_low", "comment_high", "PromptID", "similarity"))

@@ -19,6 +19,7 @@ from peerlake.operators import activity as act
 from peerlake.operators import coding
 from peerlake.operators import compare
 from peerlake.operators import extract as ex
+from peerlake.operators import graph
 from peerlake.operators import ledger as led
 from peerlake.operators import ordering as order
 from peerlake.operators import quality as qa
@@ -975,3 +976,22 @@ def predicted_flag_update_job(spark: SparkSession, source_dir: str) -> DataFrame
     predictions = materialize(coding.predict_codes(model, tables.comments), "predicted-codes")
     latest = led.ledger_latest(given_ledger(spark, source_dir))
     return coding.predicted_flag_update(latest, ex.full_backfill_extract(tables), predictions)
+
+
+# --- the review graph -----------------------------------------------------------------
+
+
+
+def review_network_components_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Connected communities of the reviewer-author graph."""
+    return graph.review_network_components(load_tables(spark, source_dir))
+
+
+def reviewer_rank_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """PageRank of students on the directed reviewer-to-author graph."""
+    return graph.reviewer_rank(load_tables(spark, source_dir))
+
+
+def near_duplicate_comments_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Near-identical comments by different reviewers on the same assignment."""
+    return txt.near_duplicate_comments(load_tables(spark, source_dir))
