@@ -64,3 +64,18 @@ def iso_local_text_to_ntz(text: Column) -> Column:
     """Parse ISO-8601 local date-time text, with or without fractional seconds
     (a missing fraction reads as .000000); unparseable text gives NULL."""
     return text.try_cast("timestamp_ntz")
+
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def ntz_to_instant(value: Column) -> Column:
+    """A zone-less UTC timestamp as an instant (TIMESTAMP), independent of the session
+    time zone; streaming watermarks need this type."""
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), value)
+    return F.timestamp_micros(micros)
+
+
+def instant_to_ntz(value: Column) -> Column:
+    """The inverse of :func:`ntz_to_instant`: an instant as a zone-less UTC timestamp."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(value), F.lit(_EPOCH).cast("timestamp_ntz"))

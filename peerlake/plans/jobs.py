@@ -31,7 +31,9 @@ from peerlake.plans.sync import SyncTargets, sync
 from peerlake.session import materialize, scratch_path
 from peerlake.sinks import data_table, ledger_store
 from peerlake.sources import objects, staging
+from peerlake.sources.schemas import SOURCE_DDL
 from peerlake.sources.tables import SourceTables, read_table
+from peerlake.streaming import comments as streams
 
 PINNED_AS_OF = "2024-03-31 12:00:00"
 PINNED_MONTHS = 4
@@ -995,3 +997,73 @@ def reviewer_rank_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_comments_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-identical comments by different reviewers on the same assignment."""
     return txt.near_duplicate_comments(load_tables(spark, source_dir))
+
+
+# --- streaming --------------------------------------------------------------------------
+
+
+
+def _source_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.comment_stream(spark, source_dir, pattern="peer_review_comments.parquet")
+
+
+def comment_stream_extract_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The research table kept current from the comment stream."""
+    tables = load_tables(spark, source_dir)
+    root = scratch_path(spark, "stream-extract")
+    query = streams.start_extract(_source_stream(spark, source_dir), tables, pinned_courses(tables),
+                                  f"{root}/data", f"{root}/checkpoint")
+    query.awaitTermination()
+    return data_table.read_data_table(spark, f"{root}/data")
+
+
+COMMENT_STREAM_EXTRACT_SQL = REVIEW_EXTRACT_SQL
+
+
+def comment_stream_dedup_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw comment stream landed with each id once."""
+    root = scratch_path(spark, "stream-dedup")
+    streams.start_unique_comments(_source_stream(spark, source_dir), f"{root}/data",
+                                  f"{root}/checkpoint").awaitTermination()
+    return spark.read.schema(SOURCE_DDL["peer_review_comments"]).parquet(f"{root}/data")
+
+
+COMMENT_STREAM_DEDUP_SQL = "SELECT DISTINCT * FROM peer_review_comments"
+
+
+def comment_stream_daily_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live per-course daily comment counts from the comment stream."""
+    tables = load_tables(spark, source_dir)
+    root = scratch_path(spark, "stream-daily")
+    streams.start_daily_counts(_source_stream(spark, source_dir), tables, pinned_courses(tables),
+                               f"{root}/counts", f"{root}/checkpoint").awaitTermination()
+    return streams.read_latest_counts(spark, f"{root}/counts")
+
+
+COMMENT_STREAM_DAILY_COUNTS_SQL = f"""
+SELECT CourseID, CAST(CommentTimeUTC AS DATE) AS day, count(DISTINCT CommentID) AS comments,
+       count(*) AS rows
+FROM ({REVIEW_EXTRACT_SQL}) WHERE CommentTimeUTC IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def windowed_counts_with_watermark_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Comments per course in one-day event-time windows with a seven-day watermark."""
+    tables = load_tables(spark, source_dir)
+    root = scratch_path(spark, "stream-windows")
+    streams.start_windowed_counts(_source_stream(spark, source_dir), tables, f"{root}/data",
+                                  f"{root}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{root}/data")
+
+
+def streaming_sync_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ledger sync run on each micro-batch of the comment stream; returns the ledger."""
+    tables = load_tables(spark, source_dir)
+    root = scratch_path(spark, "stream-sync")
+    targets = SyncTargets(f"{root}/data", f"{root}/ledger")
+    streams.start_streaming_sync(_source_stream(spark, source_dir), tables, f"{root}/landed",
+                                 targets, f"{root}/checkpoint", as_of=PINNED_AS_OF).awaitTermination()
+    return ledger_store.read_ledger(spark, targets.ledger_root)
+
+
+STREAMING_SYNC_SQL = INITIAL_LOAD_SQL
