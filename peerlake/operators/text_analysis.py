@@ -90,35 +90,38 @@ def word_shingles(words: F.Column, size: int = 3) -> F.Column:
     return F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s)))
 
 
-def minhash_bands(shingles: F.Column, bands: int, rows: int) -> F.Column:
-    """LSH band keys of a shingle set: ``bands`` keys, each hashing ``rows`` MinHash values.
+def minhash_signatures(shingle_rows: DataFrame, hashes: int) -> DataFrame:
+    """(id, m0 .. m{hashes-1}): MinHash i is the smallest hash of a comment's shingles
+    under the i-th seeded hash function. Computed as one grouped aggregate over the
+    exploded shingles (partial aggregation map-side, whole-stage code generation)."""
+    return shingle_rows.groupBy("id").agg(
+        *[F.min(F.xxhash64(F.col("shingle"), F.lit(i))).alias(f"m{i}") for i in range(hashes)])
 
-    MinHash i is the smallest hash of the shingles under the i-th seeded hash
-    function; two sets share a band with probability 1 - (1 - J^rows)^bands for
-    Jaccard similarity J.
-    """
-    def minhash(i: int) -> F.Column:
-        return F.array_min(F.transform(shingles, lambda s: F.xxhash64(s, F.lit(i))))
-    keys = [F.xxhash64(F.lit(b), *[minhash(b * rows + r) for r in range(rows)]) for b in range(bands)]
-    return F.array(*keys)
+
+def band_keys(bands: int, rows: int) -> F.Column:
+    """LSH band keys: band b hashes MinHash values b*rows .. b*rows+rows-1. Two sets
+    share a band with probability 1 - (1 - J^rows)^bands for Jaccard similarity J."""
+    return F.array(*[F.xxhash64(F.lit(b), *[F.col(f"m{b * rows + r}") for r in range(rows)])
+                     for b in range(bands)])
 
 
 def jaccard(a: F.Column, b: F.Column) -> F.Column:
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
 
-def near_duplicate_comments(tables: SourceTables, threshold: float = 0.8, bands: int = 20,
-                            rows: int = 5, shingle_words: int = 3) -> DataFrame:
+def near_duplicate_comments(tables: SourceTables, threshold: float = 0.8, bands: int = 16,
+                            rows: int = 4, shingle_words: int = 3) -> DataFrame:
     """Pairs of near-identical comments by different reviewers on one assignment.
 
     Candidates come from MinHash LSH: comments meet only when they share an
     (assignment, band, key) bucket, so no assignment's comments are paired
     exhaustively; each candidate is then checked with its exact Jaccard
-    similarity of word 3-shingles and kept at ``threshold`` or above. With 20
-    bands of 5 rows a pair at similarity 0.8 is a candidate with probability
+    similarity of word 3-shingles and kept at ``threshold`` or above. With 16
+    bands of 4 rows a pair at similarity 0.8 is a candidate with probability
     above 0.999.
     """
     from peerlake.operators.links import comment_submissions
+    from peerlake.session import materialize
 
     docs = (comment_submissions(tables, ("id", "comment"))
             .select("id", "student_id", F.col("assignment_id").alias("PromptID"),
@@ -126,10 +129,12 @@ def near_duplicate_comments(tables: SourceTables, threshold: float = 0.8, bands:
             .where(F.size("_words") >= shingle_words)
             .select("id", "student_id", "PromptID", word_shingles(F.col("_words"), shingle_words)
                     .alias("shingles")))
-    from peerlake.session import materialize
     docs = materialize(docs, "shingles")
-    buckets = docs.select("id", "student_id", "PromptID",
-                          F.posexplode(minhash_bands(F.col("shingles"), bands, rows)).alias("band", "key"))
+    signatures = minhash_signatures(docs.select("id", F.explode("shingles").alias("shingle")),
+                                    bands * rows)
+    buckets = (signatures.select("id", F.posexplode(band_keys(bands, rows)).alias("band", "key"))
+               .join(docs.select("id", "student_id", "PromptID"), "id"))
+    buckets = materialize(buckets, "lsh-buckets")
     a, b = buckets.alias("a"), buckets.alias("b")
     candidates = (a.join(b, [F.col("a.PromptID") == F.col("b.PromptID"), F.col("a.band") == F.col("b.band"),
                              F.col("a.key") == F.col("b.key"), F.col("a.id") < F.col("b.id"),

@@ -39,13 +39,20 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
-    """Compute ``df`` once and cut its lineage: write it as Parquet to a new folder
-    under the checkpoint root and read it back.
+    """Compute ``df`` once and cut its lineage with an eager, reliable checkpoint in
+    the shared checkpoint folder.
 
-    Later actions (and tasks re-run after a lost executor) read the written copy, so
-    the plan below -- including non-deterministic numbering -- is evaluated exactly
-    once. Unlike ``DataFrame.checkpoint`` without a cache, nothing is computed twice.
+    Later actions -- and tasks re-run after a lost executor -- read the checkpointed
+    rows, so the plan below, including any non-deterministic numbering, is
+    evaluated exactly once. ``purpose`` only documents the call site.
     """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def stage_table(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table under the checkpoint root and read it back
+    (for intermediate results that later steps read by column)."""
     spark = df.sparkSession
     path = scratch_path(spark, purpose)
     df.write.parquet(path)

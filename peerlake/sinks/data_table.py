@@ -27,7 +27,10 @@ REMOVAL_THREADS = 8
 
 
 def _stored_order(rows: DataFrame) -> DataFrame:
-    return rows.select(*EXTRACT_COLUMNS)
+    """Rows in stored column order, rebalanced by course for the partitioned write:
+    AQE merges small courses into one task and splits a hot course across several,
+    so each partition gets a few well-sized files instead of one per task."""
+    return rows.select(*EXTRACT_COLUMNS).hint("rebalance", KEY)
 
 
 def read_data_table(spark: SparkSession, path: str) -> DataFrame:
