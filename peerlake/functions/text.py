@@ -6,9 +6,10 @@ import re
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column
+import regex
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 from peerlake.functions.shipping import ship_by_value
 
@@ -66,3 +67,47 @@ def tsv_field(value: Column) -> Column:
     Non-string columns must be formatted to text first.
     """
     return F.coalesce(F.regexp_replace(value, r"([\\\t\n])", r"\\$1"), F.lit(""))
+
+
+# Pure-ASCII text is already in NFC and folds case like lower(); only other text
+# needs the Python path.
+_NON_ASCII = r"[^\x00-\x7F]"
+_ASCII_WHITE_SPACE_RUN = r"[\t\n\x0B\f\r ]+"
+
+
+def _split_by_ascii(df: DataFrame, source: str, target: str, jvm: Column, python: Column) -> DataFrame:
+    """Compute ``target`` with a JVM expression for ASCII (or NULL) text and a
+    pandas UDF for the rest; the two halves are unioned back."""
+    plain = F.col(source).isNull() | ~F.col(source).rlike(_NON_ASCII)
+    return (df.where(plain).withColumn(target, jvm)
+            .unionByName(df.where(~plain).withColumn(target, python)))
+
+
+def with_normalized_text(df: DataFrame, source: str, target: str) -> DataFrame:
+    """Add ``target``: :func:`normalize_text_py` of ``source``."""
+    collapsed = F.trim(F.regexp_replace(F.col(source), _ASCII_WHITE_SPACE_RUN, " "))
+    jvm = F.when(F.char_length(collapsed) > 0, collapsed)
+    return _split_by_ascii(df, source, target, jvm, normalize_text(F.col(source)))
+
+
+@F.pandas_udf(ArrayType(StringType()))
+def _terms_udf(values: pd.Series) -> pd.Series:
+    return values.map(terms_py, na_action="ignore")
+
+
+_TERM = regex.compile(r"[\p{L}\p{Nd}]+")
+
+
+def terms_py(value: str | None) -> list[str]:
+    """Maximal runs of Unicode letters and decimal digits of the NFC, case-folded text."""
+    if value is None:
+        return []
+    return _TERM.findall(unicodedata.normalize("NFC", value).casefold())
+
+
+def with_terms(df: DataFrame, source: str, target: str) -> DataFrame:
+    """Add ``target``: :func:`terms_py` of ``source`` (an empty list for NULL)."""
+    jvm = F.coalesce(F.regexp_extract_all(F.lower(F.col(source)), F.lit("[a-z0-9]+"), 0),
+                     F.array().cast("array<string>"))
+    return _split_by_ascii(df, source, target, jvm, F.coalesce(_terms_udf(F.col(source)),
+                                                               F.array().cast("array<string>")))

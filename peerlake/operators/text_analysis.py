@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame, Window
@@ -11,23 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from peerlake.functions.shipping import ship_by_value
-
-ship_by_value(__name__)
-
-from peerlake.functions.text import normalize_text, normalize_text_py
+from peerlake.functions.text import (
+    normalize_text_py, terms_py, with_normalized_text, with_terms,
+)
 from peerlake.operators.extract import distinct_comments
 from peerlake.operators.links import comment_reviews
 from peerlake.sources.tables import SourceTables
 
-# A term: a maximal run of Unicode letters and decimal digits.
-_TERM = regex.compile(r"[\p{L}\p{Nd}]+")
-
+ship_by_value(__name__)
+# The same tokenisation is used for term counts; kept importable from here.
+TERMS = terms_py
 
-def terms_py(value: str | None) -> list[str]:
-    """Terms of a text after NFC and full Unicode case folding."""
-    if value is None:
-        return []
-    return _TERM.findall(unicodedata.normalize("NFC", value).casefold())
+_TERM = regex.compile(r"[\p{L}\p{Nd}]+")
 
 
 def word_tokens_py(value: str | None) -> list[str]:
@@ -38,24 +31,18 @@ def word_tokens_py(value: str | None) -> list[str]:
     return _TERM.findall(cleaned.lower())
 
 
-@F.pandas_udf(ArrayType(StringType()))
-def _terms_udf(values: pd.Series) -> pd.Series:
-    return values.map(terms_py, na_action="ignore")
-
-
 def comment_text_normalized(comments: DataFrame) -> DataFrame:
     """One row per comment id: cleaned text and its length in code points."""
-    rows = distinct_comments(comments).select(F.col("id").alias("CommentID"),
-                                              normalize_text(F.col("comment")).alias("text_norm"))
+    rows = with_normalized_text(
+        distinct_comments(comments).select(F.col("id").alias("CommentID"), "comment"),
+        "comment", "text_norm")
     return rows.select("CommentID", "text_norm",
                        F.coalesce(F.char_length("text_norm"), F.lit(0)).cast("int").alias("char_count"))
 
 
 def repeated_comment_text(tables: SourceTables, min_chars: int = 20) -> DataFrame:
     """Reviewers who pasted the same substantial comment into several reviews."""
-    rows = (comment_reviews(tables, ("id", "comment"))
-            .select("id", "peer_review_id", "student_id",
-                    normalize_text(F.col("comment")).alias("text_norm"))
+    rows = (with_normalized_text(comment_reviews(tables, ("id", "comment")), "comment", "text_norm")
             .where(F.char_length("text_norm") >= min_chars))
     return (rows.groupBy(F.col("student_id").alias("ReviewerID"), "text_norm")
             .agg(F.count_distinct("peer_review_id").alias("reviews"),
@@ -66,9 +53,9 @@ def repeated_comment_text(tables: SourceTables, min_chars: int = 20) -> DataFram
 def top_terms_per_criterion(tables: SourceTables, k: int = 10) -> DataFrame:
     """The ``k`` most frequent terms per known criterion (a top-k report)."""
     known = tables.criteria.select(F.col("id").alias("criterion_id"))
-    rows = (distinct_comments(tables.comments).select("id", "criterion_id", "comment")
-            .join(known, "criterion_id", "left_semi")
-            .select("id", "criterion_id", F.explode(_terms_udf(F.col("comment"))).alias("term")))
+    rows = with_terms(distinct_comments(tables.comments).select("id", "criterion_id", "comment")
+                      .join(known, "criterion_id", "left_semi"), "comment", "_terms")
+    rows = rows.select("id", "criterion_id", F.explode("_terms").alias("term"))
     counts = (rows.groupBy(F.col("criterion_id").alias("CriterionID"), "term")
               .agg(F.count(F.lit(1)).alias("occurrences"),
                    F.count_distinct("id").alias("comments")))
@@ -83,6 +70,14 @@ def _words_udf(values: pd.Series) -> pd.Series:
     return values.map(word_tokens_py, na_action="ignore")
 
 
+def with_words(df: DataFrame, source: str, target: str) -> DataFrame:
+    """Add ``target``: :func:`word_tokens_py` of ``source`` (JVM-side for ASCII text)."""
+    from peerlake.functions.text import _split_by_ascii
+    empty = F.array().cast("array<string>")
+    jvm = F.coalesce(F.regexp_extract_all(F.lower(F.col(source)), F.lit("[a-z0-9]+"), 0), empty)
+    return _split_by_ascii(df, source, target, jvm, F.coalesce(_words_udf(F.col(source)), empty))
+
+
 def word_shingles(words: F.Column, size: int = 3) -> F.Column:
     """Distinct runs of ``size`` consecutive words, as 64-bit hashes."""
     starts = F.sequence(F.lit(1), F.size(words) - (size - 1))
@@ -123,9 +118,9 @@ def near_duplicate_comments(tables: SourceTables, threshold: float = 0.8, bands:
     from peerlake.operators.links import comment_submissions
     from peerlake.session import materialize
 
-    docs = (comment_submissions(tables, ("id", "comment"))
-            .select("id", "student_id", F.col("assignment_id").alias("PromptID"),
-                    _words_udf(F.col("comment")).alias("_words"))
+    docs = (with_words(comment_submissions(tables, ("id", "comment"))
+                       .select("id", "student_id", F.col("assignment_id").alias("PromptID"), "comment"),
+                       "comment", "_words")
             .where(F.size("_words") >= shingle_words)
             .select("id", "student_id", "PromptID", word_shingles(F.col("_words"), shingle_words)
                     .alias("shingles")))
