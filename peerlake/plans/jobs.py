@@ -961,9 +961,8 @@ def fitted_code_model(spark: SparkSession, source_dir: str):
     """Train on the given labels and keep the fitted model beside the run's outputs."""
     tables = load_tables(spark, source_dir)
     model = coding.train_code_classifier(tables.comments, given_codes(spark, source_dir))
-    path = scratch_path(spark, "code-model")
-    model.write().save(path)
-    return tables, coding.PipelineModel.load(path)
+    model.write().save(scratch_path(spark, "code-model"))
+    return tables, model
 
 
 def comment_code_classifier_job(spark: SparkSession, source_dir: str) -> DataFrame:
