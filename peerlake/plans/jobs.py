@@ -139,8 +139,11 @@ FULL_BACKFILL_EXTRACT_SQL = _EXTRACT_SELECT + _EXTRACT_FROM
 
 
 def full_backfill_extract_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The research table for every existing course, regardless of due dates."""
-    return ex.full_backfill_extract(load_tables(spark, source_dir))
+    """Seed a data table with the research rows of every existing course, regardless
+    of due dates (written partitioned by CourseID); returns the table."""
+    path = f"{scratch_path(spark, 'backfill')}/data"
+    data_table.overwrite_slices(ex.full_backfill_extract(load_tables(spark, source_dir)), path)
+    return data_table.read_data_table(spark, path)
 
 
 EXTRACT_AS_OF_SQL = (
@@ -286,6 +289,21 @@ def two_run_sync_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return data_table.read_data_table(spark, targets.data_path)
 
 
+_LISTED_IDS_EARLIER = _LISTED_IDS.replace("2024-03-31 12:00:00", "2024-03-01 00:00:00")
+
+TWO_RUN_SYNC_SQL = f"""
+WITH s AS ({EXTRACT_AS_OF_SQL}), c AS ({REVIEW_EXTRACT_SQL}),
+l1 AS (SELECT a.id AS CourseID, (SELECT count(*) FROM s WHERE s.CourseID = a.id) AS n
+       FROM ({_LISTED_IDS_EARLIER}) a),
+c2 AS (SELECT a.id AS CourseID, (SELECT count(*) FROM c WHERE c.CourseID = a.id) AS n
+       FROM ({_LISTED_IDS}) a),
+w AS (SELECT c2.CourseID FROM c2 LEFT JOIN l1 ON l1.CourseID = c2.CourseID
+      WHERE l1.n IS NULL OR l1.n <> c2.n)
+SELECT * FROM s WHERE CourseID NOT IN (SELECT CourseID FROM w)
+UNION ALL SELECT * FROM c WHERE CourseID IN (SELECT CourseID FROM w)
+"""
+
+
 def write_ledger_snapshot_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the given ledger, publish the next ledger over it, read the store back."""
     root = scratch_path(spark, "ledger-snapshot")
