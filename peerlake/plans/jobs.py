@@ -1082,5 +1082,3 @@ def streaming_sync_job(spark: SparkSession, source_dir: str) -> DataFrame:
                                  targets, f"{root}/checkpoint", as_of=PINNED_AS_OF).awaitTermination()
     return ledger_store.read_ledger(spark, targets.ledger_root)
 
-
-STREAMING_SYNC_SQL = INITIAL_LOAD_SQL
