@@ -759,6 +759,27 @@ PROFILED_TABLES = ("canvas_courses", "canvas_assignments", "canvas_students", "c
                    "comment_codes")
 
 
+# Columns of the profiled tables as stored, in order.
+PROFILED_COLUMNS = {
+    "canvas_courses": ("id", "name"),
+    "canvas_assignments": ("id", "course_id", "title", "is_peer_review_assignment", "due_date_utc"),
+    "canvas_students": ("id", "sortable_name"),
+    "canvas_submissions": ("id", "assignment_id", "author_id", "submitted_at_utc"),
+    "peer_reviews": ("id", "student_id", "submission_id"),
+    "peer_review_comments": ("id", "peer_review_id", "criterion_id", "comment", "commented_at_utc"),
+    "criteria": ("id", "description"),
+    "rubrics": ("id", "reviewed_assignment_id", "title"),
+    "upload_ledger": ("CourseID", "Course", "CommentCount", "CourseUploadTime", "isPredicted"),
+    "comment_codes": ("comment_id", "coder_id", "code", "coded_at_utc"),
+}
+
+SOURCE_TABLE_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{col}' AS column_name, count(*) AS rows,"
+    f" count(*) - count(\"{col}\") AS null_count, count(DISTINCT \"{col}\") AS distinct_count"
+    f" FROM {table}"
+    for table, cols in PROFILED_COLUMNS.items() for col in cols)
+
+
 def source_table_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, NULLs and distinct values of every column of the input tables, as stored."""
     root = source_dir.rstrip("/")

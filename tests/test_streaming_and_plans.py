@@ -1,6 +1,7 @@
 """Streaming jobs over a multi-file comment feed, and physical-plan checks."""
 
 import tempfile
+import time
 
 from peerlake.plans import jobs
 from peerlake.streaming import comments as streams
@@ -57,3 +58,33 @@ def test_ordering_numbers_rows_without_a_single_partition_pass(spark, sf001):
     ordered = rows.repartitionByRange(*ordering.sort_keys()).sortWithinPartitions(*ordering.sort_keys())
     plan = _plan(ordered)
     assert "rangepartitioning" in plan and "SinglePartition" not in plan
+
+
+def test_watermark_drops_comments_more_than_a_week_behind(spark, sf0001, workdir):
+    import datetime as dt
+    from pyspark.sql import functions as F
+
+    tables = jobs.load_tables(spark, sf0001)
+    review, course = streams.review_courses(tables).orderBy("peer_review_id").first()
+    ddl = "id BIGINT, peer_review_id BIGINT, criterion_id BIGINT, comment STRING, commented_at_utc TIMESTAMP_NTZ"
+
+    def day(n):
+        return dt.datetime(2024, 1, 1) + dt.timedelta(days=n - 1, hours=12)
+
+    # Made-up comments arriving in four batches (files written one after another).
+    # Spark drops a row as late once the previous batch's watermark has passed it.
+    batches = [[(1, review, 1, "a", day(10))],
+               [(3, review, 1, "b", day(8)), (1, review, 1, "a", day(10))],
+               [(2, review, 1, "late", day(1))],
+               [(4, review, 1, "c", day(30))]]
+    feed = f"{workdir}/feed"
+    for rows in batches:
+        spark.createDataFrame(rows, ddl).coalesce(1).write.mode("append").parquet(feed)
+        time.sleep(1.1)  # distinct modification times keep the arrival order
+    stream = streams.comment_stream(spark, feed, pattern="*.parquet", max_files_per_trigger=1)
+    streams.start_windowed_counts(stream, tables, f"{workdir}/out", f"{workdir}/ckpt").awaitTermination()
+    got = {(r.window_start.day, r.comments) for r in
+           spark.read.parquet(f"{workdir}/out").where(F.col("CourseID") == course).collect()}
+    # Day 1 came 9 days behind the newest event and is dropped; day 30's window is
+    # still open when the feed ends; the repeated comment 1 counts once.
+    assert got == {(8, 1), (10, 1)}
