@@ -100,3 +100,23 @@ def test_export_writes_one_file_per_course_and_survives_a_failure(spark, sf0001,
     listing = {r.name: r for r in objects.object_listing(spark, workdir, "*.tsv").collect()}
     assert set(listing) == {n for c, n in names.items() if c != blocked}
     assert {r.content_type for r in listing.values()} == {"text/tsv"}
+
+
+def test_a_large_file_is_written_in_parts_and_assembled_in_order(spark, workdir):
+    from peerlake.session import materialize
+    from peerlake.sinks.tsv_export import write_tsv_files
+    big = spark.range(60000).select(F.lit("big.tsv").alias("file_name"), F.col("id").alias("line_no"),
+                                    F.format_string("line %d", F.col("id")).alias("record"))
+    small = spark.createDataFrame([("small.tsv", 0, "head"), ("small.tsv", 1, "x")],
+                                  "file_name STRING, line_no BIGINT, record STRING")
+    # Keep the 8 range partitions apart so the large file really spans several parts.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        outcomes = {r.file_name: r for r in
+                    materialize(write_tsv_files(big.unionByName(small), workdir)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert outcomes["big.tsv"].saved and outcomes["big.tsv"].lines == 60000
+    assert Path(workdir, "big.tsv").read_text() == "".join(f"line {i}\n" for i in range(60000))
+    assert Path(workdir, "small.tsv").read_text() == "head\nx\n"
+    assert sorted(os.listdir(workdir)) == ["big.tsv", "small.tsv"]  # no parts left behind
