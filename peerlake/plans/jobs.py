@@ -870,6 +870,44 @@ def export_file_names_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return tsv.export_file_names(pinned_courses(load_tables(spark, source_dir)))
 
 
+def _tsv_text(column: str) -> str:
+    return (f"coalesce(replace(replace(replace({column}, chr(92), chr(92) || chr(92)), chr(9), "
+            f"chr(92) || chr(9)), chr(10), chr(92) || chr(10)), '')")
+
+
+TSV_LINES_SQL = f"""
+WITH x AS ({_EXTRACT_SELECT.replace('c.id AS CommentID,', 'c.id AS CommentID, c.criterion_id AS ck,')}
+           {_EXTRACT_FROM} WHERE cc.id IN ({_LISTED_IDS})),
+p AS (SELECT *, row_number() OVER (ORDER BY PromptID NULLS FIRST, Author NULLS FIRST,
+                                   Reviewer NULLS FIRST, ck NULLS FIRST, CommentID NULLS FIRST) - 1 AS row_pos
+      FROM x),
+n AS ({EXPORT_FILE_NAMES_SQL})
+SELECT n.file_name, CAST(0 AS BIGINT) AS line_no,
+       chr(9) || 'Course' || chr(9) || 'CourseID' || chr(9) || 'Prompt' || chr(9) || 'PromptID' || chr(9)
+       || 'Author' || chr(9) || 'AuthorID' || chr(9) || 'Reviewer' || chr(9) || 'ReviewerID' || chr(9)
+       || 'Criterion' || chr(9) || 'CriterionID' || chr(9) || 'Comment' || chr(9) || 'CommentID'
+       || chr(9) || 'CommentTimeUTC' AS record
+FROM n
+UNION ALL
+SELECT n.file_name, row_number() OVER (PARTITION BY p.CourseID ORDER BY p.row_pos) AS line_no,
+       concat_ws(chr(9), CAST(p.row_pos AS VARCHAR), {_tsv_text('p.Course')},
+                 coalesce(CAST(p.CourseID AS VARCHAR), ''), {_tsv_text('p.Prompt')},
+                 coalesce(CAST(p.PromptID AS VARCHAR), ''), {_tsv_text('p.Author')},
+                 coalesce(CAST(p.AuthorID AS VARCHAR), ''), {_tsv_text('p.Reviewer')},
+                 coalesce(CAST(p.ReviewerID AS VARCHAR), ''), {_tsv_text('p.Criterion')},
+                 coalesce(CAST(p.CriterionID AS VARCHAR), ''), {_tsv_text('p.Comment')},
+                 coalesce(CAST(p.CommentID AS VARCHAR), ''),
+                 coalesce(strftime(p.CommentTimeUTC, '%Y-%m-%d %H:%M:%S.%f'), '')) AS record
+FROM p JOIN n ON n.CourseID = p.CourseID
+"""
+
+EXPORT_COURSE_TSV_SQL = f"""
+WITH t AS ({TSV_LINES_SQL}), n AS ({EXPORT_FILE_NAMES_SQL})
+SELECT n.CourseID, n.file_name, count(*) - 1 AS data_rows, sum(octet_length(encode(t.record)) + 1) AS bytes
+FROM t JOIN n ON n.file_name = t.file_name GROUP BY n.CourseID, n.file_name
+"""
+
+
 def tsv_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The exact records of every per-course export file."""
     tables = load_tables(spark, source_dir)
@@ -934,6 +972,11 @@ FROM g GROUP BY CourseID
 """
 
 
+SOURCE_INGEST_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows_read, count(*) AS rows_staged FROM {name}"
+    for name in SOURCE_DDL)
+
+
 def source_ingest_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage a typed copy of each source table; rows read and staged per table."""
     return staging.stage_sources(spark, source_dir, scratch_path(spark, "staged-sources"))
