@@ -9,16 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from peerlake.functions.shipping import ship_by_value
-from peerlake.functions.text import (
-    normalize_text_py, terms_py, with_normalized_text, with_terms,
-)
+from peerlake.functions.text import normalize_text_py, with_normalized_text, with_terms
 from peerlake.operators.extract import distinct_comments
 from peerlake.operators.links import comment_reviews
 from peerlake.sources.tables import SourceTables
 
 ship_by_value(__name__)
-# The same tokenisation is used for term counts; kept importable from here.
-TERMS = terms_py
 
 _TERM = regex.compile(r"[\p{L}\p{Nd}]+")
 

@@ -8,7 +8,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from peerlake.operators import ordering
-from peerlake.operators.text_analysis import terms_py, word_tokens_py
+from peerlake.functions.text import terms_py
+from peerlake.operators.text_analysis import word_tokens_py
 from peerlake.plans import jobs
 from tests.helpers import duck_rows
 

@@ -115,6 +115,9 @@ def test_first_sync_marks_every_course_new_and_second_changes_nothing(spark, wor
     assert stored.count() == extract.count()
     ledger1 = sorted(map(tuple, ledger_store.read_ledger(spark, targets.ledger_root).collect()))
     assert {(r[0], r[2]) for r in ledger1} == {(1, 2), (2, 1)}
+    # Each ledger count equals the rows stored for that course.
+    held = {r.CourseID: r["count"] for r in stored.groupBy("CourseID").count().collect()}
+    assert {r[0]: r[2] for r in ledger1} == held
     second = sync(courses, extract, targets, "2024-04-01 00:00:00")
     assert {r.Status for r in second.plan.collect()} == {"unchanged"}
     assert sorted(map(tuple, ledger_store.read_ledger(spark, targets.ledger_root).collect())) == ledger1
