@@ -184,7 +184,9 @@ def comment_timing_vs_due(tables: SourceTables) -> DataFrame:
             .agg(F.sum((us <= 0).cast("bigint")).alias("before_due"),
                  F.sum(((us > 0) & (us <= WEEK_MICROS)).cast("bigint")).alias("within_week"),
                  F.sum((us > WEEK_MICROS).cast("bigint")).alias("later"),
-                 F.avg(us / F.lit(float(HOUR_MICROS))).alias("mean_hours_after_due")))
+                 # Exact integer sum first, then one division per step.
+                 (F.sum(us).cast("double") / F.count(F.lit(1)) / F.lit(float(HOUR_MICROS)))
+                 .alias("mean_hours_after_due")))
 
 
 def distinct_extract_comments(extract: DataFrame, *columns: str) -> DataFrame:

@@ -45,13 +45,37 @@ def spark_rows(df):
     return [tuple(r) for r in df.collect()]
 
 
+def _close_rows(a, b, rel: float = 1e-9) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=rel, abs_tol=rel):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
+def _sort_key(row):
+    return tuple((0, "") if v is None else (1, repr(round(v, 6)) if isinstance(v, float) else repr(v))
+                 for v in row)
+
+
 def assert_same_rows(spark_df, source_dir: str, sql: str, digits: int = 9):
     cols, expected = duck_rows(source_dir, sql)
     assert spark_df.columns == cols, (spark_df.columns, cols)
-    got = normalized(spark_rows(spark_df), digits)
+    got_rows = spark_rows(spark_df)
+    got = normalized(got_rows, digits)
     want = normalized(expected, digits)
     missing = want - got
     extra = got - want
+    if missing or extra:
+        # Floats may differ in the last bits: pair the leftovers up with a tolerance.
+        left = sorted(missing.elements(), key=_sort_key)
+        right = sorted(extra.elements(), key=_sort_key)
+        if len(left) == len(right) and all(_close_rows(a, b) for a, b in zip(left, right)):
+            return
     assert not missing and not extra, (
         f"{sum(missing.values())} missing e.g. {list(missing)[:3]}; "
         f"{sum(extra.values())} extra e.g. {list(extra)[:3]}")
