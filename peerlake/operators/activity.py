@@ -202,7 +202,7 @@ def comment_length_stats(extract: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("comments"),
                  F.min("_len").cast("int").alias("min_chars"),
                  F.max("_len").cast("int").alias("max_chars"),
-                 F.avg("_len").alias("mean_chars"),
+                 (F.sum("_len").cast("double") / F.count(F.lit(1))).alias("mean_chars"),
                  F.sum((F.col("_len") == 0).cast("bigint")).alias("empty")))
 
 
