@@ -27,20 +27,26 @@ def codings(codes: DataFrame) -> DataFrame:
 
 
 def coder_agreement(codes: DataFrame) -> DataFrame:
-    """Observed agreement and Scott's pi over comments coded by exactly two coders."""
+    """Observed agreement and Scott's pi over comments coded by exactly two coders.
+
+    One pipeline, no join: each double-coded comment contributes its two codes,
+    both tagged with whether they agree; per-code counts then give the expected
+    agreement (sum of squared code shares) in the same final aggregate.
+    """
     pairs = (codings(codes).groupBy("comment_id")
              .agg(F.count(F.lit(1)).alias("_coders"), F.min("code").alias("_a"), F.max("code").alias("_b"))
              .where(F.col("_coders") == 2))
-    observed = pairs.agg(F.count(F.lit(1)).alias("double_coded"),
-                         F.avg((F.col("_a") == F.col("_b")).cast("double")).alias("observed"))
-    shares = (pairs.select(F.explode(F.array("_a", "_b")).alias("code"))
-              .groupBy("code").agg(F.count(F.lit(1)).alias("_n"))
-              .agg((F.sum(F.col("_n") * F.col("_n")) / (F.sum("_n") * F.sum("_n"))).alias("expected")))
-    # Two single-row aggregates side by side.
-    both = observed.withColumn("_k", F.lit(1)).join(shares.withColumn("_k", F.lit(1)), "_k", "left")
+    per_code = (pairs.select(F.explode(F.array("_a", "_b")).alias("code"),
+                             (F.col("_a") == F.col("_b")).cast("long").alias("_agree"))
+                .groupBy("code").agg(F.count(F.lit(1)).alias("_n"), F.sum("_agree").alias("_agree")))
+    total = F.sum("_n")
+    summary = per_code.agg(
+        (F.coalesce(total, F.lit(0)) / 2).cast("bigint").alias("double_coded"),
+        (F.sum("_agree").cast("double") / total).alias("observed"),
+        (F.sum(F.col("_n") * F.col("_n")).cast("double") / (total * total)).alias("expected"))
     pi = F.when(F.col("expected") == 1, F.lit(None).cast("double")).otherwise(
         (F.col("observed") - F.col("expected")) / (F.lit(1.0) - F.col("expected")))
-    return both.select("double_coded", "observed", "expected", pi.alias("scott_pi"))
+    return summary.select("double_coded", "observed", "expected", pi.alias("scott_pi"))
 
 
 def latest_codes(codes: DataFrame) -> DataFrame:

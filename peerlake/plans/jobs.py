@@ -930,10 +930,7 @@ def export_course_tsv_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def export_outcomes_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per course: whether its file was saved, and whether all were."""
     _, summary = _export(spark, source_dir, "export")
-    overall = export.all_saved(summary).withColumn("_k", F.lit(1))
-    # A one-row frame attached by an equi-join on a constant key.
-    return (summary.select("CourseID", "file_name", "saved", "error").withColumn("_k", F.lit(1))
-            .join(F.broadcast(overall), "_k", "left").drop("_k"))
+    return export.with_all_saved(summary).select("CourseID", "file_name", "saved", "error", "all_saved")
 
 
 def exported_object_listing_job(spark: SparkSession, source_dir: str) -> DataFrame:
