@@ -13,7 +13,6 @@ test suite runs both and compares them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from peerlake.operators import activity as act
 from peerlake.operators import coding

@@ -16,7 +16,6 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from peerlake.sinks import fs
 from peerlake.sources.schemas import EXTRACT_COLUMNS, EXTRACT_DDL, struct

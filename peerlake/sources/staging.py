@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from peerlake.sources.schemas import REQUIRED_COLUMNS, SOURCE_DDL
 from peerlake.sources.tables import enforce_schema, table_path
