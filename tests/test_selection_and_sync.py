@@ -163,3 +163,30 @@ def test_custom_course_query_binds_parameters(spark):
     assert ids(got) == [1]
     with pytest.raises(ValueError):
         custom_course_list(spark, tables, "SELECT 1 AS id", {})
+
+
+def test_ledger_latest_matches_brute_force_on_random_ledgers(spark):
+    import random
+
+    from peerlake.operators.ledger import ledger_latest
+
+    rng = random.Random(7)
+    rows = []
+    for _ in range(300):
+        course = rng.randint(1, 25)
+        stamp = dt.datetime(2024, 1, rng.randint(1, 3), rng.randint(0, 1), 0, 0, rng.choice([0, 1, 500000]))
+        text = stamp.isoformat() if stamp.microsecond else stamp.strftime("%Y-%m-%dT%H:%M:%S")
+        rows.append((course, rng.choice([None, "a", "b"]), rng.randint(0, 3), text, rng.random() < 0.5))
+    ledger = spark.createDataFrame(
+        rows, "CourseID BIGINT, Course STRING, CommentCount BIGINT, CourseUploadTime STRING, isPredicted BOOLEAN")
+
+    def rank(r):
+        # latest time, then higher count, then name ascending with NULL last, then True first
+        stamp = dt.datetime.fromisoformat(r[3])
+        return (-stamp.timestamp(), -r[2], r[1] is None, r[1] or "", not r[4])
+
+    expected = {}
+    for r in sorted(rows, key=rank):
+        expected.setdefault(r[0], r)
+    got = {r.CourseID: tuple(r) for r in ledger_latest(ledger).collect()}
+    assert got == expected
