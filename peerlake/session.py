@@ -1,32 +1,27 @@
-"""Session-level helpers: scratch space, materialisation and size-checked broadcast."""
+"""Session-level helpers: the shared scratch folder and intermediate tables."""
 
 from __future__ import annotations
 
-import logging
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-log = logging.getLogger(__name__)
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the setting is absent (a laptop or a unit test), a fresh local folder is
-    created and registered, so that ``DataFrame.checkpoint`` works. On a cluster the
-    setting must point at shared storage and is used as it is.
+    Without the setting a local session gets a fresh folder; on a cluster this raises,
+    because each executor would write to a disk of its own.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="peerlake-ckpt-")
-        log.warning("%s is unset; using local folder %s", CHECKPOINT_KEY, root)
         spark.conf.set(CHECKPOINT_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
@@ -50,21 +45,30 @@ def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def stage_table(df: DataFrame, purpose: str = "stage") -> DataFrame:
-    """Write ``df`` as a Parquet table under the checkpoint root and read it back
-    (for intermediate results that later steps read by column)."""
-    spark = df.sparkSession
-    path = scratch_path(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
-def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
+class Workspace:
+    """The intermediate Parquet tables of one run, in the shared checkpoint folder.
 
+    A stored table cuts lineage: tasks that run again after an executor is lost read
+    it instead of computing it anew, and the planner takes its size from the files. The
+    shuffle files of a step go once its table is written. The table that a result is
+    read from stays for the reader.
+    """
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """Mark ``df`` for broadcast only after proving it is small; otherwise leave the
-    join strategy to the planner (shuffle join, with AQE's runtime re-planning)."""
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark = spark
+        self.root = scratch_path(spark, purpose)
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        before = self.spark.conf.get(SHUFFLE_CLEANUP, "false")
+        self.spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            df.write.parquet(f"{self.root}/{name}")
+        finally:
+            self.spark.conf.set(SHUFFLE_CLEANUP, before)
+        return self.spark.read.schema(df.schema).parquet(f"{self.root}/{name}")
+
+    def drop(self, *names: str) -> None:
+        """Remove tables of this run that no later step reads."""
+        for name in names:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
