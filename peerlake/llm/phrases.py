@@ -13,6 +13,7 @@ from itertools import pairwise
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -24,11 +25,14 @@ WINDOW = 13
 #: Any window holds one whole block of this many words, counted from the start of its passage.
 BLOCK = WINDOW // 2 + 1
 #: Text whose windows, or passages, one task holds.
-BUCKET_BYTES, SHARD_BYTES = 32 << 20, 4 << 20
+BUCKET_BYTES, SHARD_BYTES = 32 << 20, 2 << 20
 LAST = (1 << 63) - 1
 
+#: Text that a task hashes at once.
+PORTION_BYTES = 8 << 20
+LETTERS = ["bucket", "home", "who", "text_key", "n_lost", "n_owned", "lost", "owners", "owned"]
+LETTERS_DDL = "bucket bigint, home bigint, " + ", ".join(f"{x} binary" for x in LETTERS[2:])
 REPEATS_DDL = "who bigint, text_key bigint, lost binary, owners binary, owned binary"
-ASKS_DDL = f"bucket bigint, {REPEATS_DDL}, counts binary"
 
 
 def split_words(text: bytes | None) -> list[bytes]:
@@ -44,100 +48,132 @@ def window_hashes(words: list[bytes]) -> np.ndarray:
     return total
 
 
-def settle(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def settle(hashes: np.ndarray, docs: np.ndarray, who: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sort windows by hash and document (numbered by rank). Returns their order, for each the place of the
     first one with its hash, and whether that one is in an earlier document."""
     order = np.lexsort((docs, hashes))
     new = np.ones(len(order), bool)
     new[1:] = hashes[order[1:]] != hashes[order[:-1]]
     first = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
-    return order, first, docs[order] > docs[order[first]]
+    return order, first, who[docs[order]] > who[docs[order[first]]]
 
 
-def repeats(hashes: np.ndarray, docs: np.ndarray, who: np.ndarray, keys: np.ndarray, settled) -> pa.RecordBatch:
-    """A row for each document that repeats windows of an earlier one (lost, with their owners) or whose windows
-    later ones repeat (owned)."""
-    order, first, late = settled
+def letters(hashes: np.ndarray, docs: np.ndarray, who: np.ndarray, keys: np.ndarray, order: np.ndarray, first: np.ndarray,
+            late: np.ndarray, homes: int) -> list[tuple]:
+    """What documents learn about their windows, in one row for all documents of a home: those that an earlier
+    document has (lost, with its id in owners) and those that later ones repeat (owned)."""
     lost, source = order[late], order[first[late]]
-    by_doc = np.argsort(docs[lost], kind="stable")
-    lost, owners = lost[by_doc], who[docs[source[by_doc]]]
-    owned = np.unique(source)
-    owned = owned[np.argsort(docs[owned], kind="stable")]
+    owners, owned = who[docs[source]], np.unique(source)
     touched = np.union1d(docs[lost], docs[owned])
-    a, b = (np.searchsorted(docs[x], np.append(touched, len(who))) for x in (lost, owned))
-    lost, owned = hashes[lost], hashes[owned]
+    home = (keys[touched].view(np.uint64) % np.uint64(homes)).astype(np.int64)
+    by_home = np.argsort(home, kind="stable")
+    touched, home = touched[by_home], home[by_home]
+    place = np.zeros(len(who), np.int64)
+    place[touched] = np.arange(len(touched))
+    at_lost, at_owned = place[docs[lost]], place[docs[owned]]
+    n_lost, n_owned = (np.bincount(x, minlength=len(touched)).astype(np.int32) for x in (at_lost, at_owned))
+    by_doc = np.argsort(at_lost, kind="stable")
+    lost, owners = hashes[lost][by_doc], owners[by_doc]
+    owned = hashes[owned][np.argsort(at_owned, kind="stable")]
+    ends_lost, ends_owned = (np.concatenate([[0], np.cumsum(n)]) for n in (n_lost, n_owned))
+    edges = np.append(np.flatnonzero(np.diff(home, prepend=-1)), len(home))
+    return [(-1 - int(home[i]), int(home[i]), who[touched[i:j]], keys[touched[i:j]], n_lost[i:j], n_owned[i:j],
+             *(x[ends_lost[i]:ends_lost[j]] for x in (lost, owners)), owned[ends_owned[i]:ends_owned[j]])
+            for i, j in pairwise(edges)]
+
+
+def packed(rows: list[tuple]) -> pa.RecordBatch:
+    columns = list(zip(*rows)) or [()] * len(LETTERS)
     return pa.RecordBatch.from_arrays(
-        [pa.array(who[touched]), pa.array(keys[touched]), pa.array([lost[i:j].tobytes() for i, j in pairwise(a)], pa.binary()),
-         pa.array([owners[i:j].tobytes() for i, j in pairwise(a)], pa.binary()),
-         pa.array([owned[i:j].tobytes() for i, j in pairwise(b)], pa.binary())],
-        ["who", "text_key", "lost", "owners", "owned"])
+        [*(pa.array(c, pa.int64()) for c in columns[:2]),
+         *(pa.array([None if x is None else x.tobytes() for x in c], pa.binary()) for c in columns[2:])], LETTERS)
+
+
+def unpacked(table: pa.Table) -> list[np.ndarray]:
+    types = (np.int64, np.int64, np.int32, np.int32, np.uint64, np.int64, np.uint64)
+    return [np.frombuffer(b"".join(x for x in table.column(c).to_pylist() if x), t) for c, t in zip(LETTERS[2:], types)]
+
+
+def portions(batch: pa.RecordBatch):
+    """Rows with about PORTION_BYTES of text at a time."""
+    size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(2)), 0).to_numpy())
+    edges = np.flatnonzero(np.diff(size // PORTION_BYTES)) + 1
+    return [batch.slice(i, j - i) for i, j in pairwise([0, *edges.tolist(), len(batch)]) if j > i]
 
 
 def ask(buckets: int):
-    """Settle windows that repeat inside a batch at once, and deal the first of each out by hash."""
+    """Settle windows that repeat inside a portion at once, and deal the first of each out by hash."""
     def run(batches):
-        for n, batch in enumerate(batches):
-            who, keys = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            rank = np.argsort(who, kind="stable")
-            _, place = np.unique(who, return_inverse=True)  # rows that repeat an id are no earlier documents
-            texts = batch.column(2).cast(pa.binary())
-            parts = [window_hashes(split_words(texts[int(i)].as_py())) for i in rank]
-            hashes = np.concatenate(parts)
-            docs = np.repeat(np.arange(len(rank)), [len(p) for p in parts])
-            who, keys, place = who[rank], keys[rank], place[rank]
-            order, first, _ = settled = settle(hashes, docs)
-            late = place[docs[order]] > place[docs[order[first]]]
-            known = repeats(hashes, docs, who, keys, (order, first, late))
-            none = pa.array([None] * len(known), pa.binary())
-            spread = pa.array(-1 - (known.column(1).to_numpy() & 0xFFFF))
-            yield pa.RecordBatch.from_arrays([spread, *known.columns, none], ["bucket", *known.schema.names, "counts"])
-            heads = np.sort(order[first == np.arange(len(order))])
-            bucket = (hashes[heads] % np.uint64(buckets)).astype(np.int64)
-            heads = heads[np.argsort(bucket, kind="stable")]
-            edges = np.searchsorted(np.sort(bucket), np.arange(buckets + 1))
-            out = {k: [] for k in ("bucket", "who", "text_key", "lost", "owners", "owned", "counts")}
-            for b in np.flatnonzero(np.diff(edges)):
-                own = heads[edges[b]:edges[b + 1]]
-                there, counts = np.unique(docs[own], return_counts=True)
-                for k, x in zip(out, (int(b), None, None, hashes[own].tobytes(), who[there].tobytes(), keys[there].tobytes(),
-                                      counts.astype(np.int32).tobytes())):
-                    out[k].append(x)
-            types = [pa.int64()] * 3 + [pa.binary()] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(out.values(), types)], list(out))
+        for batch in batches:
+            for part in portions(batch):
+                who, keys = part.column(0).to_numpy(), part.column(1).to_numpy()
+                rank = np.argsort(who, kind="stable")
+                who, keys = who[rank], keys[rank]
+                texts = part.column(2).cast(pa.binary())
+                found = [window_hashes(split_words(texts[int(i)].as_py())) for i in rank]
+                hashes = np.concatenate(found)
+                docs = np.repeat(np.arange(len(rank), dtype=np.int32), [len(x) for x in found])
+                del found
+                order, first, late = settle(hashes, docs, who)
+                rows = letters(hashes, docs, who, keys, order, first, late, buckets)
+                heads = np.sort(order[first == np.arange(len(order))])
+                bucket = (hashes[heads] % np.uint64(buckets)).astype(np.int64)
+                by_bucket = np.argsort(bucket, kind="stable")
+                heads, bucket = heads[by_bucket], bucket[by_bucket]
+                edges = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
+                for i, j in pairwise(edges):
+                    there, counts = np.unique(docs[heads[i:j]], return_counts=True)
+                    rows.append((int(bucket[i]), None, who[there], keys[there], counts.astype(np.int32), None, hashes[heads[i:j]], None, None))
+                yield packed(rows)
 
     return run
 
 
-def answer(table: pa.Table) -> pa.Table:
-    """Settle the windows of one bucket; what batches have settled passes through."""
-    names = ["who", "text_key", "lost", "owners", "owned"]
-    if table.column("bucket")[0].as_py() < 0:
-        return table.select(names)
-    joined = {c: np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in
-              (("lost", np.uint64), ("owners", np.int64), ("owned", np.int64), ("counts", np.int32))}
-    hashes, who, keys = joined["lost"], joined["owners"], joined["owned"]
-    rank = np.argsort(who, kind="stable")
-    place = np.empty(len(rank), np.int64)
-    place[rank] = np.arange(len(rank))
-    docs = np.repeat(place, joined["counts"])
-    who, keys = who[rank], keys[rank]
-    ordered = np.sort(hashes)
-    shared = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-    if not len(shared):
-        return table.select(names).slice(0, 0)
-    at = np.minimum(np.searchsorted(shared, hashes), len(shared) - 1)
-    more = shared[at] == hashes
-    hashes, docs = hashes[more], docs[more]
-    order, first, _ = settle(hashes, docs)
-    late = who[docs[order]] > who[docs[order[first]]]
-    return pa.Table.from_batches([repeats(hashes, docs, who, keys, (order, first, late))])
+def answer(buckets: int):
+    """Settle the windows of one bucket; what portions have settled passes through."""
+    def run(table: pa.Table) -> pa.Table:
+        if table.column("bucket")[0].as_py() < 0:
+            return table
+        who, keys, counts, _, hashes, _, _ = unpacked(table)
+        rank = np.argsort(who, kind="stable")
+        place = np.empty(len(rank), np.int32)
+        place[rank] = np.arange(len(rank))
+        docs, who, keys = np.repeat(place, counts), who[rank], keys[rank]
+        ordered = np.sort(hashes)
+        shared = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+        del ordered
+        if not len(shared):
+            return table.slice(0, 0)
+        more = shared[np.minimum(np.searchsorted(shared, hashes), len(shared) - 1)] == hashes
+        hashes, docs = hashes[more], docs[more]
+        return pa.Table.from_batches([packed(letters(hashes, docs, who, keys, *settle(hashes, docs, who), buckets))])
+
+    return run
+
+
+def gather(table: pa.Table) -> pa.Table:
+    """One row for each document of a home, with all that it has learnt."""
+    who, keys, n_lost, n_owned, lost, owners, owned = unpacked(table)
+    order = np.lexsort((keys, who))
+    new = np.ones(len(order), bool)
+    new[1:] = (who[order[1:]] != who[order[:-1]]) | (keys[order[1:]] != keys[order[:-1]])
+    doc = np.empty(len(order), np.int64)
+    doc[order] = np.cumsum(new) - 1
+    firsts = order[new]
+    columns = []
+    for counts, values in ((n_lost, lost), (n_lost, owners), (n_owned, owned)):
+        at = np.repeat(doc, counts)
+        values = values[np.argsort(at, kind="stable")]
+        ends = np.concatenate([[0], np.cumsum(np.bincount(at, minlength=len(firsts)))])
+        columns.append(pa.array([values[i:j].tobytes() for i, j in pairwise(ends)], pa.binary()))
+    return pa.table([pa.array(who[firsts]), pa.array(keys[firsts]), *columns], ["who", "text_key", "lost", "owners", "owned"])
 
 
 PIECES = pa.list_(pa.struct([("owner", pa.int64()), ("start", pa.int32()), ("text", pa.binary())]))
 PIECES_DDL = "array<struct<owner:bigint,start:int,text:binary>>"
 
 
-def stretches(text: bytes, found: list[dict]) -> list[dict]:
+def stretches(text: bytes, found: dict) -> list[dict]:
     """The words under runs of windows that repeat one owner, and with owner NULL those that others repeat."""
     words = split_words(text)
     hashes = window_hashes(words)
@@ -153,7 +189,7 @@ def stretches(text: bytes, found: list[dict]) -> list[dict]:
                 pieces.append({"owner": None if owners is None else int(owners[run[0]]), "start": int(run[0]),
                                "text": b" ".join(words[run[0]:run[-1] + WINDOW])})
 
-    lost, owners, owned = (np.frombuffer(b"".join(x[k] for x in found), t) for k, t in
+    lost, owners, owned = (np.frombuffer(found[k], t) for k, t in
                            (("lost", np.uint64), ("owners", np.int64), ("owned", np.uint64)))
     if len(lost):
         order = np.argsort(lost, kind="stable")
@@ -252,14 +288,16 @@ def remove_repeated_phrases(docs: DataFrame) -> DataFrame:
     who = F.coalesce(docs["doc_id"].cast("long"), F.lit(LAST))
     rows = docs.select(who.alias("who"), text_key(docs["text"]).alias("text_key"), "doc_id", "text")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    asked = rows.select("who", "text_key", "text").mapInArrow(ask(size // BUCKET_BYTES + 1), ASKS_DDL)
-    found = work.store(asked.groupBy("bucket").applyInArrow(answer, REPEATS_DDL), "repeats")
+    buckets = size // BUCKET_BYTES + 1
+    asked = rows.select("who", "text_key", "text").mapInArrow(ask(buckets), LETTERS_DDL)
+    learnt = asked.groupBy("bucket").applyInArrow(answer(buckets), LETTERS_DDL)
+    found = work.store(learnt.groupBy("home").applyInArrow(gather, REPEATS_DDL), "repeats")
 
     @F.arrow_udf(PIECES_DDL)
     def cut(texts: pa.Array, repeated: pa.Array) -> pa.Array:
         return pa.array([stretches(t, r) for t, r in zip(texts.cast(pa.binary()).to_pylist(), repeated.to_pylist())], PIECES)
 
-    per_doc = found.groupBy("who", "text_key").agg(F.collect_list(F.struct("lost", "owners", "owned")).alias("repeated"))
+    per_doc = found.select("who", "text_key", F.struct("lost", "owners", "owned").alias("repeated"))
     texts = rows.where("text is not null").select("who", "text_key", "text")
     pieces = work.store(texts.join(per_doc, ["who", "text_key"]).select("who", "text_key", F.inline(cut("text", "repeated"))), "pieces")
     work.drop("repeats")
