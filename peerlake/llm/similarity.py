@@ -155,6 +155,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
               .select("doc_id", "text_key", "copy_of", F.coalesce("n_links", F.lit(0)).alias("n_links"),
                       F.coalesce("component", "set_row").alias("class")))
     marked = work.store(marked, "marked")
+    work.drop("sketches", "members", "placed", "links")
     names = marked.groupBy("class").agg(F.min("doc_id").alias("class_id"))
     return marked.join(names, "class").select("doc_id", "text_key", "class", "class_id", "n_links", "copy_of")
 
