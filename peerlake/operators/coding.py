@@ -43,7 +43,7 @@ def coder_agreement(codes: DataFrame) -> DataFrame:
     summary = per_code.agg(
         (F.coalesce(total, F.lit(0)) / 2).cast("bigint").alias("double_coded"),
         (F.sum("_agree").cast("double") / total).alias("observed"),
-        (F.sum(F.col("_n") * F.col("_n")).cast("double") / (total * total)).alias("expected"))
+        (F.sum(F.pow("_n", F.lit(2.0))) / F.pow(total, F.lit(2.0))).alias("expected"))
     pi = F.when(F.col("expected") == 1, F.lit(None).cast("double")).otherwise(
         (F.col("observed") - F.col("expected")) / (F.lit(1.0) - F.col("expected")))
     return summary.select("double_coded", "observed", "expected", pi.alias("scott_pi"))

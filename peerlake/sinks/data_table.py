@@ -97,7 +97,8 @@ def replace_slices(rows: DataFrame, path: str, course_ids: DataFrame,
 
 def wipe(spark: SparkSession, path: str) -> None:
     """Empty the whole table, keeping it readable with its schema."""
-    spark.createDataFrame([], struct(EXTRACT_DDL)).write.mode("overwrite").partitionBy(KEY).parquet(path)
+    (spark.createDataFrame([], struct(EXTRACT_DDL)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy(KEY).parquet(path))
 
 
 def upsert_by_comment(source: DataFrame, path: str) -> None:

@@ -19,12 +19,11 @@ _PREFIX = "v"
 
 
 def _versions(spark: SparkSession, root: str) -> list[int]:
-    found = []
-    for name in fs.list_dirs(spark, root):
-        if name.startswith(_PREFIX) and name[1:].isdigit():
-            if fs.exists(spark, f"{root}/{name}/_SUCCESS"):
-                found.append(int(name[1:]))
-    return sorted(found)
+    names = [n for n in fs.list_dirs(spark, root) if n.startswith(_PREFIX) and n[1:].isdigit()]
+    found = sorted(int(n[1:]) for n in names if fs.exists(spark, f"{root}/{n}/_SUCCESS"))
+    if len(names) > 1 and not found:
+        raise ValueError(f"no ledger snapshot under {root} has a _SUCCESS marker; the ledger needs them switched on")
+    return found
 
 
 def empty_ledger(spark: SparkSession) -> DataFrame:

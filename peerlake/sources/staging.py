@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerlake.sources.schemas import REQUIRED_COLUMNS, SOURCE_DDL
+from peerlake.sources.schemas import SOURCE_DDL, struct
 from peerlake.sources.tables import enforce_schema, table_path
 
 
@@ -19,7 +19,7 @@ def stage_sources(spark: SparkSession, source_dir: str, staging_dir: str,
     into NULL. Returns table_name, rows_read, rows_staged.
     """
     typed = {name: enforce_schema(spark.read.parquet(table_path(source_dir, name)),
-                                  SOURCE_DDL[name], REQUIRED_COLUMNS[name], name)
+                                  SOURCE_DDL[name], tuple(struct(SOURCE_DDL[name]).names), name)
              for name in names}
     results = []
     for name, df in typed.items():

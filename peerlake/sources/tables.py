@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, StructType
 
+from peerlake.functions.time import ntz
 from peerlake.sources.schemas import (
     COMMENT_CODES_DDL, REQUIRED_COLUMNS, SOURCE_DDL, struct,
 )
@@ -138,4 +139,4 @@ class SourceTables:
     def comments_as_of(self, cutoff) -> "SourceTables":
         """The tables as a run at ``cutoff`` saw them: only comments made by then."""
         t = F.col("commented_at_utc")
-        return self.with_comments(self.comments.where(t.isNotNull() & (t <= F.lit(cutoff))))
+        return self.with_comments(self.comments.where(t.isNotNull() & (t <= ntz(cutoff))))
