@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 CONTROL = re.compile(r"\\|###|</turn>")
 ESCAPED = re.compile(r"\\(\\|###|</turn>)")
-TURN = re.compile(r"### ((?:[^\\:]|\\.)*+): ((?:[^\\<]|\\.|<(?!/turn>))*+)</turn>\n", re.S)
+TURN = re.compile(r"### ((?:[^\\:]++|\\.)*+): ((?:[^\\<]++|\\.|<(?!/turn>))*+)</turn>\n", re.S)
 
 READ_BACK = "struct<n_turns:bigint,turns:string,loss:string,length:bigint>"
 #: Characters of examples that leave a task at once.
