@@ -6,16 +6,19 @@ of one coding, so codings are first reduced to one per (comment, coder).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import (
     HashingTF, IndexToString, NGram, RegexTokenizer, StringIndexer, VectorAssembler,
 )
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from peerlake.functions.text import is_blank
 from peerlake.operators.extract import distinct_comments
+from peerlake.sinks import fs
 
 CODES = ("praise", "problem", "solution", "question", "off_topic")
 
@@ -119,6 +122,22 @@ def predict_codes(model: PipelineModel, comments: DataFrame) -> DataFrame:
                                             F.col("_predicted").alias("code"))
 
 
+def keep_model(model: PipelineModel, root: str) -> None:
+    """Save a fitted model in a new folder under ``root`` and then list it there as the latest."""
+    spark = SparkSession.active()
+    path = f"{root}/{uuid.uuid4().hex}"
+    model.write().save(path)
+    (spark.range(1).select(F.lit(path).alias("path"), F.current_timestamp().alias("kept_at"))
+     .write.mode("append").parquet(f"{root}/kept"))
+
+
+def kept_model(spark: SparkSession, root: str) -> PipelineModel | None:
+    """The latest model that :func:`keep_model` listed under ``root``, or None."""
+    if not fs.exists(spark, f"{root}/kept"):
+        return None
+    return PipelineModel.load(spark.read.parquet(f"{root}/kept").agg(F.max_by("path", "kept_at")).first()[0])
+
+
 def held_out_accuracy(predictions: DataFrame, codes: DataFrame) -> DataFrame:
     """Share of held-out gold labels the predictions match (one row)."""
     gold = gold_labels(codes).where(is_held_out(F.col("comment_id")))

@@ -12,24 +12,30 @@ test suite runs both and compares them.
 
 from __future__ import annotations
 
+import hashlib
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from peerlake.operators import activity as act
 from peerlake.operators import coding
 from peerlake.operators import compare
 from peerlake.operators import extract as ex
+from peerlake.operators import feedback_records
 from peerlake.operators import graph
 from peerlake.operators import ledger as led
 from peerlake.operators import ordering as order
+from peerlake.operators import pseudonyms
 from peerlake.operators import quality as qa
 from peerlake.operators import selection as sel
 from peerlake.operators import text_analysis as txt
 from peerlake.operators import tsv
 from peerlake.plans import export, run
 from peerlake.plans.sync import SyncTargets, sync
-from peerlake.session import materialize, scratch_path
+from peerlake.session import checkpoint_root, materialize, scratch_path
 from peerlake.sinks import data_table, ledger_store
-from peerlake.sources import objects, staging
+from peerlake.sources import objects, staging, tsv_import
 from peerlake.sources.schemas import SOURCE_DDL
 from peerlake.sources.tables import SourceTables, read_table
 from peerlake.streaming import comments as streams
@@ -1036,26 +1042,40 @@ def code_distribution_per_course_job(spark: SparkSession, source_dir: str) -> Da
     return coding.code_distribution_per_course(pinned_extract(tables), given_codes(spark, source_dir))
 
 
-def fitted_code_model(spark: SparkSession, source_dir: str):
-    """Train on the given labels and keep the fitted model beside the run's outputs."""
-    tables = load_tables(spark, source_dir)
-    model = coding.train_code_classifier(tables.comments, given_codes(spark, source_dir))
-    model.write().save(scratch_path(spark, "code-model"))
-    return tables, model
+def code_model_folder(spark: SparkSession, source_dir: str) -> str:
+    """Where the models trained on the labels of one folder are kept."""
+    return f"{checkpoint_root(spark)}/peerlake/code-models/{hashlib.sha256(source_dir.encode()).hexdigest()[:16]}"
 
 
 def comment_code_classifier_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A predicted feedback code for every comment with usable text."""
-    tables, model = fitted_code_model(spark, source_dir)
+    """A predicted feedback code for every comment with usable text; the fitted model is kept."""
+    tables = load_tables(spark, source_dir)
+    model = coding.train_code_classifier(tables.comments, given_codes(spark, source_dir))
+    coding.keep_model(model, code_model_folder(spark, source_dir))
     return coding.predict_codes(model, tables.comments)
 
 
+PREDICTED_FLAG_UPDATE_SQL = f"""
+SELECT CourseID, Course, CommentCount, CourseUploadTime,
+       isPredicted OR CourseID IN (SELECT CourseID FROM ({FULL_BACKFILL_EXTRACT_SQL})
+                                   WHERE NOT {_BLANK_SQL.replace('c.comment', 'Comment')}) AS isPredicted
+FROM ({LEDGER_LATEST_SQL})
+"""
+
+
 def predicted_flag_update_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The ledger with isPredicted set for courses whose comments received predicted codes."""
-    tables, model = fitted_code_model(spark, source_dir)
-    predictions = materialize(coding.predict_codes(model, tables.comments), "predicted-codes")
-    latest = led.ledger_latest(given_ledger(spark, source_dir))
-    return coding.predicted_flag_update(latest, ex.full_backfill_extract(tables), predictions)
+    """Score all comments with the kept model (training one if there is none) and publish the ledger
+    with isPredicted set for their courses; returns the stored ledger."""
+    tables = load_tables(spark, source_dir)
+    folder = code_model_folder(spark, source_dir)
+    if coding.kept_model(spark, folder) is None:
+        coding.keep_model(coding.train_code_classifier(tables.comments, given_codes(spark, source_dir)), folder)
+    predictions = materialize(coding.predict_codes(coding.kept_model(spark, folder), tables.comments), "predicted-codes")
+    root = scratch_path(spark, "predicted-flags")
+    ledger_store.seed_ledger(given_ledger(spark, source_dir), root)
+    latest = led.ledger_latest(ledger_store.read_ledger(spark, root))
+    ledger_store.write_ledger(coding.predicted_flag_update(latest, ex.full_backfill_extract(tables), predictions), root)
+    return ledger_store.read_ledger(spark, root)
 
 
 # --- the review graph -----------------------------------------------------------------
@@ -1139,7 +1159,85 @@ def streaming_sync_job(spark: SparkSession, source_dir: str) -> DataFrame:
     tables = load_tables(spark, source_dir)
     root = scratch_path(spark, "stream-sync")
     targets = SyncTargets(f"{root}/data", f"{root}/ledger")
+    ledger_store.seed_ledger(given_ledger(spark, source_dir), targets.ledger_root)
     streams.start_streaming_sync(_source_stream(spark, source_dir), tables, f"{root}/landed",
                                  targets, f"{root}/checkpoint", as_of=PINNED_AS_OF).awaitTermination()
     return ledger_store.read_ledger(spark, targets.ledger_root)
 
+
+# --- a team's own queries, files read back, records for sharing and for coding -----------------
+
+#: Courses with any assignment due in the window, peer review or not.
+ANY_DUE_COURSE_QUERY = """
+SELECT id, name FROM canvas_courses
+WHERE EXISTS (SELECT 1 FROM canvas_assignments a WHERE a.course_id = canvas_courses.id
+              AND a.due_date_utc BETWEEN :as_of - make_ym_interval(0, :months) AND :as_of)
+"""
+#: Each comment of the listed courses once.
+PLAIN_COMMENT_QUERY = """
+WITH located AS (
+  SELECT r.id AS peer_review_id, l.id AS CourseID
+  FROM listed_courses l JOIN canvas_assignments a ON a.course_id = l.id
+  JOIN canvas_submissions s ON s.assignment_id = a.id JOIN peer_reviews r ON r.submission_id = s.id)
+SELECT CourseID, c.id AS CommentID, first(c.comment) AS Comment
+FROM peer_review_comments c JOIN located USING (peer_review_id) GROUP BY CourseID, c.id
+"""
+
+CUSTOM_QUERY_RUN_SQL = f"""
+WITH listed AS (
+  SELECT DISTINCT c.id, c.name FROM canvas_courses c JOIN canvas_assignments a ON a.course_id = c.id
+  WHERE a.due_date_utc BETWEEN TIMESTAMP '2024-03-31 12:00:00' - INTERVAL 4 MONTH AND TIMESTAMP '2024-03-31 12:00:00'),
+n AS (SELECT a.course_id AS id, count(DISTINCT c.id) AS n FROM peer_review_comments c
+      JOIN peer_reviews r ON c.peer_review_id = r.id JOIN canvas_submissions s ON r.submission_id = s.id
+      JOIN canvas_assignments a ON s.assignment_id = a.id GROUP BY 1),
+now AS (SELECT listed.id, name, coalesce(n, 0) AS n FROM listed LEFT JOIN n ON n.id = listed.id),
+ll AS ({LEDGER_LATEST_SQL})
+SELECT now.id AS CourseID, CASE WHEN ll.CommentCount = n THEN ll.Course ELSE name END AS Course, n AS CommentCount,
+       CASE WHEN ll.CommentCount = n THEN ll.CourseUploadTime ELSE '2024-03-31T12:00:00.000000' END AS CourseUploadTime,
+       CASE WHEN ll.CommentCount = n THEN ll.isPredicted ELSE false END AS isPredicted
+FROM now LEFT JOIN ll ON ll.CourseID = now.id
+"""
+
+
+def custom_query_run_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The scheduled run with a team's own course query and extract query; returns the ledger it stored."""
+    targets = fresh_targets(spark, "custom-run")
+    ledger_store.seed_ledger(given_ledger(spark, source_dir), targets.ledger_root)
+    run.full_run(spark, load_tables(spark, source_dir), run.RunSettings(
+        targets, PINNED_AS_OF, PINNED_MONTHS, course_query=ANY_DUE_COURSE_QUERY, extract_query=PLAIN_COMMENT_QUERY))
+    return ledger_store.read_ledger(spark, targets.ledger_root)
+
+
+IMPORT_EXPORTED_TSV_SQL = f"""
+WITH x AS ({_EXTRACT_SELECT.replace('c.id AS CommentID,', 'c.id AS CommentID, c.criterion_id AS ck,')}
+           {_EXTRACT_FROM} WHERE cc.id IN ({_LISTED_IDS})),
+n AS ({EXPORT_FILE_NAMES_SQL})
+SELECT n.file_name, row_number() OVER (ORDER BY PromptID NULLS FIRST, Author NULLS FIRST, Reviewer NULLS FIRST,
+                                       ck NULLS FIRST, CommentID NULLS FIRST) - 1 AS row_pos,
+       nullif(Course, '') AS Course, CourseID, nullif(Prompt, '') AS Prompt, PromptID, nullif(Author, '') AS Author,
+       AuthorID, nullif(Reviewer, '') AS Reviewer, ReviewerID, nullif(Criterion, '') AS Criterion, CriterionID,
+       nullif(Comment, '') AS Comment, CommentID, CommentTimeUTC
+FROM x JOIN n USING (CourseID)
+"""
+
+
+def import_exported_tsv_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the course files, then read them back as one typed table."""
+    folder, _ = _export(spark, source_dir, "export")
+    return tsv_import.read_course_files(spark, folder)
+
+
+def pseudonymized_extract_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The research table with students' names and ids replaced by pseudonyms.
+
+    They depend on the environment variable PSEUDONYM_SECRET. Without it every run draws a secret of its
+    own, so that its pseudonyms match those of no other run.
+    """
+    secret = os.environ.get("PSEUDONYM_SECRET", "").encode() or secrets.token_bytes(32)
+    tables = load_tables(spark, source_dir)
+    return pseudonyms.pseudonymized_extract(tables, pinned_courses(tables), secret)
+
+
+def submission_feedback_records_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All peer feedback on each submitted draft as one nested record."""
+    return feedback_records.submission_feedback_records(load_tables(spark, source_dir))

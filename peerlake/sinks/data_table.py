@@ -15,8 +15,11 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from peerlake.operators.extract import rubric_copies
+from peerlake.session import materialize
 from peerlake.sinks import fs
 from peerlake.sources.schemas import EXTRACT_COLUMNS, EXTRACT_DDL, struct
 
@@ -28,16 +31,20 @@ REMOVAL_THREADS = 8
 def _stored_order(rows: DataFrame) -> DataFrame:
     """Rows in stored column order, rebalanced by course for the partitioned write:
     AQE merges small courses into one task and splits a hot course across several,
-    so each partition gets a few well-sized files instead of one per task."""
-    return rows.select(*EXTRACT_COLUMNS).hint("rebalance", KEY)
+    so each partition gets a few well-sized files instead of one per task. Rows of a
+    team's own extract query may have other columns than the research table."""
+    known = [c for c in EXTRACT_COLUMNS if c in rows.columns]
+    return rows.select(*known, *(c for c in rows.columns if c not in known)).hint("rebalance", KEY)
 
 
-def read_data_table(spark: SparkSession, path: str) -> DataFrame:
-    """The stored rows with the declared schema; a missing table reads as empty."""
-    schema = struct(EXTRACT_DDL)
+def read_data_table(spark: SparkSession, path: str, ddl: str = EXTRACT_DDL) -> DataFrame:
+    """The stored rows with the declared schema; a missing table reads as empty.
+
+    ``ddl`` names the columns of a table that another extract query filled."""
+    schema = struct(ddl)
     if not fs.exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*EXTRACT_COLUMNS)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def create_data_table(spark: SparkSession, path: str) -> None:
@@ -111,8 +118,6 @@ def upsert_by_comment(source: DataFrame, path: str) -> None:
     with dynamic partition overwrite, and a course left without rows is emptied.
     Merging the same source again changes nothing.
     """
-    from peerlake.session import materialize
-
     spark = source.sparkSession
     create_data_table(spark, path)
     target = read_data_table(spark, path)
@@ -124,3 +129,22 @@ def upsert_by_comment(source: DataFrame, path: str) -> None:
     merged = materialize(kept.unionByName(src), "upsert-merge")
     touched = materialize(touched, "upsert-keys")
     replace_slices(merged, path, touched)
+
+
+def repair_doubled_comments(path: str, rubrics: DataFrame) -> None:
+    """Cut comments that were appended more than once to their right number of copies.
+
+    A comment stands once for each rubric of its assignment, or once without any; its copies are equal,
+    so any of them may go. Only the partitions of courses that hold a doubled comment are written. A
+    second repair changes nothing.
+    """
+    stored = read_data_table(rubrics.sparkSession, path)
+    copies = F.coalesce(F.col("rubric_n"), F.lit(1))
+    counted = stored.where("CommentID IS NOT NULL").groupBy(KEY, "PromptID", "CommentID").agg(F.count(F.lit(1)).alias("_n"))
+    doubled = (counted.join(rubric_copies(rubrics), "PromptID", "left").where(F.col("_n") > copies)
+               .select(KEY).distinct())
+    same = Window.partitionBy(KEY, "PromptID", "CommentID").orderBy("CommentID")
+    repaired = (stored.join(doubled, KEY, "left_semi").withColumn("_nth", F.row_number().over(same))
+                .join(rubric_copies(rubrics), "PromptID", "left")
+                .where(F.col("CommentID").isNull() | (F.col("_nth") <= copies)).select(*EXTRACT_COLUMNS))
+    overwrite_slices(materialize(repaired, "repaired-slices"), path)

@@ -17,7 +17,8 @@ SLICED = {"peer_review_comments", "peer_reviews", "canvas_submissions", "canvas_
 
 def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict[str, str],
                     slices: int = 0, bounds: tuple[int, int] | None = None) -> DataFrame:
-    """One table; with ``slices`` > 1 and id ``bounds``, a parallel range read."""
+    """One table, its times zone-less as stored; with ``slices`` > 1 and id ``bounds``, a parallel range read."""
+    properties = {"preferTimestampNTZ": "true", **properties}
     if slices > 1 and bounds is not None:
         low, high = bounds
         return spark.read.jdbc(url, table, column="id", lowerBound=low, upperBound=high + 1,

@@ -154,15 +154,9 @@ def test_append_mode_keeps_rows_of_a_returning_course(spark, workdir):
 def test_custom_course_query_binds_parameters(spark):
     from peerlake.plans.custom_sql import custom_course_list
     rows = [(1, 1, "on start", 1, START), (2, 2, "before", 1, START - US)]
-    tables = make_tables(spark, rows)
-    text = ("SELECT DISTINCT a.course_id AS id, c.name FROM canvas_assignments a "
-            "LEFT JOIN canvas_courses c ON c.id = a.course_id "
-            "WHERE a.is_peer_review_assignment = 1 AND a.due_date_utc BETWEEN "
-            "CAST(:as_of AS TIMESTAMP_NTZ) - make_ym_interval(0, :months) AND CAST(:as_of AS TIMESTAMP_NTZ)")
-    got = custom_course_list(spark, tables, text, {"as_of": AS_OF, "months": 4})
-    assert ids(got) == [1]
-    with pytest.raises(ValueError):
-        custom_course_list(spark, tables, "SELECT 1 AS id", {})
+    text = ("SELECT id, upper(name) FROM canvas_courses WHERE id IN "
+            "(SELECT course_id FROM canvas_assignments WHERE due_date_utc >= :as_of - make_ym_interval(0, :months))")
+    assert ids(custom_course_list(spark, make_tables(spark, rows), text, AS_OF, 4)) == [1]
 
 
 def test_ledger_latest_matches_brute_force_on_random_ledgers(spark):
