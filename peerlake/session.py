@@ -70,5 +70,9 @@ class Workspace:
     def drop(self, *names: str) -> None:
         """Remove tables of this run that no later step reads."""
         for name in names:
-            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}".rstrip("/"))
             path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    def clear(self) -> None:
+        """Remove all tables of this run, once nothing reads them."""
+        self.drop("")
