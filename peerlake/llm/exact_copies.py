@@ -19,7 +19,7 @@ FIRST_BYTES = 64
 WIDENING = 16
 
 
-def exact_copies(docs: DataFrame, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
+def exact_copies(docs: DataFrame, carry: Sequence[str] = ("doc_id",), work: Workspace | None = None) -> DataFrame:
     """Return one row per row of ``docs``: ``doc`` (a struct of the ``carry`` columns),
     ``keep_id``, ``group_size`` and ``kept``.
 
@@ -27,20 +27,22 @@ def exact_copies(docs: DataFrame, carry: Sequence[str] = ("doc_id",)) -> DataFra
     texts the row with the largest ``doc_id`` stays (NULL ids come last; of rows that
     repeat an id, one stays). Each round compares more bytes than all before, so the
     number of rounds grows with the logarithm of the longest text, and only rows that
-    still have a partner take part. An empty table gives an empty result.
+    still have a partner take part. An empty table gives an empty result. The tables it reads from are in ``work``.
     """
-    work = Workspace(docs.sparkSession, "exact-copies")
-    rows = docs.select(F.struct(*[docs[c] for c in carry]).alias("doc"), docs["doc_id"].alias("id"),
-                       fold_ascii(docs["text"]).cast("binary").alias("rest"))
-    rows = rows.select("doc", "id", "rest", F.octet_length("rest").alias("size"),
-                       F.substring("rest", 1, FIRST_BYTES).alias("head"))
+    work = work or Workspace(docs.sparkSession, "exact-copies")
+    whole = F.struct(*[docs[c] for c in dict.fromkeys([*carry, "text"])])
+    text = fold_ascii(docs["text"]).cast("binary")
+    rows = docs.select(whole.alias("whole"), docs["doc_id"].alias("id"), F.octet_length(text).alias("size"),
+                       F.substring(text, 1, FIRST_BYTES).alias("head"))
     repeated = (rows.groupBy("size", "head").count().where("count > 1")
                 .select("size", "head", F.lit(True).alias("open")))
+    # The text crosses the shuffle once; what is compared of it is cut off afterwards.
+    rest = F.substring(fold_ascii(F.col("whole.text")).cast("binary"), F.lit(FIRST_BYTES + 1), F.col("size"))
     first = work.store(
         rows.join(repeated, ["size", "head"], "left").select(
-            "doc", "id", F.monotonically_increasing_id().alias("row"), "size",
+            F.struct(*[F.col("whole").getField(c).alias(c) for c in carry]).alias("doc"), "id", F.monotonically_increasing_id().alias("row"), "size",
             F.when(F.col("open"), F.col("head")).alias("path"),
-            F.when(F.col("open"), F.expr(f"substring(rest, {FIRST_BYTES + 1})")).alias("rest")),
+            F.when(F.col("open"), rest).alias("rest")),
         "first")
     state = first.where("rest is not null").select("row", "id", "size", "path", "rest")
     ended, width, step = [], FIRST_BYTES * WIDENING, 0
@@ -72,6 +74,10 @@ def exact_copies(docs: DataFrame, carry: Sequence[str] = ("doc_id",)) -> DataFra
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, with their columns unchanged."""
-    kept = exact_copies(docs, docs.columns).where("kept")
-    return kept.select(*[F.col("doc").getField(c).alias(c) for c in docs.columns])
+    """The rows of ``docs`` that stay, with their columns unchanged. Only they are left on disk."""
+    work = Workspace(docs.sparkSession, "exact-copies")
+    kept = exact_copies(docs, docs.columns, work).where("kept")
+    kept = kept.select(*[F.col("doc").getField(c).alias(c) for c in docs.columns])
+    stored = Workspace(docs.sparkSession, "without-exact-copies").store(kept, "documents")
+    work.clear()
+    return stored
