@@ -123,16 +123,18 @@ def near_duplicate_comments(tables: SourceTables, threshold: float = 0.8, bands:
     docs = materialize(docs, "shingles")
     signatures = minhash_signatures(docs.select("id", F.explode("shingles").alias("shingle")),
                                     bands * rows)
-    buckets = (signatures.select("id", F.posexplode(band_keys(bands, rows)).alias("band", "key"))
-               .join(docs.select("id", "student_id", "PromptID"), "id"))
+    buckets = (signatures.select("id", band_keys(bands, rows).alias("keys"))
+               .join(docs.select("id", "student_id", "PromptID"), "id")
+               .select("*", F.posexplode("keys").alias("band", "key")))
     buckets = materialize(buckets, "lsh-buckets")
     a, b = buckets.alias("a"), buckets.alias("b")
+    # A pair belongs to the first band that it shares, so comments that agree in all bands still meet once.
+    first_shared = F.array_position(F.zip_with("a.keys", "b.keys", lambda x, y: x == y), True) - 1
     candidates = (a.join(b, [F.col("a.PromptID") == F.col("b.PromptID"), F.col("a.band") == F.col("b.band"),
                              F.col("a.key") == F.col("b.key"), F.col("a.id") < F.col("b.id"),
-                             F.col("a.student_id") != F.col("b.student_id")])
+                             F.col("a.student_id") != F.col("b.student_id"), first_shared == F.col("a.band")])
                   .select(F.col("a.id").alias("comment_low"), F.col("b.id").alias("comment_high"),
-                          F.col("a.PromptID").alias("PromptID"))
-                  .distinct())
+                          F.col("a.PromptID").alias("PromptID")))
     left = docs.select(F.col("id").alias("comment_low"), F.col("shingles").alias("_sa"))
     right = docs.select(F.col("id").alias("comment_high"), F.col("shingles").alias("_sb"))
     return (candidates.join(left, "comment_low").join(right, "comment_high")
