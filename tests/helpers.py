@@ -12,7 +12,7 @@ import duckdb
 SOURCE_TABLES = (
     "canvas_courses", "canvas_assignments", "canvas_students", "canvas_submissions",
     "peer_reviews", "peer_review_comments", "criteria", "rubrics", "upload_ledger",
-    "comment_codes",
+    "comment_codes", "comment_arrivals",
 )
 
 
