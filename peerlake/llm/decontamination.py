@@ -8,6 +8,7 @@ placeholder must change consistently: one value of the item is always one value
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -26,92 +27,161 @@ UNITS = frozenset("mm cm m km inch inches foot feet yard yards mile miles mg g k
                   "litre litres liter liters gallon gallons second seconds minute minutes hour hours day days week weeks month "
                   "months year years percent dollar dollars euro euros cent cents degree degrees".split())
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
-WINDOWS_DDL = "array<struct<place:int,hash:bigint,template:string,slots:array<string>>>"
-WINDOWS = pa.list_(pa.struct([("place", pa.int32()), ("hash", pa.int64()), ("template", pa.string()), ("slots", pa.list_(pa.string()))]))
+WINDOWS_DDL = ("array<struct<reading:int,place:int,hash:bigint,template:string,slots:array<string>,opens:array<boolean>,"
+               "size:int>>")
+WINDOWS = pa.list_(pa.struct([
+    ("reading", pa.int32()), ("place", pa.int32()), ("hash", pa.int64()), ("template", pa.string()), ("slots", pa.list_(pa.string())),
+    ("opens", pa.list_(pa.bool_())), ("size", pa.int32())]))
 
 
-def canonical(text: str) -> tuple[list[str], list[str]]:
-    """The template of a text and the words it stands for. A capital inside a sentence marks a name;
-    a unit is one only after a number."""
-    template, words, begins = [], [], True
+def canonical(text: str) -> list[tuple[list[str], dict[int, str], set[int]]]:
+    """The readings of a text that have placeholders: its template, the words that these stand for by their places, and the
+    places of names that open a sentence.
+
+    Capitalised words that follow each other inside a sentence are one name; a unit is one only after a number.
+    """
+    named, named_slots, opens = [], {}, set()
+    template, slots = [], {}
+    begins, in_name = True, False
     for token in TOKEN.findall(text):
+        word = token.casefold()
+        if token.islower() and word not in UNITS:
+            named.append(word)
+            template.append(word)
+            begins = in_name = False
+            continue
         if token in ".!?\n":
-            begins = True
+            begins, in_name = True, False
             continue
-        word = token.lower()
-        if token[0].isdigit():
-            template.append(NUMBER)
-        elif word in UNITS and template and template[-1] == NUMBER:
-            template.append(UNIT)
-        elif not begins and token[0].isupper() and not token.isupper():
-            template.append(NAME)
+        part = NUMBER if token[0].isdigit() else UNIT if word in UNITS and template and template[-1] == NUMBER else word
+        if part is not word:
+            slots[len(template)] = named_slots[len(named)] = word
+        template.append(part)
+        is_name = part is word and not begins and token[0].isupper() and not token.isupper()
+        if is_name and in_name:
+            named_slots[len(named) - 1] += " " + word
         else:
-            template.append(word)
-        words.append(word)
-        begins = False
-    return template, words
-
-
-def window_hashes(template: list[str]) -> np.ndarray:
-    """Hash of every window of WINDOW template words."""
+            if is_name:
+                named_slots[len(named)] = word
+                if begins:
+                    opens.add(len(named))
+            named.append(NAME if is_name else part)
+        begins, in_name = False, is_name
+    return [(named, named_slots, opens)]
+
+
+def window_hashes(template: list[str], reading: int, lengths: set[int]) -> dict[int, np.ndarray]:
+    """Hashes of all runs of template words, for each of the lengths (WINDOW at most)."""
+    if len(template) < min(lengths):
+        return {}
     ids = np.fromiter(map(xxh3_64_intdigest, template), np.uint64, len(template))
-    total = np.zeros(max(len(ids) - WINDOW + 1, 0), np.uint64)
-    for k in range(WINDOW if len(total) else 0):
-        total = (total ^ ids[k:k + len(total)]) * np.uint64(0x9E3779B97F4A7C15)
+    found, total = {}, np.full(len(ids), reading, np.uint64)
+    for n in range(1, min(max(lengths), len(ids)) + 1):
+        total = (total[:len(ids) - n + 1] ^ ids[n - 1:]) * np.uint64(0x9E3779B97F4A7C15)
         total ^= total >> np.uint64(29)
-    return total.view(np.int64)
+        if n in lengths:
+            found[n] = total.view(np.int64)
+    return found
 
 
 def windows(wanted: np.ndarray | None = None):
-    """A function of a text column: its template windows, all or those whose hash is in ``wanted`` (sorted)."""
-    @F.arrow_udf(WINDOWS_DDL)
-    def find(texts: pa.Array) -> pa.Array:
-        found = []
-        for text in texts:
-            template, words = canonical(text.as_py() or "")
-            own = window_hashes(template)
-            if wanted is None:
+    """A function of a text column: the windows of an item, or those of a document whose hash is in ``wanted`` (sorted)."""
+    def of_text(text: str) -> list[dict]:
+        found, readings = [], canonical(text)
+        for reading, (template, slots, opens) in enumerate(readings):
+            for n, own in window_hashes(template, reading, {WINDOW}).items():
                 places = range(len(own))
-            else:
-                at = np.searchsorted(wanted, own)
-                places = np.flatnonzero(wanted[np.minimum(at, len(wanted) - 1)] == own).tolist() if len(wanted) else []
-            found.append([{"place": p, "hash": int(own[p]), "template": " ".join(template[p:p + WINDOW]),
-                           "slots": [w for t, w in zip(template[p:p + WINDOW], words[p:p + WINDOW]) if t != w]} for p in places])
-        return pa.array(found, WINDOWS)
+                if wanted is not None:
+                    at = np.minimum(np.searchsorted(wanted, own), len(wanted) - 1)
+                    places = np.flatnonzero(wanted[at] == own).tolist()
+                for p in places:
+                    filled = [k for k in range(p, p + n) if k in slots]
+                    found.append({"reading": reading, "place": p, "hash": int(own[p]), "template": " ".join(template[p:p + n]),
+                                  "slots": [slots[k] for k in filled], "opens": [k in opens for k in filled], "size": len(template)})
+        return found
 
-    return find
+    return F.arrow_udf(lambda texts: pa.array([of_text(t.as_py() or "") for t in texts], WINDOWS), WINDOWS_DDL)
+
+
+def agreeing(matches: list[dict], values: dict[str, str]) -> tuple[list[dict], dict[str, str]]:
+    """The matches that agree with the values known so far, and these with their own added.
+
+    If a number, a unit or a name inside a sentence has two values, none agrees. Words that open a sentence
+    may be no names, so where one differs only its own windows are left out.
+    """
+    known = dict(values)
+    for m in matches:
+        for a, b, opens in zip(m["item_slots"], m["slots"], m["opens"]):
+            if not opens and known.setdefault(a, b) != b:
+                return [], values
+    opening = Counter((a, b) for m in matches for a, b, opens in zip(m["item_slots"], m["slots"], m["opens"]) if opens)
+    for (a, b), _ in opening.most_common():
+        known.setdefault(a, b)
+    return [m for m in matches if all(known[a] == b for a, b in zip(m["item_slots"], m["slots"]))], known
+
+
+def largest_share(matches: list[dict], size: int) -> float:
+    """The largest share of an item's ``size`` template words that the windows of one occurrence in a document cover.
+
+    Words put in or left out move what follows, so an occurrence is the matches of one shift and of those
+    around it, by no more than the item's length. Each word counts once.
+    """
+    shifts = defaultdict(list)
+    for m in sorted(matches, key=lambda m: (m["place"], m["item_place"])):
+        shifts[m["place"] - m["item_place"]].append(m)
+    order, best, joined = sorted(shifts, key=lambda s: (-len(shifts[s]), s)), 0, set()
+    for first in order:
+        if first in joined:
+            continue
+        values, items, places = {}, set(), set()
+        near = [first, *sorted((s for s in range(first - size, first + size + 1) if s in shifts and s != first),
+                               key=lambda s: (-len(shifts[s]), abs(s - first), s))]
+        for shift in near:
+            fresh = [m for m in shifts[shift] if m["item_place"] not in items and m["place"] not in places]
+            fresh, values = agreeing(fresh, values)
+            if shift == first and not fresh:
+                break
+            if fresh:
+                joined.add(shift)
+            items.update(m["item_place"] for m in fresh)
+            places.update(m["place"] for m in fresh)
+        best = max(best, len({k for i in items for k in range(i, min(i + WINDOW, size))}))
+        if best == size:
+            break
+    return best / size
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, work: Workspace) -> DataFrame:
     """Return (doc_id, text_key, item_id, share): items of which a document holds at least LEAST_SHARE of the
-    template windows in one place, with consistent values in the placeholders.
+    template words in one place, in runs of WINDOW words or more and with consistent values in the placeholders.
 
-    Items with fewer than WINDOW words are too short to tell from chance and match nothing; so do NULL texts.
-    The benchmark is searched in blocks of BLOCK_WINDOWS, however large it is.
+    Items with fewer than WINDOW words or without an id match nothing; so do NULL texts. The benchmark is searched in blocks of
+    BLOCK_WINDOWS, however large it is.
     """
-    items = work.store(benchmark.where("item_id is not null").select("item_id", F.inline(windows()("text"))).distinct(), "items")
-    sizes = items.groupBy("item_id").agg(F.countDistinct("place").alias("windows"))
+    items = work.store(benchmark.where("item_id is not null").select("item_id", text_key(benchmark["text"]).alias("item_key"), F.inline(windows()("text"))).distinct(),
+                       "items")
     blocks = -(-items.count() // BLOCK_WINDOWS)
     found = []
     for block in range(blocks):
         part = items.where(F.pmod("hash", F.lit(blocks)) == block).select("hash").distinct().toArrow()
         wanted = np.sort(part.column(0).to_numpy())
-        hits = docs.select("doc_id", text_key(docs["text"]).alias("text_key"), F.inline(windows(wanted)("text")))
-        found.append(work.store(hits, f"hits-{block}"))
+        if len(wanted):
+            hits = docs.select("doc_id", text_key(docs["text"]).alias("text_key"), F.inline(windows(wanted)("text")))
+            found.append(work.store(hits.drop("opens", "size"), f"hits-{block}"))
     if not found:
         return docs.select("doc_id", text_key(docs["text"]).alias("text_key"), F.lit(None).cast(benchmark.schema["item_id"].dataType)
                            .alias("item_id"), F.lit(0.0).alias("share")).where("false")
     hits = found[0]
     for more in found[1:]:
         hits = hits.unionByName(more)
-    item = items.select("item_id", "hash", "template", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
-    pairs = hits.distinct().join(item, ["hash", "template"]).withColumn("shift", F.col("place") - F.col("item_place"))
-    values = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip(F.col("item_slots").alias("a"), F.col("slots").alias("b")))))
-    places = pairs.groupBy("doc_id", "text_key", "item_id", "shift").agg(
-        F.countDistinct("item_place").alias("matched"), values.alias("values"))
-    one_value = F.size("values") == F.size(F.array_distinct(F.transform("values", lambda x: x["a"])))
-    return (places.where(one_value).join(sizes, "item_id").withColumn("share", F.col("matched") / F.col("windows"))
-            .where(F.col("share") >= LEAST_SHARE).groupBy("doc_id", "text_key", "item_id").agg(F.max("share").alias("share")))
+    item = items.select("item_id", "item_key", "reading", "hash", "template", "size", "opens", F.col("place").alias("item_place"),
+                        F.col("slots").alias("item_slots"))
+    match = F.struct("place", "item_place", "slots", "item_slots", "opens")
+    pairs = (hits.join(item, ["reading", "hash", "template"]).groupBy("doc_id", "text_key", "item_id", "item_key", "reading", "size")
+             .agg(F.collect_set(match).alias("matches")).where(F.size("matches") * WINDOW >= LEAST_SHARE * F.col("size")))
+    share = F.arrow_udf(lambda m, n: pa.array([largest_share(x.as_py(), k) for x, k in zip(m, n.to_pylist())], pa.float64()), "double")
+    return (pairs.withColumn("share", share("matches", "size")).where(F.col("share") >= LEAST_SHARE)
+            .groupBy("doc_id", "text_key", "item_id").agg(F.max("share").alias("share")))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -147,6 +147,21 @@ def test_contamination_finds_other_figures_but_not_other_structure(spark, docs):
     assert decontamination.drop_contaminated(docs, bench).count() == len(DOCS) - 1
 
 
+def found_items(spark, items, texts):
+    """For each text, the ids of the items found in it."""
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    hits = decontamination.contaminated(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), bench)
+    found = sorted((r.doc_id, r.item_id) for r in hits.collect())
+    return [[i for d, i in found if d == k] for k in range(len(texts))]
+
+
+def test_contamination_finds_items_with_a_word_more_or_less(spark):
+    words = QUESTION.split()
+    more = [" ".join([*words[:k], "indeed", *words[k:]]) for k in range(1, len(words))]
+    less = " ".join(words[:10] + words[11:])
+    assert found_items(spark, [QUESTION], [*more, less, " ".join(words[:9])]) == [[0]] * (len(more) + 1) + [[]]
+
+
 def test_mix_meets_its_targets(docs):
     targets, sizes = plain.targets([(d[0], d[3], d[1]) for d in DOCS])
     source, taken = {d[0]: d[3] for d in DOCS}, Counter()
