@@ -2,7 +2,8 @@
 
 Numbers, names and units become typed placeholders, so that a question with other figures keeps its
 template. Windows of the templates are joined by hash; then the words must agree, and what stands in a
-placeholder must change consistently: one value of the item is always one value of the document.
+placeholder must change consistently: one value of the item is always one value of the document. A
+second template keeps names as words without regard to case, so that copies in any case are found.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ def canonical(text: str) -> list[tuple[list[str], dict[int, str], set[int]]]:
     """The readings of a text that have placeholders: its template, the words that these stand for by their places, and the
     places of names that open a sentence.
 
-    Capitalised words that follow each other inside a sentence are one name; a unit is one only after a number.
+    Capitalised words that follow each other in a sentence are one name, wherever they stand; a unit is one only after a number.
     """
     named, named_slots, opens = [], {}, set()
     template, slots = [], {}
@@ -57,7 +58,7 @@ def canonical(text: str) -> list[tuple[list[str], dict[int, str], set[int]]]:
         if part is not word:
             slots[len(template)] = named_slots[len(named)] = word
         template.append(part)
-        is_name = part is word and not begins and token[0].isupper() and not token.isupper()
+        is_name = part is word and token[0].isupper() and not token.isupper()
         if is_name and in_name:
             named_slots[len(named) - 1] += " " + word
         else:
@@ -67,7 +68,7 @@ def canonical(text: str) -> list[tuple[list[str], dict[int, str], set[int]]]:
                     opens.add(len(named))
             named.append(NAME if is_name else part)
         begins, in_name = False, is_name
-    return [(named, named_slots, opens)]
+    return [(named, named_slots, opens), (template, slots, set())]
 
 
 def window_hashes(template: list[str], reading: int, lengths: set[int]) -> dict[int, np.ndarray]:

@@ -162,6 +162,12 @@ def test_contamination_finds_items_with_a_word_more_or_less(spark):
     assert found_items(spark, [QUESTION], [*more, less, " ".join(words[:9])]) == [[0]] * (len(more) + 1) + [[]]
 
 
+def test_contamination_finds_other_names_and_copies_in_any_case(spark):
+    item = "Anna has 3 red apples and 4 green pears. Anna gives 2 apples to Ben today. Anna then eats 1 pear."
+    texts = [item.replace("Anna", "Emma"), item.replace("Anna", "Mary Ann").replace("3", "7"), item.lower(), item.upper()]
+    assert found_items(spark, [item], texts) == [[0]] * 4
+
+
 def test_mix_meets_its_targets(docs):
     targets, sizes = plain.targets([(d[0], d[3], d[1]) for d in DOCS])
     source, taken = {d[0]: d[3] for d in DOCS}, Counter()
