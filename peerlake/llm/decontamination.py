@@ -28,6 +28,8 @@ UNITS = frozenset("mm cm m km inch inches foot feet yard yards mile miles mg g k
                   "litre litres liter liters gallon gallons second seconds minute minutes hour hours day days week weeks month "
                   "months year years percent dollar dollars euro euros cent cents degree degrees".split())
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
+#: How a window is read: names as placeholders, names as words, or all as words (items shorter than a window).
+NAMED, CASELESS, LITERAL = range(3)
 WINDOWS_DDL = ("array<struct<reading:int,place:int,hash:bigint,template:string,slots:array<string>,opens:array<boolean>,"
                "size:int>>")
 WINDOWS = pa.list_(pa.struct([
@@ -85,16 +87,26 @@ def window_hashes(template: list[str], reading: int, lengths: set[int]) -> dict[
     return found
 
 
-def windows(wanted: np.ndarray | None = None):
-    """A function of a text column: the windows of an item, or those of a document whose hash is in ``wanted`` (sorted)."""
+def windows(wanted: np.ndarray | None = None, short: set[int] = frozenset()):
+    """A function of a text column: the windows of an item, or those of a document whose hash is in ``wanted`` (sorted).
+
+    An item with fewer than WINDOW words is one literal window of its own length; ``short`` holds these lengths.
+    """
     def of_text(text: str) -> list[dict]:
         found, readings = [], canonical(text)
+        template, slots, _ = readings[CASELESS]
+        lengths = short if wanted is not None else {len(template)} if 0 < len(template) < WINDOW else set()
+        if lengths:
+            readings.append(([slots.get(k, word) for k, word in enumerate(template)], {}, set()))
         for reading, (template, slots, opens) in enumerate(readings):
-            for n, own in window_hashes(template, reading, {WINDOW}).items():
+            for n, own in window_hashes(template, reading, lengths if reading == LITERAL else {WINDOW}).items():
                 places = range(len(own))
                 if wanted is not None:
                     at = np.minimum(np.searchsorted(wanted, own), len(wanted) - 1)
-                    places = np.flatnonzero(wanted[at] == own).tolist()
+                    places = np.flatnonzero(wanted[at] == own)
+                    if reading == LITERAL:  # once is enough: nothing else has to agree
+                        places = places[np.unique(own[places], return_index=True)[1]]
+                    places = places.tolist()
                 for p in places:
                     filled = [k for k in range(p, p + n) if k in slots]
                     found.append({"reading": reading, "place": p, "hash": int(own[p]), "template": " ".join(template[p:p + n]),
@@ -156,18 +168,20 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, work: Workspace) -> Da
     """Return (doc_id, text_key, item_id, share): items of which a document holds at least LEAST_SHARE of the
     template words in one place, in runs of WINDOW words or more and with consistent values in the placeholders.
 
-    Items with fewer than WINDOW words or without an id match nothing; so do NULL texts. The benchmark is searched in blocks of
+    Items with fewer than WINDOW words are found where all their words stand in a row, in any case. Every item without an
+    id is one of its own. Items without words match nothing; so do NULL texts. The benchmark is searched in blocks of
     BLOCK_WINDOWS, however large it is.
     """
-    items = work.store(benchmark.where("item_id is not null").select("item_id", text_key(benchmark["text"]).alias("item_key"), F.inline(windows()("text"))).distinct(),
+    items = work.store(benchmark.select("item_id", text_key(benchmark["text"]).alias("item_key"), F.inline(windows()("text"))).distinct(),
                        "items")
+    short = {r.size for r in items.where(F.col("reading") == LITERAL).select("size").distinct().collect()}
     blocks = -(-items.count() // BLOCK_WINDOWS)
     found = []
     for block in range(blocks):
         part = items.where(F.pmod("hash", F.lit(blocks)) == block).select("hash").distinct().toArrow()
         wanted = np.sort(part.column(0).to_numpy())
         if len(wanted):
-            hits = docs.select("doc_id", text_key(docs["text"]).alias("text_key"), F.inline(windows(wanted)("text")))
+            hits = docs.select("doc_id", text_key(docs["text"]).alias("text_key"), F.inline(windows(wanted, short)("text")))
             found.append(work.store(hits.drop("opens", "size"), f"hits-{block}"))
     if not found:
         return docs.select("doc_id", text_key(docs["text"]).alias("text_key"), F.lit(None).cast(benchmark.schema["item_id"].dataType)
@@ -181,8 +195,9 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, work: Workspace) -> Da
     pairs = (hits.join(item, ["reading", "hash", "template"]).groupBy("doc_id", "text_key", "item_id", "item_key", "reading", "size")
              .agg(F.collect_set(match).alias("matches")).where(F.size("matches") * WINDOW >= LEAST_SHARE * F.col("size")))
     share = F.arrow_udf(lambda m, n: pa.array([largest_share(x.as_py(), k) for x, k in zip(m, n.to_pylist())], pa.float64()), "double")
+    unnamed = F.when(F.col("item_id").isNull(), F.col("item_key")).alias("unnamed")
     return (pairs.withColumn("share", share("matches", "size")).where(F.col("share") >= LEAST_SHARE)
-            .groupBy("doc_id", "text_key", "item_id").agg(F.max("share").alias("share")))
+            .groupBy("doc_id", "text_key", "item_id", unnamed).agg(F.max("share").alias("share")).drop("unnamed"))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

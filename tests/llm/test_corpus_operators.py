@@ -168,6 +168,15 @@ def test_contamination_finds_other_names_and_copies_in_any_case(spark):
     assert found_items(spark, [item], texts) == [[0]] * 4
 
 
+def test_contamination_finds_short_items_and_those_without_an_id(spark):
+    short = "What is the capital of France?"
+    texts = [f"Quiz: {short} Paris.", short.upper(), "What is the capital of Spain?", "the capital of France"]
+    assert found_items(spark, [short, "", "?"], texts) == [[0], [0], [], []]
+    unnamed = spark.createDataFrame([(None, short), (None, QUESTION)], "item_id bigint, text string")
+    both = spark.createDataFrame([(1, f"{short} {QUESTION}")], "doc_id bigint, text string")
+    assert [tuple(r) for r in decontamination.contaminated(both, unnamed).collect()] == [(1, None, 1.0)] * 2
+
+
 def test_mix_meets_its_targets(docs):
     targets, sizes = plain.targets([(d[0], d[3], d[1]) for d in DOCS])
     source, taken = {d[0]: d[3] for d in DOCS}, Counter()
