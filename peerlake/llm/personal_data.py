@@ -1,7 +1,7 @@
 """Personal data by formats and by bootstrapped contextual extraction.
 
 Formats with a checkable shape (e-mail, IP, card and phone numbers) give seed entities. The words
-before a seed are a pattern; patterns and the items they precede form a graph whose scores are
+before a seed, one or two of its line, are patterns; patterns and the items they precede form a graph whose scores are
 raised in turn: a pattern is as good as its items, an item as good as its best pattern. Patterns that
 prove reliable then reveal items of the same kind that miss the strict format.
 """
@@ -25,7 +25,11 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: An item that may be an entity: it holds a digit or an at sign.
 ITEM = re.compile(r"[^\s]*[0-9@][^\s]*")
-BEFORE = re.compile(r"([^\W\d_]+)[^\w]+([^\W\d_]+)[^\w]*\Z")
+#: Digit groups joined by blanks, brackets and hyphens, and where such an item may end.
+GROUPS = re.compile(r"(?<![\w.,:@-])[+(]*[0-9]++(?:[ \u00a0()-]{1,3}[0-9]++)+")
+GROUP, GROUP_END = re.compile("[0-9]+"), re.compile(r"(?![\w@]|[.,:-][0-9])")
+MOST_DIGITS = 19
+BEFORE = re.compile(r"(?<!\w)(?:([^\W\d_]+)[^\w\r\n]+)?([^\W\d_]+)[^\w\r\n]*\Z")
 LOOKBACK = 80
 
 ROUNDS, LEAST_SEEDS, LEAST_SCORE = 3, 5, 0.8
@@ -86,9 +90,29 @@ def loose_kind(item: str) -> int | None:
     return 2 if 12 <= n <= 19 else 3 if 7 <= n <= 11 else None
 
 
-def pattern_before(text: str, start: int) -> str | None:
+def patterns_before(text: str, start: int) -> list[str]:
+    """The word before an item and the two words before it, as far as they stand in its line."""
     match = BEFORE.search(text, max(0, start - LOOKBACK), start)
-    return f"{match[1]} {match[2]}".lower() if match else None
+    if not match:
+        return []
+    return [match[2].lower()] + ([f"{match[1]} {match[2]}".lower()] if match[1] else [])
+
+
+def grouped(text: str) -> list[tuple[int, int, int]]:
+    """(kind, start, end) of items made of digit groups: for each kind the longest that begins a row of groups."""
+    found = []
+    for m in GROUPS.finditer(text):
+        longest, n = {}, 0
+        for group in GROUP.finditer(text, m.start(), m.end()):
+            n += len(group[0])
+            if n > MOST_DIGITS:
+                break
+            if GROUP_END.match(text, group.end()) and (kind := loose_kind(text[m.start():group.end()])) is not None:
+                longest[kind] = group.end()
+        for kind, end in longest.items():
+            start = m.start() if ")" in text[m.start():end] else m.start() + text[m.start():end].count("(")
+            found.append((kind, start, end))
+    return found
 
 
 def scan(text: str | None) -> dict:
@@ -97,18 +121,27 @@ def scan(text: str | None) -> dict:
         return {"spans": [], "candidates": []}
     spans = formatted(text)
     seen = [(kind, start, end, True) for kind, start, end in spans]
-    taken = 0
     ordered = sorted((start, end) for _, start, end in spans)
-    for m in ITEM.finditer(text):
-        while taken < len(ordered) and ordered[taken][1] <= m.start():
-            taken += 1
-        core = m[0].strip(".,;:!?()[]{}<>\"'")
-        start = m.start() + m[0].find(core)
-        free = taken == len(ordered) or ordered[taken][0] >= m.end()
-        if core and free and (kind := loose_kind(core)) is not None:
+
+    def outside(taken: list[tuple[int, int]], items):
+        """The (start, end, kind) items that touch nothing in ``taken``; both are sorted."""
+        at = 0
+        for start, end, kind in items:
+            while at < len(taken) and taken[at][1] <= start:
+                at += 1
+            if at == len(taken) or taken[at][0] >= end:
+                yield start, end, kind
+
+    rows = list(outside(ordered, sorted((start, end, kind) for kind, start, end in grouped(text))))
+    seen += [(kind, start, end, False) for start, end, kind in rows]
+    taken = sorted([*ordered, *((start, end) for start, end, _ in rows)])
+    for first, last, _ in outside(taken, ((*m.span(), None) for m in ITEM.finditer(text))):
+        core = text[first:last].strip(".,;:!?()[]{}<>\"'")
+        start = first + text[first:last].find(core)
+        if core and (kind := loose_kind(core)) is not None:
             seen.append((kind, start, start + len(core), False))
     candidates = [{"kind": k, "start": s, "end": e, "pattern": p, "item": text[s:e].lower(), "seed": seed}
-                  for k, s, e, seed in seen if (p := pattern_before(text, s))]
+                  for k, s, e, seed in seen for p in patterns_before(text, s)]
     return {"spans": [{"kind": k, "start": s, "end": e} for k, s, e in spans], "candidates": candidates}
 
 
@@ -138,7 +171,9 @@ def personal_data(docs: DataFrame) -> DataFrame:
                        .select("doc_id", F.monotonically_increasing_id().alias("row"), "x.*"), "found")
     candidates = found.select("row", F.inline("candidates"))
     trusted = reliable_patterns(candidates, work)
-    added = (candidates.where(~F.col("seed")).join(trusted, ["kind", "pattern"], "left_semi").groupBy("row")
+    longest = (candidates.where(~F.col("seed")).join(trusted, ["kind", "pattern"], "left_semi").groupBy("row", "start")
+               .agg(F.max(F.struct("end", "kind")).alias("x")).select("row", "start", "x.*"))
+    added = (longest.groupBy("row")
              .agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end"))).alias("added")))
     added = added.select("row", F.transform("added", lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"),
                                                                         x["end"].alias("end"))).alias("added"))

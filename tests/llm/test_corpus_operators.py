@@ -102,6 +102,18 @@ def test_patterns_reveal_items_that_miss_the_format(spark):
     assert rows(found, "doc_id", "n_phone", "spans")[99] == (0, f"phone:{text.index('2025')}:{text.index(' today')}")
 
 
+def test_context_reveals_items_in_groups_and_after_one_word(spark):
+    # Made-up numbers: valid ones after varying words teach the word right before them.
+    known = [(i, f"{WORDS[i]} 12, Phone: +1 202 555 01{i:02d}\n{WORDS[i]} card 4111 1111 1111 1111{' ' * i}") for i in range(12)]
+    cards = [(20 + i, f"{WORDS[i]} card {n}") for i, n in enumerate(
+        ["4111 1111 1111 1111", "5500 0000 0000 0004", "4012 8888 8888 1881", "5555 5555 5555 4444", "4222 2222 2222 2", "6011 1111 1111 1117"])]
+    items = {90: ("phone", "(0171) 555 0123"), 91: ("phone", "(202) 555-0147"), 92: ("phone", "01715550123"), 93: ("card", "4111 1111 1111 1112")}
+    texts = {90: "Phone: {}", 91: "Suite 12, Phone: {} today", 92: "Suite 12, Phone: {}", 93: "his card {}, he said"}
+    made = [(i, texts[i].format(x)) for i, (_, x) in items.items()]
+    found = rows(personal_data.personal_data_report(spark.createDataFrame([*known, *cards, *made], "doc_id bigint, text string")), "doc_id", "spans")
+    assert {i: found[i][0] for i in items} == {i: f"{kind}:{t.index(x)}:{t.index(x) + len(x)}" for (i, (kind, x)), (_, t) in zip(items.items(), made)}
+
+
 def test_text_scores(docs):
     found = scoring.score_texts(docs, ~language.held_out(2, 7), common=5)
     got = rows(found, "doc_id", (~F.col("learn")).alias("held"), "n_tokens", "n_known", "train_tokens", "base_score")
