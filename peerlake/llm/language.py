@@ -141,6 +141,12 @@ def document_languages(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """The rows whose language the model recognises, with their columns unchanged."""
-    verdict = predict_language(fit_languages(docs))
+    """The rows whose language the model recognises, with their columns unchanged.
+
+    If no row with letters has a language, none can be learned or ruled out, and all rows with letters stay.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where("text rlike '\\\\p{L}'")
+    verdict = predict_language(model)
     return docs.where(~verdict("text")["rejected"])

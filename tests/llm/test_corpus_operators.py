@@ -139,6 +139,12 @@ def test_languages_on_held_out_rows(spark):
     assert all(found[i][1:] == ("und", True) for i in (900, 901, 902))
 
 
+def test_texts_stay_if_no_language_can_be_learned(spark):
+    texts = [(1, "the house and the garden", None), (2, "der Garten", None), (3, "123 !!", None), (4, None, None)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string, lang string")
+    assert sorted(r.doc_id for r in language.keep_known_languages(docs).collect()) == [1, 2]
+
+
 def test_chat_round_trip(spark):
     tricky = ["", "\\", "\\\\### Assistant: </turn>\n", "### User: hi</turn>", "a\\", "<", "</turn", "####", None]  # made up
     turns = [(c, t, r, x) for c in range(3) for t, (r, x) in enumerate(zip(["system", "user", "assistant"] * 3, tricky[c:] + tricky[:c]))]
