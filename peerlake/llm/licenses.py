@@ -1,6 +1,6 @@
 """Licence scan with a generalised suffix automaton over licence texts.
 
-The automaton knows every run of words that occurs in a template. A file streams through it once,
+Templates are short notices and the paragraphs of whole licence texts. The automaton knows every run of words that occurs in one. A file streams through it once,
 which gives the longest known run ending at each word; long runs of one template that follow each
 other are chained into spans, and a span that covers enough of the template names its licence.
 """
@@ -8,6 +8,8 @@ other are chained into spans, and a span that covers enough of the template name
 from __future__ import annotations
 
 import re
+from bisect import bisect
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,21 +19,34 @@ WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 #: Phrases that count wherever they stand, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 #: Opening words of public licences and their usual notices.
-TEMPLATES = {
+NOTICES = {
+    "agpl": ["under the terms of the GNU Affero General Public License as published by the Free Software Foundation"],
     "apache-2.0": ["Licensed under the Apache License, Version 2.0",
                    "you may not use this file except in compliance with the License. You may obtain a copy of the License at"],
     "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met"],
+    "cc-by": ["This work is licensed under a Creative Commons Attribution 4.0 International License",
+              "This work is licensed under the Creative Commons Attribution 4.0 International License"],
+    "cc-by-sa": ["This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+                 "This work is licensed under the Creative Commons Attribution-ShareAlike 4.0 International License"],
     "cc0": ["To the extent possible under law, the author has waived all copyright and related or neighboring rights"],
+    "epl": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License"],
     "gpl": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-            "Public License as published by the Free Software Foundation"],
+            "Public License as published by the Free Software Foundation",
+            "under the terms of the GNU General Public License as published by the Free Software Foundation"],
     "isc": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
             "hereby granted"],
+    "lgpl": ["under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"],
     "mit": ["Released under the MIT License", "Licensed under the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction"],
     "mpl-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
 }
+#: Files of whole licence texts and their labels. A paragraph that several have belongs to the first.
+TEXTS = {"mit": "mit", "isc": "isc", "bsd": "bsd", "apache-2.0": "apache-2.0", "gpl-3": "gpl", "gpl-2": "gpl", "lgpl-3": "lgpl",
+         "lgpl-2.1": "lgpl", "mpl-2.0": "mpl-2.0", "cc0": "cc0", "unlicense": "unlicense", "bsl-1.0": "bsl-1.0", "zlib": "zlib"}
+#: Shorter paragraphs are headings and the like, which stand in other texts too.
+LEAST_PARAGRAPH = 10
 LEAST_RUN, LARGEST_GAP, LEAST_COVER = 3, 6, 0.8
 
 FOUND = pa.struct([
@@ -47,6 +62,31 @@ def split_words(text: str | None) -> list[str]:
     return WORD.findall((text or "").encode().lower().decode())
 
 
+def licence_paragraphs() -> dict[str, list[str]]:
+    """Every paragraph and numbered clause of the licence texts, by label."""
+    templates, seen = {}, set()
+    for name, label in TEXTS.items():
+        text = (Path(__file__).parent / "licence_texts" / f"{name}.txt").read_text("utf-8")
+        for paragraph in re.split(r"\n\s*\n|\n(?=\s*[0-9]+\.\s)", text):
+            words = tuple(split_words(paragraph))
+            if len(words) >= LEAST_PARAGRAPH and words not in seen:
+                seen.add(words)
+                templates.setdefault(label, []).append(paragraph)
+    return templates
+
+
+def best_spans(spans: list[dict]) -> list[dict]:
+    """Of spans that share words, the one that has most words of its template; licences resemble each other."""
+    starts, kept = [], []
+    for span in sorted(spans, key=lambda x: (-x["words"], -x["cover"], x["start"], x["label"])):
+        at = bisect(starts, span["start"])
+        if (at and kept[at - 1]["end"] > span["start"]) or (at < len(kept) and kept[at]["start"] < span["end"]):
+            continue
+        starts.insert(at, span["start"])
+        kept.insert(at, span)
+    return [{k: x[k] for k in ("label", "start", "end", "cover")} for x in kept]
+
+
 class LicenceAutomaton:
     """Suffix automaton over several word sequences."""
 
@@ -146,7 +186,7 @@ class LicenceAutomaton:
             start, end, _, covered = open_spans.pop(template)
             if covered >= LEAST_COVER * self.sizes[template]:
                 spans.append({"label": self.labels[template], "start": start, "end": end,
-                              "cover": covered / self.sizes[template]})
+                              "cover": covered / self.sizes[template], "words": covered})
 
         for start, size, state in runs:
             for template, place in sorted(self.ends[state]):
@@ -163,14 +203,21 @@ class LicenceAutomaton:
         return sorted(spans, key=lambda x: (x["start"], x["label"]))
 
 
-def license_scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, list[str]] = TEMPLATES) -> DataFrame:
+def license_scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, list[str]] | None = None) -> DataFrame:
     """Return (doc_id, n_words, phrases, spans) for every row: all places of the phrases and the spans
-    that cover a template, counted in words from 0. NULL texts have no words."""
-    automaton = LicenceAutomaton(phrases, templates)
+    that cover a template, counted in words from 0. NULL texts have no words. Templates are the notices and
+    the paragraphs of the licence texts unless others are given."""
+    notices = LicenceAutomaton(phrases, NOTICES if templates is None else templates)
+    # Apart from the notices, as the longest known run would hide a notice that stands inside a paragraph.
+    paragraphs = LicenceAutomaton({}, licence_paragraphs() if templates is None else {})
+
+    def of_words(words: list[str]) -> dict:
+        found = notices.scan(words)
+        return found | {"spans": best_spans(found["spans"] + paragraphs.scan(words)["spans"])}
 
     @F.arrow_udf(FOUND_DDL)
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array([automaton.scan(split_words(t.as_py())) for t in texts], FOUND)
+        return pa.array([of_words(split_words(t.as_py())) for t in texts], FOUND)
 
     return docs.select("doc_id", scan("text").alias("x")).select("doc_id", "x.*")
 

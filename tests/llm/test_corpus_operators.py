@@ -89,6 +89,22 @@ def test_licenses(docs):
     assert labels[20] == ("mit",) and labels[19] == ("cc-by,gpl,reserved",) and labels[8] == ("",)
 
 
+def test_licence_conditions_and_notices_are_labelled(spark):
+    texts = {
+        "bsd": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
+               "disclaimer in the documentation and/or other materials provided with the distribution.",
+        "mit": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
+        "unlicense": "This is free and unencumbered software released into the public domain.",
+        "epl": "This program and the accompanying materials are made available under the terms of the Eclipse Public License v2.0",
+        "gpl": "you can redistribute it under the terms of the GNU General Public License as published by the Free Software Foundation",
+        "gpl,lgpl": "you can redistribute it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+        "agpl,gpl": "you can redistribute it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+        "cc-by-sa": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    }
+    found = licenses.license_labels(spark.createDataFrame(list(enumerate(texts.values())), "doc_id bigint, text string"))
+    assert [x[0] for _, x in sorted(rows(found, "doc_id", "labels").items())] == list(texts)
+
+
 def test_personal_data(docs):
     found = personal_data.personal_data_report(docs)
     assert rows(found, "doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256") == plain.personal(pairs())
