@@ -18,7 +18,7 @@ from peerlake.operators.graph import connected_components
 from peerlake.session import Workspace
 
 SHINGLE, THRESHOLD, TOLERANCE = 5, 0.8, 1e-4
-#: 16 bands of 4 values find a pair at the threshold with a probability of 0.9998.
+#: 16 bands of 4 values and the pruning together find a pair at the threshold with a probability of 0.9992.
 BANDS, ROWS = 16, 4
 HASHES = BANDS * ROWS
 #: Texts of a bucket that one task compares with as many others; larger buckets are cut into blocks.
