@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,10 +33,9 @@ def unescape(text: str) -> str:
     return ESCAPED.sub(r"\1", text)
 
 
-def format_turns(turns: list[dict]) -> list[dict]:
-    """The examples of one conversation; see chat_examples."""
-    text, examples, done = [], [], 0
-    length = 0
+def format_turns(turns: list[dict]) -> Iterator[dict]:
+    """The examples of one conversation, one at a time; see chat_examples."""
+    text, length, done = [], 0, 0
     for k, turn in enumerate(turns):
         head = f"### {escape(turn['role']).replace(':', chr(92) + ':')}: "
         body = escape(turn["text"])
@@ -43,11 +43,10 @@ def format_turns(turns: list[dict]) -> list[dict]:
         start = length + len(head)
         length += len(text[-1])
         if turn["role"] == "assistant":
-            examples.append({"text": "".join(text), "loss_start": start, "loss_end": start + len(body)})
             done = k + 1
+            yield {"last": done == len(turns), "text": "".join(text), "loss_start": start, "loss_end": start + len(body)}
     if done < len(turns):
-        examples.append({"text": "".join(text), "loss_start": length, "loss_end": length})
-    return examples
+        yield {"last": True, "text": "".join(text), "loss_start": length, "loss_end": length}
 
 
 def parse_turns(text: str) -> list[tuple[str, str]]:
@@ -69,9 +68,8 @@ def chat_examples(rows: DataFrame) -> DataFrame:
         for batch in batches:
             found, size = [], 0
             for conv_id, turns in zip(batch.column(0), batch.column(1)):
-                examples = format_turns(turns.as_py())
-                for k, x in enumerate(examples):
-                    found.append({"conv_id": conv_id.as_py(), "example": k, "last": k + 1 == len(examples), **x})
+                for k, x in enumerate(format_turns(turns.as_py())):
+                    found.append({"conv_id": conv_id.as_py(), "example": k, **x})
                     size += len(x["text"])
                     if size > PORTION:
                         yield pa.RecordBatch.from_pylist(found, schema)

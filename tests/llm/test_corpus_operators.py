@@ -170,6 +170,11 @@ def test_chat_round_trip(spark):
     assert got == plain.chat(turns)
 
 
+def test_chat_examples_are_made_one_at_a_time():
+    turns = [{"role": "assistant", "text": "hi"}, {}]  # the second turn cannot be formatted
+    assert next(iter(chat.format_turns(turns)))["text"] == "### assistant: hi</turn>\n"
+
+
 def test_contamination_finds_other_figures_but_not_other_structure(spark, docs):
     bench = spark.createDataFrame([(1, QUESTION), (2, None), (3, "too short"), (4, story(9, 40))], "item_id bigint, text string")
     assert rows(decontamination.contaminated(docs, bench), "doc_id", "item_id") == {23: (1,)}
