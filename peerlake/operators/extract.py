@@ -8,8 +8,8 @@ is off by default):
 2. submissions of those assignments, then the reviews of those submissions
    (inner), each side named by its student (left joins: a missing student gives
    NULL name and id);
-3. the deduplicated comments joined to that review context on ``peer_review_id``
-   -- the only shuffle of the large comment table, shared with the deduplication;
+3. the comments cut to those reviews by a join on ``peer_review_id``, and only then
+   freed of copied rows, which reuses the join's partitioning;
 4. the criterion (left join) and the rubric fan-out, which repeats a row once per
    rubric of its assignment by exploding a per-assignment count instead of joining
    the rubric table to the comment rows.
@@ -90,13 +90,13 @@ def extract_rows(tables: SourceTables, course_ids: DataFrame | None) -> DataFram
     """Extract rows for the courses in ``course_ids`` (column ``id``), or for every
     existing course when it is None; keeps the internal sort key column."""
     context = review_context(tables, listed_prompts(tables, course_ids))
-    comments = distinct_comments(tables.comments).select(
+    comments = tables.comments.select(
         "peer_review_id", F.col("id").alias("CommentID"), F.col("comment").alias("Comment"),
         F.col("commented_at_utc").alias("CommentTimeUTC"),
         F.col("criterion_id").alias(CRITERION_KEY))
     criteria = tables.criteria.select(F.col("id").alias("CriterionID"),
                                       F.col("description").alias("Criterion"))
-    joined = (comments.join(context, "peer_review_id", "inner")
+    joined = (comments.join(context, "peer_review_id", "inner").dropDuplicates(["peer_review_id", "CommentID"])
               .join(criteria, F.col(CRITERION_KEY) == F.col("CriterionID"), "left"))
     fanned = joined.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("rubric_n"))))
     return fanned.select(*EXTRACT_COLUMNS, CRITERION_KEY)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import secrets
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +37,7 @@ from peerlake.plans.sync import SyncTargets, sync
 from peerlake.session import checkpoint_root, materialize, scratch_path
 from peerlake.sinks import data_table, ledger_store
 from peerlake.sources import objects, staging, tsv_import
-from peerlake.sources.schemas import SOURCE_DDL
+from peerlake.sources.schemas import EXTRACT_COLUMNS, EXTRACT_DDL, SOURCE_DDL
 from peerlake.sources.tables import SourceTables, read_table
 from peerlake.streaming import comments as streams
 
@@ -146,9 +147,9 @@ FULL_BACKFILL_EXTRACT_SQL = _EXTRACT_SELECT + _EXTRACT_FROM
 def full_backfill_extract_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Seed a data table with the research rows of every existing course, regardless
     of due dates (written partitioned by CourseID); returns the table."""
-    path = f"{scratch_path(spark, 'backfill')}/data"
-    data_table.overwrite_slices(ex.full_backfill_extract(load_tables(spark, source_dir)), path)
-    return data_table.read_data_table(spark, path)
+    table = fresh_data_table(spark, "backfill")
+    data_table.overwrite_slices(ex.full_backfill_extract(load_tables(spark, source_dir)), table)
+    return data_table.read_data_table(spark, table)
 
 
 EXTRACT_AS_OF_SQL = (
@@ -245,9 +246,16 @@ def next_ledger_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return led.next_ledger(plan, latest, PINNED_AS_OF)
 
 
-def fresh_targets(spark: SparkSession, purpose: str) -> SyncTargets:
+def fresh_data_table(spark: SparkSession, purpose: str) -> str:
+    """The name of a data table that does not exist yet, in a database of its own in the shared scratch folder."""
     root = scratch_path(spark, purpose)
-    return SyncTargets(data_path=f"{root}/data", ledger_root=f"{root}/ledger")
+    database = re.sub(r"\W", "_", root.rsplit("/", 1)[1])
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{root}'")
+    return f"{database}.research_rows"
+
+
+def fresh_targets(spark: SparkSession, purpose: str) -> SyncTargets:
+    return SyncTargets(fresh_data_table(spark, purpose), f"{scratch_path(spark, purpose)}/ledger")
 
 
 def pinned_sync(spark: SparkSession, tables: SourceTables, targets: SyncTargets,
@@ -268,7 +276,7 @@ def incremental_sync_job(spark: SparkSession, source_dir: str) -> DataFrame:
     targets = fresh_targets(spark, "incremental-sync")
     pinned_sync(spark, load_tables(spark, source_dir), targets,
                 stored_ledger=given_ledger(spark, source_dir))
-    return data_table.read_data_table(spark, targets.data_path)
+    return data_table.read_data_table(spark, targets.data_table)
 
 
 INITIAL_LOAD_SQL = (
@@ -291,7 +299,7 @@ def two_run_sync_job(spark: SparkSession, source_dir: str) -> DataFrame:
     targets = fresh_targets(spark, "two-run-sync")
     pinned_sync(spark, tables.comments_as_of(EARLIER_AS_OF), targets, as_of=EARLIER_AS_OF)
     pinned_sync(spark, tables, targets)
-    return data_table.read_data_table(spark, targets.data_path)
+    return data_table.read_data_table(spark, targets.data_table)
 
 
 _LISTED_IDS_EARLIER = _LISTED_IDS.replace("2024-03-31 12:00:00", "2024-03-01 00:00:00")
@@ -850,14 +858,14 @@ FROM x
 
 def extract_sort_order_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each research row's 0-based position in the files' sort order."""
-    rows = order.extract_sort_order(pinned_rows(load_tables(spark, source_dir)))
+    rows = order.extract_sort_order(pinned_rows(load_tables(spark, source_dir)).drop("Comment"))
     return rows.select("row_pos", "PromptID", "Author", "Reviewer", "CriterionID", "CommentID",
                        "CourseID")
 
 
 def extract_unicode_order_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Positions with names compared ignoring case and accents."""
-    rows = order.extract_sort_order(pinned_rows(load_tables(spark, source_dir)),
+    rows = order.extract_sort_order(pinned_rows(load_tables(spark, source_dir)).drop("Comment"),
                                     order.CASE_ACCENT_INSENSITIVE)
     return rows.select("row_pos", "PromptID", "Author", "Reviewer", "CriterionID", "CommentID")
 
@@ -1112,7 +1120,7 @@ def comment_stream_extract_job(spark: SparkSession, source_dir: str) -> DataFram
     query = streams.start_extract(_source_stream(spark, source_dir), tables, pinned_courses(tables),
                                   f"{root}/data", f"{root}/checkpoint")
     query.awaitTermination()
-    return data_table.read_data_table(spark, f"{root}/data")
+    return spark.read.schema(EXTRACT_DDL).parquet(f"{root}/data").select(*EXTRACT_COLUMNS)
 
 
 COMMENT_STREAM_EXTRACT_SQL = REVIEW_EXTRACT_SQL
@@ -1171,7 +1179,7 @@ def streaming_sync_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ledger sync run on each micro-batch of the comment stream; returns the ledger."""
     tables = load_tables(spark, source_dir)
     root = scratch_path(spark, "stream-sync")
-    targets = SyncTargets(f"{root}/data", f"{root}/ledger")
+    targets = fresh_targets(spark, "stream-sync")
     ledger_store.seed_ledger(given_ledger(spark, source_dir), targets.ledger_root)
     streams.start_streaming_sync(_source_stream(spark, source_dir), tables, f"{root}/landed",
                                  targets, f"{root}/checkpoint", as_of=PINNED_AS_OF).awaitTermination()

@@ -1,144 +1,127 @@
-"""The warehouse data table: research rows stored as Parquet partitioned by CourseID.
+"""The warehouse data table: research rows in a catalog table partitioned by CourseID.
 
-A course's rows (its *slice*) are one partition, so loading, replacing and
-removing a course touch only that partition, and a reader filtering on CourseID
-prunes every other one. All writes go through Spark's writers:
+A course's rows (its *slice*) are one partition, so loading, replacing and removing a
+course touch only that partition, and a reader filtering on CourseID prunes every other
+one. The table is a managed Parquet table of the session's catalog:
 
-* append     -- ``mode("append")``;
-* replace    -- dynamic partition overwrite: only partitions that receive rows are
-  rewritten;
-* remove     -- an overwrite of the partition folder with no rows, which empties
-  that one partition.
+* append     -- ``INSERT INTO``;
+* replace    -- ``INSERT OVERWRITE`` in dynamic mode: only partitions that receive rows
+  are rewritten;
+* remove     -- ``ALTER TABLE ... DROP PARTITION``, which takes the partition out of the
+  catalog and its files off the disk, for any number of courses in one statement.
+
+To keep the table between sessions the catalog must be a persistent one (a metastore).
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from peerlake.operators.extract import rubric_copies
 from peerlake.session import materialize
-from peerlake.sinks import fs
 from peerlake.sources.schemas import EXTRACT_COLUMNS, EXTRACT_DDL, struct
 
 KEY = "CourseID"
-# Concurrent single-partition removals (each is a small Spark job).
-REMOVAL_THREADS = 8
+#: Partitions named in one DROP PARTITION statement.
+DROPPED_AT_ONCE = 1000
 
 
-def _stored_order(rows: DataFrame) -> DataFrame:
-    """Rows in stored column order, rebalanced by course for the partitioned write:
-    AQE merges small courses into one task and splits a hot course across several,
-    so each partition gets a few well-sized files instead of one per task. Rows of a
-    team's own extract query may have other columns than the research table."""
-    known = [c for c in EXTRACT_COLUMNS if c in rows.columns]
-    return rows.select(*known, *(c for c in rows.columns if c not in known)).hint("rebalance", KEY)
+def read_data_table(spark: SparkSession, table: str) -> DataFrame:
+    """The stored rows, research columns first; a missing table reads as empty."""
+    if not spark.catalog.tableExists(table):
+        return spark.createDataFrame([], struct(EXTRACT_DDL))
+    stored = spark.table(table)
+    known = [c for c in EXTRACT_COLUMNS if c in stored.columns]
+    return stored.select(*known, *(c for c in stored.columns if c not in known))
 
 
-def read_data_table(spark: SparkSession, path: str, ddl: str = EXTRACT_DDL) -> DataFrame:
-    """The stored rows with the declared schema; a missing table reads as empty.
+def create_data_table(spark: SparkSession, table: str, schema: StructType | None = None) -> None:
+    """Create an empty table if none exists, with the research columns or, for rows of a
+    team's own extract query, those of ``schema``."""
+    columns = StructType([StructField(f.name, f.dataType) for f in schema or struct(EXTRACT_DDL)]).toDDL()
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
+              f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({KEY})")
 
-    ``ddl`` names the columns of a table that another extract query filled."""
-    schema = struct(ddl)
-    if not fs.exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
+def _insert(rows: DataFrame, table: str, overwrite: bool) -> None:
+    """Write rows, rebalanced by course: AQE merges small courses into one task and splits
+    a hot course across several, so each partition gets a few well-sized files."""
+    create_data_table(rows.sparkSession, table, rows.schema)
+    columns = rows.sparkSession.table(table).columns
+    rows.select(*columns).hint("rebalance", KEY).write.insertInto(table, overwrite=overwrite)
 
-def create_data_table(spark: SparkSession, path: str) -> None:
-    """Create an empty table at ``path`` if none exists (schema comes from the reader)."""
-    if not fs.exists(spark, path):
-        spark.createDataFrame([], struct(EXTRACT_DDL)).write.partitionBy(KEY).parquet(path)
 
-
-def append_slices(rows: DataFrame, path: str) -> None:
+def append_slices(rows: DataFrame, table: str) -> None:
     """Append rows to their course partitions."""
-    _stored_order(rows).write.mode("append").partitionBy(KEY).parquet(path)
+    _insert(rows, table, overwrite=False)
 
 
-def overwrite_slices(rows: DataFrame, path: str) -> None:
+def overwrite_slices(rows: DataFrame, table: str) -> None:
     """Replace the partitions of the courses present in ``rows``; others stay."""
-    (_stored_order(rows).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(KEY).parquet(path))
+    _insert(rows, table, overwrite=True)
 
 
-def remove_slices(spark: SparkSession, path: str, course_ids: list[int]) -> None:
-    """Empty the partitions of ``course_ids`` (a no-op for a course with no partition).
+def remove_slices(spark: SparkSession, table: str, courses: DataFrame) -> None:
+    """Drop the partitions of ``courses`` (column CourseID); a course without one is skipped.
 
-    Each partition folder is overwritten with an empty Parquet write of the
-    non-key columns; every such write commits through its own folder, so the
-    partitions are emptied concurrently.
+    Only the ids of courses that have a partition reach the driver, which names them to the catalog.
     """
-    present = {name.split("=", 1)[1] for name in fs.list_dirs(spark, path)
-               if name.startswith(KEY + "=")}
-    targets = sorted({int(c) for c in course_ids if str(int(c)) in present})
-    if not targets:
-        return
-    empty = spark.createDataFrame([], struct(EXTRACT_DDL)).drop(KEY)
-
-    def empty_one(course_id: int) -> None:
-        empty.write.mode("overwrite").parquet(f"{path}/{KEY}={course_id}")
+    held = spark.sql(f"SHOW PARTITIONS {table}").select(
+        F.substring_index("partition", "=", -1).try_cast("bigint").alias(KEY))
+    found = [r[0] for r in held.join(courses.select(KEY).distinct(), KEY, "left_semi").collect()]
+    for at in range(0, len(found), DROPPED_AT_ONCE):
+        named = ", ".join(f"PARTITION ({KEY} = {course})" for course in found[at:at + DROPPED_AT_ONCE])
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {named}")
 
-    with ThreadPoolExecutor(max_workers=REMOVAL_THREADS) as pool:
-        list(pool.map(empty_one, targets))
 
-
-def replace_slices(rows: DataFrame, path: str, course_ids: DataFrame,
-                   emptied: list[int] | None = None) -> None:
-    """Make the stored slice of each course in ``course_ids`` (column CourseID) equal
-    its rows in ``rows``: partitions with rows are overwritten, the others emptied.
-
-    ``emptied`` may name the courses known to have no rows (the sync knows them from
-    its counts); otherwise they are found with one aggregate over ``rows``.
-    """
-    spark = rows.sparkSession
-    keys = course_ids.select(KEY).distinct()
-    keyed = rows.join(keys, KEY, "left_semi")
-    overwrite_slices(keyed, path)
-    if emptied is None:
-        emptied = [r[0] for r in keys.join(keyed.select(KEY).distinct(), KEY, "left_anti").collect()]
-    remove_slices(spark, path, emptied)
+def replace_slices(rows: DataFrame, table: str, courses: DataFrame) -> None:
+    """Make the stored slice of each course in ``courses`` (column CourseID) equal its rows
+    in ``rows``: partitions with rows are overwritten, those of courses without are dropped."""
+    keys = courses.select(KEY).distinct()
+    current = rows.join(keys, KEY, "left_semi")
+    overwrite_slices(current, table)
+    remove_slices(rows.sparkSession, table, keys.join(current.select(KEY).distinct(), KEY, "left_anti"))
 
 
-def wipe(spark: SparkSession, path: str) -> None:
-    """Empty the whole table, keeping it readable with its schema."""
-    (spark.createDataFrame([], struct(EXTRACT_DDL)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "static").partitionBy(KEY).parquet(path))
+def wipe(spark: SparkSession, table: str) -> None:
+    """Empty the whole table, keeping its schema."""
+    create_data_table(spark, table)
+    spark.sql(f"TRUNCATE TABLE {table}")
 
 
-def upsert_by_comment(source: DataFrame, path: str) -> None:
-    """Upsert ``source`` into the table by CommentID, in place.
+def upsert_by_comment(source: DataFrame, table: str) -> None:
+    """Upsert ``source`` into the table by CommentID.
 
     Every stored row whose CommentID occurs in ``source`` is replaced by all source
     rows with that id (rubric repeats kept); other rows stay. Only the partitions
     of affected courses are rewritten: the merged rows of those courses are staged
     first (the table cannot be overwritten while it is being read), then written
-    with dynamic partition overwrite, and a course left without rows is emptied.
+    with dynamic partition overwrite, and a course left without rows loses its partition.
     Merging the same source again changes nothing.
     """
     spark = source.sparkSession
-    create_data_table(spark, path)
-    target = read_data_table(spark, path)
-    src = _stored_order(source)
+    create_data_table(spark, table, source.schema)
+    target = read_data_table(spark, table)
+    src = source.select(*target.columns)
     ids = src.select("CommentID").distinct()
     touched = (target.join(ids, "CommentID", "left_semi").select(KEY)
                .unionByName(src.select(KEY)).distinct())
     kept = (target.join(touched, KEY, "left_semi").join(ids, "CommentID", "left_anti"))
     merged = materialize(kept.unionByName(src), "upsert-merge")
     touched = materialize(touched, "upsert-keys")
-    replace_slices(merged, path, touched)
+    replace_slices(merged, table, touched)
 
 
-def repair_doubled_comments(path: str, rubrics: DataFrame) -> None:
+def repair_doubled_comments(table: str, rubrics: DataFrame) -> None:
     """Cut comments that were appended more than once to their right number of copies.
 
     A comment stands once for each rubric of its assignment, or once without any; its copies are equal,
     so any of them may go. Only the partitions of courses that hold a doubled comment are written. A
     second repair changes nothing.
     """
-    stored = read_data_table(rubrics.sparkSession, path)
+    stored = read_data_table(rubrics.sparkSession, table)
     copies = F.coalesce(F.col("rubric_n"), F.lit(1))
     counted = stored.where("CommentID IS NOT NULL").groupBy(KEY, "PromptID", "CommentID").agg(F.count(F.lit(1)).alias("_n"))
     doubled = (counted.join(rubric_copies(rubrics), "PromptID", "left").where(F.col("_n") > copies)
@@ -147,4 +130,4 @@ def repair_doubled_comments(path: str, rubrics: DataFrame) -> None:
     repaired = (stored.join(doubled, KEY, "left_semi").withColumn("_nth", F.row_number().over(same))
                 .join(rubric_copies(rubrics), "PromptID", "left")
                 .where(F.col("CommentID").isNull() | (F.col("_nth") <= copies)).select(*EXTRACT_COLUMNS))
-    overwrite_slices(materialize(repaired, "repaired-slices"), path)
+    overwrite_slices(materialize(repaired, "repaired-slices"), table)

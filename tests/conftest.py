@@ -1,5 +1,6 @@
 import os
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import SparkSession
@@ -32,6 +33,7 @@ def spark():
     builder = (SparkSession.builder.master("local[8]").appName("peerlake-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="peerlake-warehouse-"))
                .config("spark.sql.session.timeZone", "UTC"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
@@ -42,6 +44,12 @@ def spark():
     session.stop()
 
 
+@pytest.fixture()
+def table_name():
+    """A data table that does not exist yet."""
+    return f"research_{uuid.uuid4().hex}"
+
+
 @pytest.fixture()
 def workdir():
     return tempfile.mkdtemp(prefix="peerlake-out-")

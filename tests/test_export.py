@@ -1,6 +1,8 @@
 """TSV records, file names and the per-course file writer."""
 
 import os
+import subprocess
+import sys
 from pathlib import Path
 
 from hypothesis import given, settings
@@ -120,3 +122,59 @@ def test_a_large_file_is_written_in_parts_and_assembled_in_order(spark, workdir)
     assert Path(workdir, "big.tsv").read_text() == "".join(f"line {i}\n" for i in range(60000))
     assert Path(workdir, "small.tsv").read_text() == "head\nx\n"
     assert sorted(os.listdir(workdir)) == ["big.tsv", "small.tsv"]  # no parts left behind
+
+
+FAILS_ONCE = """
+import os, sys
+from pyspark.sql import SparkSession
+from peerlake.sinks import tsv_export
+
+folder, marker, checkpoints = sys.argv[1:]
+whole = tsv_export._stretches
+
+def broken_once(names):
+    if names[0].as_py() == "b" and not os.path.exists(marker):
+        open(marker, "w").close()
+        raise OSError("made up for the test")
+    return whole(names)
+
+tsv_export._stretches = broken_once
+spark = (SparkSession.builder.master("local[2,3]").config("spark.ui.enabled", "false")
+         .config("spark.sql.shuffle.partitions", "2").config("spark.checkpoint.dir", checkpoints)
+         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "10").getOrCreate())
+lines = spark.range(200).selectExpr("if(id < 50, 'a', 'b') as file_name", "id as line_no", "cast(id as string) as record")
+assert all(r.saved for r in tsv_export.write_tsv_files(lines, folder).collect())
+"""
+
+
+def test_a_task_that_fails_once_leaves_only_the_final_files(tmp_path):
+    script, out, marker = tmp_path / "export.py", tmp_path / "out", tmp_path / "failed"
+    script.write_text(FAILS_ONCE)
+    root = str(Path(__file__).parent.parent)
+    subprocess.run([sys.executable, str(script), str(out), str(marker), str(tmp_path / "checkpoints")], check=True,
+                   env=os.environ | {"PYTHONPATH": root}, timeout=300)
+    assert marker.exists()
+    assert sorted(os.listdir(out)) == ["a", "b"]
+    assert (out / "a").read_text() == "".join(f"{i}\n" for i in range(50))
+    assert (out / "b").read_text() == "".join(f"{i}\n" for i in range(50, 200))
+
+
+def test_a_run_syncs_although_no_file_can_be_saved(spark, sf0001, tmp_path, table_name):
+    from peerlake.plans.run import RunSettings, full_run
+    from peerlake.plans.sync import SyncTargets
+    from peerlake.sinks import data_table, ledger_store
+    (tmp_path / "file").write_text("a file where the export folder should be")
+    targets = SyncTargets(table_name, f"{tmp_path}/ledger")
+    tables = jobs.load_tables(spark, sf0001)
+    report = full_run(spark, tables, RunSettings(targets, jobs.PINNED_AS_OF, jobs.PINNED_MONTHS, f"{tmp_path}/file/out"))
+    courses = jobs.pinned_courses(tables).count()
+    assert report.messages == ["not every course file was saved"]
+    assert [(r.saved, bool(r.error)) for r in report.export.collect()] == [(False, True)] * courses
+    assert data_table.read_data_table(spark, table_name).count() == jobs.pinned_extract(tables).count()
+    assert ledger_store.read_ledger(spark, targets.ledger_root).count() == courses
+
+
+def test_an_export_sorts_comment_text_once(spark, sf0001):
+    lines = jobs.tsv_lines_job(spark, sf0001).repartitionByRange("file_name", "line_no")
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("rangepartitioning") == 1

@@ -33,14 +33,14 @@ def test_run_settings_reach_the_query_in_any_time_zone(spark, sf0001):
         spark.conf.set("spark.sql.session.timeZone", zone)
 
 
-def test_custom_run_stores_the_rows_of_changed_courses(spark, sf0001, workdir):
+def test_custom_run_stores_the_rows_of_changed_courses(spark, sf0001, workdir, table_name):
     from peerlake.plans.run import RunSettings, full_run
     from peerlake.plans.sync import SyncTargets
-    targets = SyncTargets(f"{workdir}/data", f"{workdir}/ledger")
+    targets = SyncTargets(table_name, f"{workdir}/ledger")
     full_run(spark, jobs.load_tables(spark, sf0001), RunSettings(
         targets, jobs.PINNED_AS_OF, jobs.PINNED_MONTHS, course_query=jobs.ANY_DUE_COURSE_QUERY,
         extract_query=jobs.PLAIN_COMMENT_QUERY))
-    stored = data_table.read_data_table(spark, targets.data_path, "CourseID BIGINT, CommentID BIGINT, Comment STRING")
+    stored = data_table.read_data_table(spark, targets.data_table).select("CourseID", "CommentID", "Comment")
     assert_same_rows(stored, sf0001, """
         SELECT DISTINCT a.course_id AS CourseID, c.id AS CommentID, c.comment AS Comment
         FROM peer_review_comments c JOIN peer_reviews r ON c.peer_review_id = r.id
@@ -130,16 +130,15 @@ def test_feedback_records_hold_each_comment_once(spark, sf0001):
         assert all([c.CommentID for c in r.comments] == sorted(c.CommentID for c in r.comments) for r in row.reviews)
 
 
-def test_repair_removes_doubled_comments_only(spark, sf0001, workdir):
+def test_repair_removes_doubled_comments_only(spark, sf0001, table_name):
     tables = jobs.load_tables(spark, sf0001)
-    path = f"{workdir}/data"
     rows = jobs.ex.full_backfill_extract(tables)
-    data_table.append_slices(rows, path)
+    data_table.append_slices(rows, table_name)
     doubled = rows.agg(F.min("CourseID")).first()[0]
-    data_table.append_slices(rows.where(F.col("CourseID") == doubled), path)
-    untouched = set(data_table.read_data_table(spark, path).where(F.col("CourseID") != doubled).inputFiles())
+    data_table.append_slices(rows.where(F.col("CourseID") == doubled), table_name)
+    untouched = set(data_table.read_data_table(spark, table_name).where(F.col("CourseID") != doubled).inputFiles())
     for _ in range(2):
-        data_table.repair_doubled_comments(path, tables.rubrics)
-        assert_same_rows(data_table.read_data_table(spark, path), sf0001, jobs.FULL_BACKFILL_EXTRACT_SQL)
-    left = set(data_table.read_data_table(spark, path).inputFiles())
+        data_table.repair_doubled_comments(table_name, tables.rubrics)
+        assert_same_rows(data_table.read_data_table(spark, table_name), sf0001, jobs.FULL_BACKFILL_EXTRACT_SQL)
+    left = set(data_table.read_data_table(spark, table_name).inputFiles())
     assert {f for f in untouched if f"CourseID={doubled}/" not in f} <= left

@@ -28,16 +28,15 @@ def test_names_are_listed_as_they_are(spark, tmp_path):
 
 
 @pytest.mark.parametrize("mode", ["static", "dynamic"])
-def test_wipe_empties_the_table_in_either_overwrite_mode(spark, tmp_path, mode):
-    path = f"{tmp_path}/table"
+def test_wipe_empties_the_table_in_either_overwrite_mode(spark, table_name, mode):
     row = ("Course", 5, "P", 1, "A", 2, "R", 3, "C", 4, "text", 6, dt.datetime(2024, 1, 1))
-    append_slices(spark.createDataFrame([row], EXTRACT_DDL), path)
+    append_slices(spark.createDataFrame([row], EXTRACT_DDL), table_name)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
     try:
-        wipe(spark, path)
+        wipe(spark, table_name)
     finally:
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
-    assert read_data_table(spark, path).count() == 0
+    assert read_data_table(spark, table_name).count() == 0
 
 
 def test_small_batches_give_whole_files(spark, tmp_path):

@@ -99,19 +99,19 @@ def test_ledger_latest_prefers_latest_time_then_count(spark):
     assert got == {1: ("new", 6), 2: ("a", 4)}
 
 
-def _sync_setup(spark, tmp):
+def _sync_setup(spark, tmp, table):
     comments = [(1, 500, 7, "x", END), (2, 501, 7, "y", END)]
     tables = make_tables(spark, [(1000, 1, "a", 1, END), (2000, 2, "b", 1, END)], comments)
     courses = active_courses(tables, AS_OF, 4)
     extract = materialize(ex.review_extract(tables, courses))
-    return tables, courses, extract, SyncTargets(f"{tmp}/data", f"{tmp}/ledger")
+    return tables, courses, extract, SyncTargets(table, f"{tmp}/ledger")
 
 
-def test_first_sync_marks_every_course_new_and_second_changes_nothing(spark, workdir):
-    tables, courses, extract, targets = _sync_setup(spark, workdir)
+def test_first_sync_marks_every_course_new_and_second_changes_nothing(spark, workdir, table_name):
+    tables, courses, extract, targets = _sync_setup(spark, workdir, table_name)
     first = sync(courses, extract, targets, AS_OF)
     assert {r.Status for r in first.plan.collect()} == {"new"}
-    stored = data_table.read_data_table(spark, targets.data_path)
+    stored = data_table.read_data_table(spark, targets.data_table)
     assert stored.count() == extract.count()
     ledger1 = sorted(map(tuple, ledger_store.read_ledger(spark, targets.ledger_root).collect()))
     assert {(r[0], r[2]) for r in ledger1} == {(1, 2), (2, 1)}
@@ -121,34 +121,34 @@ def test_first_sync_marks_every_course_new_and_second_changes_nothing(spark, wor
     second = sync(courses, extract, targets, "2024-04-01 00:00:00")
     assert {r.Status for r in second.plan.collect()} == {"unchanged"}
     assert sorted(map(tuple, ledger_store.read_ledger(spark, targets.ledger_root).collect())) == ledger1
-    assert data_table.read_data_table(spark, targets.data_path).count() == extract.count()
+    assert data_table.read_data_table(spark, targets.data_table).count() == extract.count()
 
 
-def test_emptied_course_loses_its_rows(spark, workdir):
-    tables, courses, extract, targets = _sync_setup(spark, workdir)
+def test_emptied_course_loses_its_rows(spark, workdir, table_name):
+    tables, courses, extract, targets = _sync_setup(spark, workdir, table_name)
     sync(courses, extract, targets, AS_OF)
     emptied = materialize(extract.where(F.col("CourseID") != 2))
     result = sync(courses, emptied, targets, AS_OF)
     status = {r.CourseID: r.Status for r in result.plan.collect()}
     assert status == {1: "unchanged", 2: "updated"}
-    assert ids(data_table.read_data_table(spark, targets.data_path), "CourseID") == [1, 1]
+    assert ids(data_table.read_data_table(spark, targets.data_table), "CourseID") == [1, 1]
 
 
-def test_no_listed_course_writes_nothing(spark, workdir):
+def test_no_listed_course_writes_nothing(spark, workdir, table_name):
     tables = make_tables(spark, [(1000, 1, "a", 1, START - US)])
     courses = active_courses(tables, AS_OF, 4)
-    targets = SyncTargets(f"{workdir}/data", f"{workdir}/ledger")
+    targets = SyncTargets(table_name, f"{workdir}/ledger")
     result = sync(courses, ex.review_extract(tables, courses), targets, AS_OF)
     assert not result.wrote_data and not result.wrote_ledger
     assert ledger_store.read_ledger(spark, targets.ledger_root).count() == 0
 
 
-def test_append_mode_keeps_rows_of_a_returning_course(spark, workdir):
-    tables, courses, extract, targets = _sync_setup(spark, workdir)
-    data_table.append_slices(extract.where(F.col("CourseID") == 1), targets.data_path)
+def test_append_mode_keeps_rows_of_a_returning_course(spark, workdir, table_name):
+    tables, courses, extract, targets = _sync_setup(spark, workdir, table_name)
+    data_table.append_slices(extract.where(F.col("CourseID") == 1), targets.data_table)
     sync(courses, extract, targets, AS_OF, on_new="append")
     # Course 1 had rows but no ledger entry: append mode adds its rows again.
-    assert ids(data_table.read_data_table(spark, targets.data_path), "CourseID") == [1, 1, 1, 1, 2]
+    assert ids(data_table.read_data_table(spark, targets.data_table), "CourseID") == [1, 1, 1, 1, 2]
 
 
 def test_custom_course_query_binds_parameters(spark):

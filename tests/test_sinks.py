@@ -1,4 +1,4 @@
-"""Sinks: slice writes, comment-id upsert, wiping, ledger snapshots."""
+"""Sinks: slice writes and removals, comment-id upsert, wiping, ledger snapshots."""
 
 from pyspark.sql import functions as F
 
@@ -13,32 +13,56 @@ def _rows(df):
     return normalized(spark_rows(df.select(*ex.EXTRACT_COLUMNS)))
 
 
-def test_upsert_twice_changes_nothing(spark, sf0001, workdir):
+def _partitions(spark, table):
+    return {int(r[0].split("=")[1]) for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+
+
+def _files(spark, table, *without):
+    return set(spark.table(table).where(~F.col("CourseID").isin(*without)).inputFiles())
+
+
+def test_upsert_twice_changes_nothing(spark, sf0001, table_name):
     tables = jobs.load_tables(spark, sf0001)
-    path = f"{workdir}/data"
-    data_table.append_slices(ex.extract_as_of(tables, jobs.EARLIER_AS_OF), path)
+    data_table.append_slices(ex.extract_as_of(tables, jobs.EARLIER_AS_OF), table_name)
     source = materialize(jobs.pinned_extract(tables))
-    data_table.upsert_by_comment(source, path)
-    once = _rows(data_table.read_data_table(spark, path))
-    data_table.upsert_by_comment(source, path)
-    assert _rows(data_table.read_data_table(spark, path)) == once
+    data_table.upsert_by_comment(source, table_name)
+    once = _rows(data_table.read_data_table(spark, table_name))
+    data_table.upsert_by_comment(source, table_name)
+    assert _rows(data_table.read_data_table(spark, table_name)) == once
     # Every source row is present, with its rubric repeats.
     assert not (_rows(source) - once)
 
 
-def test_remove_and_wipe_keep_the_table_readable(spark, sf0001, workdir):
-    tables = jobs.load_tables(spark, sf0001)
-    path = f"{workdir}/data"
-    rows = materialize(ex.full_backfill_extract(tables))
-    data_table.append_slices(rows, path)
-    courses = sorted(r[0] for r in rows.select("CourseID").distinct().collect())
-    data_table.remove_slices(spark, path, [courses[0], 123456789])  # the second has no rows
-    left = data_table.read_data_table(spark, path)
-    assert left.where(F.col("CourseID") == courses[0]).count() == 0
-    assert left.count() == rows.where(F.col("CourseID") != courses[0]).count()
-    data_table.wipe(spark, path)
-    assert data_table.read_data_table(spark, path).count() == 0
-    assert data_table.read_data_table(spark, f"{workdir}/missing").count() == 0
+def test_removed_courses_have_no_partition_left(spark, sf0001, table_name):
+    rows = materialize(ex.full_backfill_extract(jobs.load_tables(spark, sf0001)))
+    data_table.append_slices(rows, table_name)
+    held = _partitions(spark, table_name)
+    assert held == {r[0] for r in rows.select("CourseID").distinct().collect()}
+    gone = sorted(held)[:3]
+    others = _files(spark, table_name, *gone)
+    courses = spark.createDataFrame([(c,) for c in [*gone, 123456789, None]], "CourseID BIGINT")
+    data_table.remove_slices(spark, table_name, courses)  # the last two have no partition
+    assert _partitions(spark, table_name) == held - set(gone)
+    assert _files(spark, table_name, -1) == others
+    assert _rows(spark.table(table_name)) == _rows(rows.where(~F.col("CourseID").isin(*gone)))
+    data_table.wipe(spark, table_name)
+    assert data_table.read_data_table(spark, table_name).count() == 0
+    assert data_table.read_data_table(spark, f"{table_name}_missing").count() == 0
+
+
+def test_replacing_drops_emptied_courses_and_keeps_the_files_of_others(spark, sf0001, table_name):
+    rows = materialize(ex.full_backfill_extract(jobs.load_tables(spark, sf0001)))
+    data_table.append_slices(rows, table_name)
+    held = sorted(_partitions(spark, table_name))
+    changed, emptied = held[0], held[1:4]
+    others = _files(spark, table_name, changed, *emptied)
+    current = materialize(rows.where(F.col("CourseID") == changed).limit(1))
+    courses = spark.createDataFrame([(c,) for c in [changed, *emptied]], "CourseID BIGINT")
+    for _ in range(2):
+        data_table.replace_slices(current, table_name, courses)
+        assert _partitions(spark, table_name) == set(held) - set(emptied)
+        assert _files(spark, table_name, changed) == others
+        assert _rows(spark.table(table_name).where(F.col("CourseID") == changed)) == _rows(current)
 
 
 def test_ledger_snapshots_publish_atomically(spark, sf0001, workdir):
