@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerlake.llm import (decontamination, exact_copies, language, licenses, mixing, personal_data, phrases, scoring,
-                          similarity)
+from peerlake.llm import (decontamination, exact_copies, language, licenses, mixing, personal_data, phrases, ranked_search,
+                          scoring, sharding, similarity, vector_codes)
 from peerlake.llm.tables import fold_ascii
 
 
@@ -61,3 +61,22 @@ def text_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The near-duplicate class of each document and its number of links."""
     return similarity.near_duplicates(documents(spark, source_dir)).select("doc_id", "class_id", "n_links", "copy_of")
+
+
+def benchmark_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The documents that each benchmark item's words rank highest."""
+    return ranked_search.ranked_documents(documents(spark, source_dir), spark.read.parquet(f"{source_dir}/benchmark.parquet"))
+
+
+def embedding_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The compressed code of each embedding and what it loses."""
+    return vector_codes.code_report(spark.read.parquet(f"{source_dir}/embeddings.parquet"))
+
+
+def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The shard of each document; shards hold equally many rows."""
+    text = F.coalesce("text", F.lit(""))
+    rows = documents(spark, source_dir).select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"),
+                                               F.crc32(text).alias("text_crc32"))
+    return sharding.ring_shards(rows).select("doc.doc_id", "doc.size", "doc.text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                                             F.lit(None).cast("int").alias("grown_shard"))
