@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from peerlake.llm.tables import WORD, running_start, text_key
 from peerlake.session import Workspace
 
-BLOCK_WORDS = 2048
+#: Words of a block in a large mix. A small one has shorter blocks, so that it still has about SLOTS of them.
+BLOCK_WORDS, LEAST_BLOCK, SLOTS = 2048, 64, 16_384
 GOLDEN = 0.6180339887498949
 CELLS = 4096
 FIRST_OF_WORD = re.compile(r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D]")
@@ -81,12 +82,13 @@ def slot_schedule(sources: DataFrame, slots: int) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, limit: float = 2.0,
-                block_words: int = BLOCK_WORDS, parts: int = 1024) -> DataFrame:
+                block_words: int | None = None, parts: int = 1024) -> DataFrame:
     """Return the mix: (doc_id, text_key, size, source, source_size, target, row, slot, first_word, n_words), one
-    row per document and block it gives words to; a document that gives none has one row with NULL slot.
+    row per document and block of its words. Blocks without a slot have NULL there and give no words.
 
-    A source takes whole blocks up to its target, where its last block is cut. Blocks for which
-    the schedule has no slot left come last. NULL texts have size 0; NULL is a source of its own.
+    A source gives a block for each slot that the schedule has for it, up to its target, where its last block is cut. As
+    its share of the slots is near its share of the mix, and the schedule is a little longer than the mix, it comes
+    within a few blocks of its target. NULL texts have size 0; NULL is a source of its own.
     ``row`` tells rows with equal ids apart. Documents are shuffled by a hash of their id, so reruns
     give the same mix; a large source is spread over ``parts`` sorted parts.
     """
@@ -97,8 +99,10 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     sources = rows.groupBy("key").agg(F.first("source").alias("source"), F.sum("size").alias("source_size"))
     sources = work.store(cycled_weights(sources, weights), "sources")
     sources = work.store(share_out(sources, share, limit), "targets")
-    slots = int((sources.agg(F.sum("target")).first()[0] or 0) // block_words) + 1
-    schedule = slot_schedule(sources, slots)
+    total = int(sources.agg(F.sum("target")).first()[0] or 0)
+    block_words = block_words or min(max(total // SLOTS, LEAST_BLOCK), BLOCK_WORDS)
+    slots = total // block_words + 1
+    schedule = slot_schedule(sources, slots + slots // 64 + 64)
     order = F.xxhash64("doc_id", F.lit("mix"))
     rows = rows.withColumn("order", order).withColumn("part", F.pmod("order", F.lit(parts)))
     rows = running_start(rows, "key", "part", ["order", "doc_id", "size"], "size", "start")
@@ -115,9 +119,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
         F.least("high", (F.col("rank") + 1) * block_words).alias("to"))
     return pieces.join(schedule, ["key", "rank"], "left").select(
         "doc_id", "text_key", "size", "source", "source_size", "target", "row",
-        F.when(F.col("rank").isNotNull(), F.coalesce("slot", F.lit(slots))).alias("slot"),
-        (F.col("from") - F.col("low")).alias("first_word"),
-        F.when(F.col("rank").isNotNull(), F.col("to") - F.col("from")).otherwise(F.lit(0)).alias("n_words"))
+        "slot", (F.col("from") - F.col("low")).alias("first_word"),
+        F.when(F.col("slot").isNotNull(), F.col("to") - F.col("from")).otherwise(F.lit(0)).alias("n_words"))
 
 
 def words_taken(docs: DataFrame, **options) -> DataFrame:
