@@ -27,7 +27,7 @@ TOKEN = re.compile(r"\d+(?:[.,]\d+)*|[^\W\d_]+|[.!?\n]")
 UNITS = frozenset("mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams ounce ounces pound pounds ml l "
                   "litre litres liter liters gallon gallons second seconds minute minutes hour hours day days week weeks month "
                   "months year years percent dollar dollars euro euros cent cents degree degrees".split())
-NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
+NUMBER, NAME, UNIT = PLACEHOLDERS = "<number>", "<name>", "<unit>"
 #: How a window is read: names as placeholders, names as words, or all as words (items shorter than a window).
 NAMED, CASELESS, LITERAL = range(3)
 WINDOWS_DDL = ("array<struct<reading:int,place:int,hash:bigint,template:string,slots:array<string>,opens:array<boolean>,"
@@ -137,7 +137,8 @@ def largest_share(matches: list[dict], size: int) -> float:
     """The largest share of an item's ``size`` template words that the windows of one occurrence in a document cover.
 
     Words put in or left out move what follows, so an occurrence is the matches of one shift and of those
-    around it, by no more than the item's length. Each word counts once.
+    around it, by no more than the item's length. Each word counts once; a placeholder counts where the document
+    has the item's own value, so that any row of numbers is not taken for another.
     """
     shifts = defaultdict(list)
     for m in sorted(matches, key=lambda m: (m["place"], m["item_place"])):
@@ -146,7 +147,7 @@ def largest_share(matches: list[dict], size: int) -> float:
     for first in order:
         if first in joined:
             continue
-        values, items, places = {}, set(), set()
+        values, items, places, covered, changed = {}, set(), set(), set(), set()
         near = [first, *sorted((s for s in range(first - size, first + size + 1) if s in shifts and s != first),
                                key=lambda s: (-len(shifts[s]), abs(s - first), s))]
         for shift in near:
@@ -158,7 +159,13 @@ def largest_share(matches: list[dict], size: int) -> float:
                 joined.add(shift)
             items.update(m["item_place"] for m in fresh)
             places.update(m["place"] for m in fresh)
-        best = max(best, len({k for i in items for k in range(i, min(i + WINDOW, size))}))
+            for m in fresh:
+                words = m["template"].split(" ")
+                covered.update(range(m["item_place"], m["item_place"] + len(words)))
+                if m["item_slots"] != m["slots"]:
+                    filled = [m["item_place"] + k for k, word in enumerate(words) if word in PLACEHOLDERS]
+                    changed.update(k for k, a, b in zip(filled, m["item_slots"], m["slots"]) if a != b)
+        best = max(best, len(covered - changed))
         if best == size:
             break
     return best / size
@@ -166,7 +173,7 @@ def largest_share(matches: list[dict], size: int) -> float:
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, work: Workspace) -> DataFrame:
     """Return (doc_id, text_key, item_id, share): items of which a document holds at least LEAST_SHARE of the
-    template words in one place, in runs of WINDOW words or more and with consistent values in the placeholders.
+    words in one place, in runs of WINDOW template words or more and with consistent values in the placeholders.
 
     Items with fewer than WINDOW words are found where all their words stand in a row, in any case. Every item without an
     id is one of its own. Items without words match nothing; so do NULL texts. The benchmark is searched in blocks of
@@ -191,7 +198,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, work: Workspace) -> Da
         hits = hits.unionByName(more)
     item = items.select("item_id", "item_key", "reading", "hash", "template", "size", "opens", F.col("place").alias("item_place"),
                         F.col("slots").alias("item_slots"))
-    match = F.struct("place", "item_place", "slots", "item_slots", "opens")
+    match = F.struct("place", "item_place", "slots", "item_slots", "opens", "template")
     pairs = (hits.join(item, ["reading", "hash", "template"]).groupBy("doc_id", "text_key", "item_id", "item_key", "reading", "size")
              .agg(F.collect_set(match).alias("matches")).where(F.size("matches") * WINDOW >= LEAST_SHARE * F.col("size")))
     share = F.arrow_udf(lambda m, n: pa.array([largest_share(x.as_py(), k) for x, k in zip(m, n.to_pylist())], pa.float64()), "double")

@@ -1,5 +1,7 @@
 """Every corpus operator on small rows made up for the tests, odd ones among them."""
 
+import itertools
+import random
 from collections import Counter
 
 import pytest
@@ -147,12 +149,12 @@ def test_lattice_sums_all_segmentations():
 def test_languages_on_held_out_rows(spark):
     text = {"en": "the house and the garden were quiet that morning", "de": "der Garten und das Haus waren still am Morgen"}
     made = [(i, " ".join(w for k, w in enumerate(text[x].split()) if (i >> k % 6) & 1 or k < 3), x) for i, x in enumerate(["en", "de"] * 60)]
-    odd = [(900, None, "en"), (901, "123 !!", "en"), (902, "", None)]
+    odd = [(900, None, "en"), (901, "123 !!", "en"), (902, "", None), (903, "½ ² Ⅷ", "en")]
     found = rows(language.document_languages(spark.createDataFrame(made + odd, "doc_id bigint, text string, lang string")),
                  "doc_id", "held_out", "lang_pred", "rejected")
     held = [(found[i][1], x) for i, _, x in made if found[i][0]]
     assert len(held) > 10 and sum(a == b for a, b in held) >= 0.9 * len(held)
-    assert all(found[i][1:] == ("und", True) for i in (900, 901, 902))
+    assert all(found[i][1:] == ("und", True) for i in (900, 901, 902, 903))
 
 
 def test_texts_stay_if_no_language_can_be_learned(spark):
@@ -207,6 +209,41 @@ def test_contamination_finds_other_names_and_copies_in_any_case(spark):
     assert found_items(spark, [item], texts) == [[0]] * 4
 
 
+def test_contamination_needs_more_than_a_row_of_numbers(spark):
+    rainfall = "Rainfall by month in the valley was 45 38 51 60 72 80 77 69 58 49 41 39 mm."
+    series = ["Find the mean of 3 5 7 9 11 13 15 17 19 21", "What is the next number after 2, 4, 8, 16, 32, 64, 128, 256, 512?"]
+    texts = [rainfall, *series, f"Quiz. {series[0]}!", series[0].replace("3 5 7", "4 6 8")]
+    assert found_items(spark, series, texts) == [[], [0], [1], [0], [0]]
+
+
+def test_contamination_against_a_comparison_at_every_place(spark):
+    draw, number, vocabulary = random.Random(4), itertools.count(1), [a + b for a in ("ba", "ko", "mi", "tu", "re", "so") for b in ("n", "lt", "sk", "rm", "p")]
+
+    def prose(n):
+        return [str(next(number)) if draw.random() < 0.25 else draw.choice(vocabulary) for _ in range(n)]
+
+    items = [prose(draw.randint(8, 40)) for _ in range(30)]
+    texts = []
+    for at in range(120):
+        item = items[at % len(items)]
+        part = item[draw.randint(0, len(item) // 2):][:draw.randint(5, len(item))]
+        part = [w if not w.isdigit() or at % 3 else str(int(w) + 100_000) for w in part]
+        texts.append(prose(draw.randint(0, 30)) + part + prose(draw.randint(0, 30)))
+
+    def holds(text, item):
+        for shift in range(-len(item), len(text)):
+            same = [k for k in range(len(item)) if 0 <= k + shift < len(text)
+                    and (text[k + shift] == item[k] or text[k + shift].isdigit() and item[k].isdigit())]
+            runs = {k for a in same for k in range(a, a + 8) if set(range(a, a + 8)) <= set(same)}
+            if sum(text[k + shift] == item[k] for k in runs) >= len(item) / 2:
+                return True
+        return False
+
+    expected = [[i for i, item in enumerate(items) if holds(text, item)] for text in texts]
+    assert 20 < sum(map(len, expected)) < 110
+    assert found_items(spark, [" ".join(i) for i in items], [" ".join(t) for t in texts]) == expected
+
+
 def test_contamination_finds_short_items_and_those_without_an_id(spark):
     short = "What is the capital of France?"
     texts = [f"Quiz: {short} Paris.", short.upper(), "What is the capital of Spain?", "the capital of France"]
@@ -229,6 +266,13 @@ def test_mix_meets_its_targets(docs):
     assert texts.agg(F.sum("n_words")).first()[0] == sum(taken.values())
 
 
+def test_the_schedule_decides_what_a_mix_takes(docs, monkeypatch):
+    whole = mixing.slot_schedule
+    monkeypatch.setattr(mixing, "slot_schedule", lambda sources, slots: whole(sources, slots).where("key != '=a'"))
+    taken = mixing.words_taken(docs).join(docs.select("doc_id", "source"), "doc_id").groupBy("source").agg(F.sum("taken").alias("n"))
+    assert {r.source for r in taken.where("n = 0").collect()} == {"a"}
+
+
 def test_stages_keep_the_columns_and_take_empty_tables(spark, tmp_path, repeated):
     spark.createDataFrame([(1, QUESTION)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     for docs in (repeated, repeated.where("false")):
