@@ -210,7 +210,8 @@ def search_pass(docs: DataFrame, asked: dict[int, Counter], vocabulary: dict[byt
     vectors = (known.where(F.size("terms") > 0).withColumn("vector", vector("words", "terms", "counts"))
                .select("doc_id", "terms", "vector.impacts", "vector.length"))
     longest_first = F.col("length").desc()
-    vectors = work.store(vectors.repartitionByRange(longest_first).sortWithinPartitions(longest_first), f"vectors-{number}")
+    # Copies of one text are equally long; their ids deal them to several tasks.
+    vectors = work.store(vectors.repartitionByRange(longest_first, "doc_id").sortWithinPartitions(longest_first), f"vectors-{number}")
     work.drop(f"terms-{number}")
     searched = [Query.of(item, {vocabulary[w]: n for w, n in words.items()}, weights) for item, words in asked.items() if words]
     hits_ddl = f"item bigint, doc_id {id_type}, score bigint"
