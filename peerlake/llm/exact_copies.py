@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerlake.llm.tables import fold_ascii
+from peerlake.llm.tables import fold_ascii, text_key, without
 from peerlake.session import Workspace
 
 FIRST_BYTES = 64
@@ -74,10 +74,20 @@ def exact_copies(docs: DataFrame, carry: Sequence[str] = ("doc_id",), work: Work
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, with their columns unchanged. Only they are left on disk."""
+    """The rows of ``docs`` that stay, with their columns unchanged.
+
+    Only the ids of texts with copies are left on disk; texts are read from ``docs`` again.
+    """
     work = Workspace(docs.sparkSession, "exact-copies")
-    kept = exact_copies(docs, docs.columns, work).where("kept")
-    kept = kept.select(*[F.col("doc").getField(c).alias(c) for c in docs.columns])
-    stored = Workspace(docs.sparkSession, "without-exact-copies").store(kept, "documents")
+    keyed = docs.select("doc_id", "text", text_key(docs["text"]).alias("text_key"))
+    marked = exact_copies(keyed, ["doc_id", "text_key"], work)
+    copied = (Workspace(docs.sparkSession, "copied-texts").store(
+        marked.groupBy("doc.doc_id", "doc.text_key").agg(F.max("kept").alias("stays"), F.count("*").alias("n"))
+        .where("not stays or n > 1"), "ids"))
     work.clear()
-    return stored
+    # Rows that repeat both id and text share one verdict; one of them stays.
+    repeated = copied.where("stays").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+    key = text_key(docs["text"])
+    one_each = (docs.withColumn("_text_key", key).join(repeated, docs["doc_id"].eqNullSafe(repeated["_id"]) & (key == repeated["_key"]), "left_semi")
+                .dropDuplicates(["doc_id", "_text_key"]).drop("_text_key"))
+    return without(docs, copied).unionByName(one_each)
