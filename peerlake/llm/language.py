@@ -7,21 +7,24 @@ through a linear layer and a softmax. Both are trained by stochastic gradient de
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from peerlake.llm.tables import text_key
+
 BUCKETS, DIMENSIONS, EPOCHS, RATE = 1 << 16, 16, 6, 0.5
 #: Rows per language that a model learns from, at most.
 SAMPLE = 800
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 BLANK = bytes(c if c > 127 or 97 <= c <= 122 else 32 for c in range(256))
 CHUNK = 1 << 22
+SHARES = pa.struct([("ids", pa.list_(pa.int32())), ("shares", pa.list_(pa.float32()))])
 VERDICT = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("rejected", pa.bool_())])
 
 
@@ -70,19 +73,25 @@ class LanguageModel:
         return {"lang": self.languages[best], "score": float(p[best]), "rejected": bool(p[best] < self.threshold)}
 
 
-def train(rows: list[tuple[str, str]], seed: int = 7) -> LanguageModel:
-    """Fit a model to (text, language) rows; a tenth of them calibrates its scores and its rejection.
+def subword_shares(text: str) -> dict:
+    """The buckets of a text's subwords and their shares of all."""
+    counts, data = np.zeros(BUCKETS, np.int64), prepare(text)
+    for at in range(0, len(data) - 3, CHUNK):
+        counts += np.bincount(subwords(data[at:at + CHUNK + 3]), minlength=BUCKETS)
+    ids = np.flatnonzero(counts)
+    return {"ids": ids.astype(np.int32), "shares": (counts[ids] / max(counts.sum(), 1)).astype(np.float32)}
+
+
+def train(rows: list[tuple[np.ndarray, np.ndarray, str]], seed: int = 7) -> LanguageModel:
+    """Fit a model to (subwords, their shares, language) rows; a tenth of them calibrates its scores and its rejection.
 
     The threshold is what all but one in a thousand of the rightly predicted calibration rows reach,
     and no more than one half.
     """
     rng = np.random.default_rng(seed)
-    languages = sorted({lang for _, lang in rows})
+    languages = sorted({lang for _, _, lang in rows})
     rows = [rows[i] for i in rng.permutation(len(rows))]
-    bags = []
-    for text, lang in rows:
-        ids, counts = np.unique(subwords(prepare(text)), return_counts=True)
-        bags.append((ids, (counts / max(counts.sum(), 1)).astype(np.float32), languages.index(lang)))
+    bags = [(ids, shares, languages.index(lang)) for ids, shares, lang in rows]
     held = bags[:len(bags) // 10]
     embedding = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     layer, bias = np.zeros((DIMENSIONS, len(languages)), np.float32), np.zeros(len(languages), np.float32)
@@ -111,11 +120,21 @@ def train(rows: list[tuple[str, str]], seed: int = 7) -> LanguageModel:
 
 def fit_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     """Learn from (doc_id, text, lang) rows: ``sample`` rows of each language at most, picked by a hash
-    of their id, with whole texts. Rows without text, letters or language teach nothing."""
-    usable = labelled.where("lang is not null and text rlike '\\\\p{L}'").select("doc_id", "text", "lang")
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", F.lit("sample")), "doc_id", "text")
-    picked = usable.withColumn("n", F.row_number().over(first)).where(F.col("n") <= sample)
-    return train([(r.text, r.lang) for r in picked.orderBy("lang", "n").collect()])
+    of their id and text, with whole texts. Rows without text, letters or language teach nothing.
+
+    Only hashes are ranked, and only the picked texts' subwords reach the driver, BUCKETS of a text at most."""
+    place = F.xxhash64("doc_id", "text", F.lit("sample")).alias("place")
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("text", "lang", place)
+    first = Window.partitionBy("lang").orderBy("place")
+    last = (usable.select("lang", "place").distinct().withColumn("n", F.row_number().over(first)).where(F.col("n") <= sample)
+            .groupBy(F.col("lang").alias("of_lang")).agg(F.max("place").alias("last")))
+    # One row per language, of which the model holds a column of its table each.
+    picked = usable.join(F.broadcast(last), usable["lang"] == last["of_lang"]).where("place <= last").dropDuplicates(["lang", "place"])
+    shares = F.arrow_udf(lambda texts: pa.array([subword_shares(t.as_py()) for t in texts], SHARES), "struct<ids:array<int>,shares:array<float>>")
+    table = picked.select("lang", "place", shares("text").alias("x")).orderBy("lang", "place").select("lang", "x.ids", "x.shares").toArrow()
+    columns = (table.column(c).combine_chunks() if table.num_rows else [] for c in ("ids", "shares"))
+    bags = [(ids.values.to_numpy(), shares.values.to_numpy(), lang) for ids, shares, lang in zip(*columns, table.column("lang").to_pylist())]
+    return train(bags)
 
 
 def predict_language(model: LanguageModel):
@@ -147,6 +166,6 @@ def keep_known_languages(docs: DataFrame) -> DataFrame:
     """
     model = fit_languages(docs)
     if not model.languages:
-        return docs.where("text rlike '\\\\p{L}'")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     verdict = predict_language(model)
     return docs.where(~verdict("text")["rejected"])
