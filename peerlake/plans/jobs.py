@@ -1154,24 +1154,23 @@ FROM ({REVIEW_EXTRACT_SQL}) WHERE CommentTimeUTC IS NOT NULL GROUP BY 1, 2
 
 
 def windowed_counts_with_watermark_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Comments per course in one-day event-time windows with a seven-day watermark, as they were delivered."""
+    """Comments per course and day as they were delivered, without those more than seven days behind the stream."""
     arrivals = spark.read.parquet(f"{source_dir}/comment_arrivals.parquet")
-    return streams.replay_windowed_counts(load_tables(spark, source_dir), arrivals, scratch_path(spark, "stream-windows"))
+    return streams.replay_deliveries(load_tables(spark, source_dir), arrivals, scratch_path(spark, "stream-windows"))
 
 
 WINDOWED_COUNTS_WITH_WATERMARK_SQL = """
 WITH log AS (
-  SELECT c.id, c.peer_review_id, c.commented_at_utc AS t, date_trunc('quarter', a.arrived_at_utc) AS period
+  SELECT c.id, c.peer_review_id, c.commented_at_utc AS t, a.arrived_at_utc AS night
   FROM comment_arrivals a JOIN peer_review_comments c ON c.id = a.comment_id WHERE c.commented_at_utc IS NOT NULL),
-marks AS (
-  SELECT period, max(max(t)) OVER (ORDER BY period ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 7 DAY AS mark
-  FROM log GROUP BY period),
-timely AS (SELECT DISTINCT id, peer_review_id, t FROM log JOIN marks USING (period) WHERE mark IS NULL OR t > mark)
-SELECT a.course_id AS CourseID, CAST(date_trunc('day', t) AS TIMESTAMP) AS window_start,
-       CAST(date_trunc('day', t) + INTERVAL 1 DAY AS TIMESTAMP) AS window_end, count(*) AS comments
+positions AS (
+  SELECT night, max(max(t)) OVER (ORDER BY night ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS position
+  FROM log GROUP BY night),
+timely AS (SELECT DISTINCT id, peer_review_id, t FROM log JOIN positions USING (night)
+           WHERE position IS NULL OR t >= position - INTERVAL 7 DAY)
+SELECT a.course_id AS CourseID, CAST(t AS DATE) AS day, count(*) AS comments
 FROM timely JOIN peer_reviews r ON r.id = timely.peer_review_id JOIN canvas_submissions s ON s.id = r.submission_id
-JOIN canvas_assignments a ON a.id = s.assignment_id JOIN canvas_courses c ON c.id = a.course_id
-WHERE date_trunc('day', t) + INTERVAL 1 DAY <= (SELECT max(t) - INTERVAL 7 DAY FROM log) GROUP BY 1, 2, 3
+JOIN canvas_assignments a ON a.id = s.assignment_id JOIN canvas_courses c ON c.id = a.course_id GROUP BY 1, 2
 """
 
 

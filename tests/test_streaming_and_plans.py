@@ -38,6 +38,14 @@ def test_stream_daily_counts_over_batches(spark, sf0001, workdir):
                      jobs.COMMENT_STREAM_DAILY_COUNTS_SQL)
 
 
+def test_late_deliveries_do_not_depend_on_the_batches(spark, sf0001, workdir):
+    tables = jobs.load_tables(spark, sf0001)
+    arrivals = spark.read.parquet(f"{sf0001}/comment_arrivals.parquet")
+    for period in ("year", "month"):
+        found = streams.replay_deliveries(tables, arrivals, f"{workdir}/{period}", period)
+        assert_same_rows(found, sf0001, jobs.WINDOWED_COUNTS_WITH_WATERMARK_SQL)
+
+
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
