@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from collections.abc import Callable
 
 import pandas as pd
 import regex
@@ -75,19 +76,18 @@ _NON_ASCII = r"[^\x00-\x7F]"
 _ASCII_WHITE_SPACE_RUN = r"[\t\n\x0B\f\r ]+"
 
 
-def _split_by_ascii(df: DataFrame, source: str, target: str, jvm: Column, python: Column) -> DataFrame:
-    """Compute ``target`` with a JVM expression for ASCII (or NULL) text and a
-    pandas UDF for the rest; the two halves are unioned back."""
+def by_ascii(df: DataFrame, source: str, target: str, jvm: Column, python: Callable[[Column], Column]) -> DataFrame:
+    """Compute ``target`` with a JVM expression for ASCII (or NULL) text and a pandas UDF for
+    the rest, in one pass: Python gets NULL in place of the texts it is not needed for."""
     plain = F.col(source).isNull() | ~F.col(source).rlike(_NON_ASCII)
-    return (df.where(plain).withColumn(target, jvm)
-            .unionByName(df.where(~plain).withColumn(target, python)))
+    return df.withColumn(target, F.when(plain, jvm).otherwise(python(F.when(~plain, F.col(source)))))
 
 
 def with_normalized_text(df: DataFrame, source: str, target: str) -> DataFrame:
     """Add ``target``: :func:`normalize_text_py` of ``source``."""
     collapsed = F.trim(F.regexp_replace(F.col(source), _ASCII_WHITE_SPACE_RUN, " "))
     jvm = F.when(F.char_length(collapsed) > 0, collapsed)
-    return _split_by_ascii(df, source, target, jvm, normalize_text(F.col(source)))
+    return by_ascii(df, source, target, jvm, normalize_text)
 
 
 @F.pandas_udf(ArrayType(StringType()))
@@ -109,5 +109,4 @@ def with_terms(df: DataFrame, source: str, target: str) -> DataFrame:
     """Add ``target``: :func:`terms_py` of ``source`` (an empty list for NULL)."""
     jvm = F.coalesce(F.regexp_extract_all(F.lower(F.col(source)), F.lit("[a-z0-9]+"), 0),
                      F.array().cast("array<string>"))
-    return _split_by_ascii(df, source, target, jvm, F.coalesce(_terms_udf(F.col(source)),
-                                                               F.array().cast("array<string>")))
+    return by_ascii(df, source, target, jvm, lambda text: F.coalesce(_terms_udf(text), F.array().cast("array<string>")))

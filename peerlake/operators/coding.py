@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from peerlake.functions.text import is_blank
 from peerlake.operators.extract import distinct_comments
+from peerlake.operators.ordering import with_row_positions
+from peerlake.session import materialize
 from peerlake.sinks import fs
 
 CODES = ("praise", "problem", "solution", "question", "off_topic")
@@ -71,6 +73,34 @@ def code_distribution_per_course(extract: DataFrame, codes: DataFrame) -> DataFr
     return coded.withColumn("share", F.col("coded") / F.sum("coded").over(per_course))
 
 
+def next_coding_batch(extract: DataFrame, codes: DataFrame, seed: int, one_in: int = 25, twice_in: int = 4) -> DataFrame:
+    """Draw comments for hand-coding and share them among the coders: (CommentID, coder_id, CourseID, Comment).
+
+    From each course one in ``one_in`` of its comments with usable text that nobody has coded is drawn, rounded up. One
+    in ``twice_in`` of all drawn, rounded down, goes to two coders. The coders of ``codes`` get equally many rows, to
+    within one. ``seed`` decides the draw, whatever the tables' order or partitions. With fewer than two coders this raises.
+    """
+    coders = codes.where("coder_id is not null").select("coder_id").distinct()
+    coders = materialize(coders.withColumn("place", F.row_number().over(Window.orderBy("coder_id")) - 1), "coders")
+    n_coders = coders.count()
+    if n_coders < 2:
+        raise ValueError(f"comments to be coded twice need two coders; the codes have {n_coders}")
+    comments = extract.select("CommentID", "CourseID", "Comment").where(~is_blank(F.col("Comment"))).dropDuplicates(["CommentID"])
+    open_ids = (comments.select("CommentID", "CourseID").join(codes.select(F.col("comment_id").alias("CommentID")), "CommentID", "left_anti")
+                .withColumn("draw", F.xxhash64("CommentID", F.lit(seed), F.lit("draw"))))
+    # Only ids are ranked, and a large course is ranked by many tasks.
+    ranked = with_row_positions(open_ids, [F.col("CourseID"), F.col("draw"), F.col("CommentID")], "position")
+    courses = ranked.groupBy("CourseID").agg(F.min("position").alias("start"), F.ceil(F.count("*") / one_in).alias("wanted"))
+    drawn = ranked.join(courses, "CourseID").where("position - start < wanted").select(
+        "CommentID", F.xxhash64("CommentID", F.lit(seed), F.lit("share")).alias("share"))
+    drawn = materialize(with_row_positions(drawn, [F.col("share"), F.col("CommentID")], "n"), "drawn")
+    twice = drawn.count() // twice_in
+    turns = F.when(F.col("n") < twice, F.array(F.col("n") * 2, F.col("n") * 2 + 1)).otherwise(F.array(F.col("n") + twice))
+    dealt = (drawn.select("CommentID", F.explode(turns).alias("turn"))
+             .select("CommentID", (F.col("turn") % n_coders).alias("place")).join(coders, "place"))
+    return dealt.join(comments, "CommentID").select("CommentID", "coder_id", "CourseID", "Comment")
+
+
 def gold_labels(codes: DataFrame) -> DataFrame:
     """Comments whose codings all agree: (comment_id, code)."""
     return (codings(codes).groupBy("comment_id")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from peerlake.functions.shipping import ship_by_value
-from peerlake.functions.text import normalize_text_py, with_normalized_text, with_terms
+from peerlake.functions.text import by_ascii, normalize_text_py, with_normalized_text, with_terms
 from peerlake.operators.extract import distinct_comments
 from peerlake.operators.links import comment_reviews
 from peerlake.sources.tables import SourceTables
@@ -68,10 +68,9 @@ def _words_udf(values: pd.Series) -> pd.Series:
 
 def with_words(df: DataFrame, source: str, target: str) -> DataFrame:
     """Add ``target``: :func:`word_tokens_py` of ``source`` (JVM-side for ASCII text)."""
-    from peerlake.functions.text import _split_by_ascii
     empty = F.array().cast("array<string>")
     jvm = F.coalesce(F.regexp_extract_all(F.lower(F.col(source)), F.lit("[a-z0-9]+"), 0), empty)
-    return _split_by_ascii(df, source, target, jvm, F.coalesce(_words_udf(F.col(source)), empty))
+    return by_ascii(df, source, target, jvm, lambda text: F.coalesce(_words_udf(text), empty))
 
 
 def word_shingles(words: F.Column, size: int = 3) -> F.Column:

@@ -45,6 +45,8 @@ PINNED_AS_OF = "2024-03-31 12:00:00"
 PINNED_MONTHS = 4
 # The all-sections course whose slice is read by ``course_slice_job``.
 ALL_SECTIONS_COURSE_ID = 100000000000001
+# Decides which comments are drawn for hand-coding.
+CODING_SEED = 1
 # Earlier run time used to rebuild the table as a past run saw it.
 EARLIER_AS_OF = "2024-03-01 00:00:00"
 
@@ -1050,6 +1052,12 @@ def code_distribution_per_course_job(spark: SparkSession, source_dir: str) -> Da
     return coding.code_distribution_per_course(pinned_extract(tables), given_codes(spark, source_dir))
 
 
+def next_coding_batch_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The next comments to code by hand, shared evenly among the coders."""
+    extract = ex.full_backfill_extract(load_tables(spark, source_dir))
+    return coding.next_coding_batch(extract, given_codes(spark, source_dir), seed=CODING_SEED)
+
+
 def code_model_folder(spark: SparkSession, source_dir: str) -> str:
     """Where the models trained on the labels of one folder are kept."""
     return f"{checkpoint_root(spark)}/peerlake/code-models/{hashlib.sha256(source_dir.encode()).hexdigest()[:16]}"

@@ -8,7 +8,6 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from peerlake.operators import ordering
-from peerlake.functions.text import terms_py
 from peerlake.operators.text_analysis import word_tokens_py
 from peerlake.plans import jobs
 from tests.helpers import duck_rows
@@ -27,16 +26,20 @@ def test_unicode_order_ignores_case_and_accents(spark, sf001):
     assert [r.row_pos for r in rows] == list(range(len(rows)))
 
     def key(name):
-        if name is None:
-            return (0, "")
-        base = "".join(c for c in unicodedata.normalize("NFD", name) if not unicodedata.combining(c))
-        return (1, base.casefold())
+        # NULL, then white space, punctuation and letters; case, accents and strokes do not count.
+        base = "".join(c for c in unicodedata.normalize("NFD", name or "") if not unicodedata.combining(c))
+        return name is not None, [(c.isalpha(), " -,.'".find(c), c) for c in base.casefold().replace("ø", "o").replace("ł", "l")]
 
-    for a, b in zip(rows, rows[1:]):
-        if a.PromptID == b.PromptID and a.Author and b.Author and key(a.Author)[1].isalpha() \
-                and key(b.Author)[1].isalpha():
-            assert key(a.Author) <= key(b.Author)
-        assert (a.PromptID or -1) <= (b.PromptID or -1)
+    keys = [(r.PromptID, key(r.Author), key(r.Reviewer)) for r in rows]
+    assert keys == sorted(keys)
+    assert len({r.Author for r in rows if r.Author and "," in r.Author}) > 100
+
+
+def plain_terms(text):
+    """Runs of letters and decimal digits, told by their Unicode categories."""
+    folded = unicodedata.normalize("NFC", text or "").casefold()
+    runs = itertools.groupby(folded, lambda c: unicodedata.category(c)[0] == "L" or unicodedata.category(c) == "Nd")
+    return ["".join(run) for is_term, run in runs if is_term]
 
 
 def test_top_terms_match_brute_force(spark, sf001):
@@ -46,7 +49,7 @@ def test_top_terms_match_brute_force(spark, sf001):
                                "WHERE c.criterion_id IN (SELECT id FROM criteria)")
     occ, docs = defaultdict(Counter), defaultdict(Counter)
     for cid, crit, text in rows:
-        terms = terms_py(text)
+        terms = plain_terms(text)
         occ[crit].update(terms)
         docs[crit].update(set(terms))
     expected = {}

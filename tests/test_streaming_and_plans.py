@@ -60,6 +60,11 @@ def test_extract_plan_is_scalable(spark, sf001):
     assert "PushedFilters: [IsNotNull(course_id)" in plan
 
 
+def test_text_jobs_read_comments_once(spark, sf001):
+    for job in (jobs.comment_text_normalized_job, jobs.repeated_comment_text_job, jobs.top_terms_per_criterion_job):
+        assert _plan(job(spark, sf001)).count("comment:string") == 1
+
+
 def test_ordering_numbers_rows_without_a_single_partition_pass(spark, sf001):
     rows = jobs.pinned_rows(jobs.load_tables(spark, sf001))
     from peerlake.operators import ordering
