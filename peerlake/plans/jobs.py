@@ -32,6 +32,7 @@ from peerlake.operators import quality as qa
 from peerlake.operators import selection as sel
 from peerlake.operators import text_analysis as txt
 from peerlake.operators import tsv
+from peerlake.operators import writing_history
 from peerlake.plans import export, run
 from peerlake.plans.sync import SyncTargets, sync
 from peerlake.session import checkpoint_root, materialize, scratch_path
@@ -650,6 +651,26 @@ def first_comment_latency_job(spark: SparkSession, source_dir: str) -> DataFrame
     return act.first_comment_latency(load_tables(spark, source_dir))
 
 
+FEEDBACK_BEFORE_DRAFT_SQL = f"""
+WITH c AS (SELECT x.id, x.commented_at_utc AS t, r.student_id AS reviewer, s.author_id AS author, s.id AS sub
+           FROM {_DISTINCT_COMMENTS} x JOIN peer_reviews r ON r.id = x.peer_review_id
+           JOIN canvas_submissions s ON s.id = r.submission_id WHERE r.student_id IS DISTINCT FROM s.author_id),
+d AS (SELECT id, author_id AS a, submitted_at_utc AS t FROM canvas_submissions
+      WHERE author_id IS NOT NULL AND submitted_at_utc IS NOT NULL),
+e AS (SELECT d.id, count(*) AS n FROM d JOIN d o ON o.a = d.a AND o.id <> d.id AND o.t < d.t GROUP BY 1),
+r AS (SELECT d.id, count(DISTINCT c.id) AS n, max(c.t) AS t FROM d JOIN c ON c.author = d.a AND c.sub <> d.id AND c.t < d.t GROUP BY 1),
+g AS (SELECT d.id, count(DISTINCT c.id) AS n FROM d JOIN c ON c.reviewer = d.a AND c.t < d.t GROUP BY 1)
+SELECT d.id AS SubmissionID, d.a AS AuthorID, d.t AS SubmittedAtUTC, coalesce(e.n, 0) AS earlier_drafts,
+       coalesce(r.n, 0) AS received_comments, r.t AS last_received_at, coalesce(g.n, 0) AS given_comments
+FROM d LEFT JOIN e ON e.id = d.id LEFT JOIN r ON r.id = d.id LEFT JOIN g ON g.id = d.id
+"""
+
+
+def feedback_before_draft_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The peer feedback that each draft's author had received and given before submitting it."""
+    return writing_history.feedback_before_draft(load_tables(spark, source_dir))
+
+
 LATE_COMMENTS_SQL = f"""
 SELECT DISTINCT x.CommentID, x.CourseID, x.PromptID, a.due_date_utc, x.CommentTimeUTC,
   CAST(floor((epoch_us(x.CommentTimeUTC) - epoch_us(a.due_date_utc)) / 1000000.0) AS BIGINT)

@@ -22,7 +22,7 @@ def test_job_matches_reference_sql(spark, sf001, name):
 
 ODD_JOBS = ["active_courses", "review_extract", "course_comment_counts", "sync_plan", "next_ledger",
             "incremental_sync", "extract_sort_order", "orphan_comment_quarantine",
-            "duplicate_comment_rows", "comment_text_normalized"]
+            "duplicate_comment_rows", "comment_text_normalized", "feedback_before_draft"]
 
 
 @pytest.mark.parametrize("name", ODD_JOBS)
