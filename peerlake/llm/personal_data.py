@@ -33,6 +33,8 @@ BEFORE = re.compile(r"(?<!\w)(?:([^\W\d_]+)[^\w\r\n]+)?([^\W\d_]+)[^\w\r\n]*\Z")
 LOOKBACK = 80
 
 ROUNDS, LEAST_SEEDS, LEAST_SCORE = 3, 5, 0.8
+#: What a revealed item is worth as a seed, for each step that it is away from a strict format.
+FADE = 0.95
 
 SPAN = pa.struct([("kind", pa.int32()), ("start", pa.int64()), ("end", pa.int64())])
 CANDIDATE = pa.struct([("kind", pa.int32()), ("start", pa.int64()), ("end", pa.int64()), ("pattern", pa.string()),
@@ -145,20 +147,40 @@ def scan(text: str | None) -> dict:
     return {"spans": [{"kind": k, "start": s, "end": e} for k, s, e in spans], "candidates": candidates}
 
 
-def reliable_patterns(candidates: DataFrame, work: Workspace) -> DataFrame:
-    """Score (kind, pattern, item, seed) rows and return the (kind, pattern) worth trusting: at least
-    LEAST_SEEDS different seeds follow it, and its items score LEAST_SCORE on average."""
-    edges = work.store(candidates.groupBy("kind", "pattern", "item").agg(F.max("seed").alias("seed")), "edges")
-    known = F.when(F.col("seed"), 1.0)
-    patterns = edges.groupBy("kind", "pattern").agg(
-        F.avg(F.coalesce(known, F.lit(0.0))).alias("score"), F.count(F.when(F.col("seed"), 1)).alias("seeds"))
+def scored_patterns(edges: DataFrame, work: Workspace, step: int) -> DataFrame:
+    """(kind, pattern, score, seeds) from (kind, pattern, item, known), where ``known`` is an item's score if it has one:
+    the average of a pattern's items, the others counting as much as the best pattern before them."""
+    patterns = edges.groupBy("kind", "pattern").agg(F.avg(F.coalesce("known", F.lit(0.0))).alias("score"), F.count("known").alias("seeds"))
     for k in range(1, ROUNDS):
-        patterns = work.store(patterns.where(F.col("seeds") > 0), f"patterns-{k}")
+        patterns = work.store(patterns.where(F.col("seeds") > 0), f"patterns-{step}-{k}")
         items = (edges.join(patterns, ["kind", "pattern"]).groupBy("kind", "item")
-                 .agg(F.max(F.coalesce(known, F.col("score"))).alias("item_score")))
+                 .agg(F.max(F.coalesce("known", "score")).alias("item_score")))
         patterns = edges.join(items, ["kind", "item"], "left").groupBy("kind", "pattern").agg(
-            F.avg(F.coalesce("item_score", F.lit(0.0))).alias("score"), F.count(F.when(F.col("seed"), 1)).alias("seeds"))
-    return patterns.where((F.col("seeds") >= LEAST_SEEDS) & (F.col("score") >= LEAST_SCORE)).select("kind", "pattern")
+            F.avg(F.coalesce("item_score", F.lit(0.0))).alias("score"), F.count("known").alias("seeds"))
+    return patterns
+
+
+def reliable_patterns(candidates: DataFrame, work: Workspace) -> DataFrame:
+    """Score (kind, pattern, item, seed) rows and return the (kind, pattern) worth trusting: at least
+    LEAST_SEEDS different seeds follow it, and its items score LEAST_SCORE on average.
+
+    Items that a trusted pattern reveals are seeds of the next step and can make further patterns trusted. At
+    each step they count for less, until they could carry no pattern alone."""
+    edges = work.store(candidates.groupBy("kind", "pattern", "item").agg(F.max(F.when(F.col("seed"), 1.0)).alias("known")), "edges-0")
+    trusted, step = [], 0
+    while True:
+        trusted.append(work.store(scored_patterns(edges, work, step).where(
+            (F.col("seeds") >= LEAST_SEEDS) & (F.col("score") >= LEAST_SCORE)).select("kind", "pattern"), f"trusted-{step}"))
+        step += 1
+        revealed = edges.where("known is null").join(trusted[-1], ["kind", "pattern"]).select("kind", "item", F.lit(FADE ** step).alias("worth")).distinct()
+        if FADE ** step < LEAST_SCORE or revealed.isEmpty():
+            break
+        edges = work.store(edges.join(revealed, ["kind", "item"], "left").select(
+            "kind", "pattern", "item", F.coalesce("known", "worth").alias("known")), f"edges-{step}")
+    found = trusted[0]
+    for more in trusted[1:]:
+        found = found.unionByName(more)
+    return found.distinct()
 
 
 def personal_data(docs: DataFrame) -> DataFrame:

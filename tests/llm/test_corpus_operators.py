@@ -132,6 +132,16 @@ def test_context_reveals_items_in_groups_and_after_one_word(spark):
     assert {i: found[i][0] for i in items} == {i: f"{kind}:{t.index(x)}:{t.index(x) + len(x)}" for (i, (kind, x)), (_, t) in zip(items.items(), made)}
 
 
+def test_revealed_items_teach_further_words(spark):
+    # Made-up numbers: valid ones teach "phone"; what it reveals teaches "ring", and that in turn "buzz".
+    texts = [f"phone +1 202 555 01{i:02d}" for i in range(12)]
+    texts += [f"{word} 20255502{i:02d}" for i in range(8) for word in ("phone", "ring")]
+    texts += [f"{word} 20255503{i:02d}" for i in range(8) for word in ("ring", "buzz")]
+    texts += ["ring 2025550400", "buzz 2025550500", "room 2025550600"]
+    found = personal_data.personal_data_report(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    assert [bool(s) for s, in (x for _, x in sorted(rows(found, "doc_id", "spans").items()))] == [True] * (len(texts) - 1) + [False]
+
+
 def test_text_scores(docs):
     found = scoring.score_texts(docs, ~language.held_out(2, 7), common=5)
     got = rows(found, "doc_id", (~F.col("learn")).alias("held"), "n_tokens", "n_known", "train_tokens", "base_score")
