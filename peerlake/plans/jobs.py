@@ -31,6 +31,7 @@ from peerlake.operators import pseudonyms
 from peerlake.operators import quality as qa
 from peerlake.operators import selection as sel
 from peerlake.operators import text_analysis as txt
+from peerlake.operators import topics
 from peerlake.operators import tsv
 from peerlake.operators import writing_history
 from peerlake.plans import export, run
@@ -1092,6 +1093,16 @@ def comment_code_classifier_job(spark: SparkSession, source_dir: str) -> DataFra
     return coding.predict_codes(model, tables.comments)
 
 
+def comment_topics_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten topics of the comments as word shares. The fitted model and every comment's mixture of topics are kept."""
+    comments = load_tables(spark, source_dir).comments
+    model = topics.train_topics(comments)
+    folder = scratch_path(spark, "comment-topics")
+    coding.keep_model(model, folder)
+    topics.topic_mixtures(model, comments).write.parquet(f"{folder}/mixtures")
+    return topics.topic_words(model)
+
+
 PREDICTED_FLAG_UPDATE_SQL = f"""
 SELECT CourseID, Course, CommentCount, CourseUploadTime,
        isPredicted OR CourseID IN (SELECT CourseID FROM ({FULL_BACKFILL_EXTRACT_SQL})

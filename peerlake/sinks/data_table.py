@@ -10,11 +10,16 @@ one. The table is a managed Parquet table of the session's catalog:
 * remove     -- ``ALTER TABLE ... DROP PARTITION``, which takes the partition out of the
   catalog and its files off the disk, for any number of courses in one statement.
 
+* compact    -- a course's many small files are merged in a new folder, to which
+  ``ALTER TABLE ... SET LOCATION`` then points its partition.
+
 To keep the table between sessions the catalog must be a persistent one (a metastore).
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -26,6 +31,12 @@ from peerlake.sources.schemas import EXTRACT_COLUMNS, EXTRACT_DDL, struct
 KEY = "CourseID"
 #: Partitions named in one DROP PARTITION statement.
 DROPPED_AT_ONCE = 1000
+#: A course is merged if it has more files than one for every so many bytes, and one besides.
+SMALLEST_FILE = 64 << 20
+#: What merged files aim at, in bytes before merging: these shrink when rows of many files share one.
+MERGED_FILE = 4 * SMALLEST_FILE
+#: Courses that are merged together before their partitions are switched over.
+MERGED_AT_ONCE = 1000
 
 
 def read_data_table(spark: SparkSession, table: str) -> DataFrame:
@@ -131,3 +142,44 @@ def repair_doubled_comments(table: str, rubrics: DataFrame) -> None:
                 .join(rubric_copies(rubrics), "PromptID", "left")
                 .where(F.col("CommentID").isNull() | (F.col("_nth") <= copies)).select(*EXTRACT_COLUMNS))
     overwrite_slices(materialize(repaired, "repaired-slices"), table)
+
+
+def slice_files(spark: SparkSession, table: str) -> DataFrame:
+    """(CourseID, data_rows, bytes, files) of every course with rows. Only the files' row counts are read."""
+    file = F.col("_metadata")
+    per_file = (spark.table(table).select(KEY, file["file_path"].alias("path"), file["file_size"].alias("size"))
+                .groupBy(KEY, "path", "size").agg(F.count(F.lit(1)).alias("n")))
+    return per_file.groupBy(KEY).agg(F.sum("n").alias("data_rows"), F.sum("size").alias("bytes"), F.count("path").alias("files"))
+
+
+def _merge(spark: SparkSession, table: str, courses: list[tuple[int, int]]) -> None:
+    """Write the rows of ``courses`` (id, number of files) to a new folder and point their partitions there."""
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
+    folder = f"{location}/_merged-{uuid.uuid4().hex}"
+    stored = spark.table(table)
+    wanted = spark.createDataFrame(courses, f"{KEY} BIGINT, _files INT")
+    rows = (stored.where(F.col(KEY).isin([course for course, _ in courses])).join(wanted, KEY)
+            .withColumn("_file", F.pmod(F.xxhash64(*stored.columns), "_files")))
+    # One task writes all rows of a file, and may write several files.
+    (rows.repartition(KEY, "_file").select(*stored.columns)
+     .write.option("maxRecordsPerFile", 0).partitionBy(KEY).parquet(folder))
+    for course, _ in courses:
+        spark.sql(f"ALTER TABLE {table} PARTITION ({KEY} = {course}) SET LOCATION '{folder}/{KEY}={course}'")
+
+
+def compact_slices(spark: SparkSession, table: str) -> DataFrame:
+    """Merge the small files that many appends left, course by course; returns :func:`slice_files` afterwards.
+
+    Courses that have few files for their size are not written, so a second run writes nothing. Readers see the old
+    files of a course or the merged ones, never both: its partition changes over in one step of the catalog, once all merged files are
+    complete. A run that stops before leaves the course as it was, and the next one merges it. Nothing else may write to the table
+    meanwhile. The old files stay on disk for readers that have begun with them, in folders that the table no longer names;
+    remove these when no such reader is left.
+    """
+    while True:
+        small = (slice_files(spark, table).where(F.col(KEY).isNotNull() & (F.col("files") > 1 + F.floor(F.col("bytes") / SMALLEST_FILE)))
+                 .select(KEY, (1 + F.floor(F.col("bytes") / MERGED_FILE)).cast("int")).collect())
+        if not small:
+            return slice_files(spark, table)
+        for at in range(0, len(small), MERGED_AT_ONCE):
+            _merge(spark, table, [tuple(row) for row in small[at:at + MERGED_AT_ONCE]])

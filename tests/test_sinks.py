@@ -1,5 +1,8 @@
 """Sinks: slice writes and removals, comment-id upsert, wiping, ledger snapshots."""
 
+from pathlib import Path
+
+import pytest
 from pyspark.sql import functions as F
 
 from peerlake.operators import extract as ex
@@ -78,3 +81,61 @@ def test_ledger_snapshots_publish_atomically(spark, sf0001, workdir):
         sorted(map(tuple, nxt.collect()))
     # The earlier snapshot is still there and unchanged.
     assert sorted(map(tuple, spark.read.parquet(first).collect())) == old_rows
+
+
+def _contents(folder):
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+
+
+def test_compaction_merges_small_files_and_changes_no_row(spark, sf0001, table_name):
+    rows = materialize(ex.full_backfill_extract(jobs.load_tables(spark, sf0001)))
+    whole = min(r[0] for r in rows.select("CourseID").distinct().collect())
+    for part in range(4):
+        data_table.append_slices(rows.where((F.col("CourseID") != whole) & (F.col("CommentID") % 4 == part)), table_name)
+    data_table.append_slices(rows.where(F.col("CourseID") == whole).coalesce(1), table_name)
+    files_of_whole = set(spark.table(table_name).where(F.col("CourseID") == whole).inputFiles())
+    before = {r.CourseID: r for r in data_table.slice_files(spark, table_name).collect()}
+    assert max(r.files for r in before.values()) == 4 and before[whole].files == 1
+    reader = spark.table(table_name)
+    reader.inputFiles()  # a reader that has begun: it has listed its files
+
+    after = {r.CourseID: r for r in data_table.compact_slices(spark, table_name).collect()}
+    assert {c: r.data_rows for c, r in after.items()} == {c: r.data_rows for c, r in before.items()}
+    assert all(r.files == 1 and r.bytes > 0 for r in after.values())
+    assert _rows(spark.table(table_name)) == _rows(reader) == _rows(rows)
+    assert set(spark.table(table_name).where(F.col("CourseID") == whole).inputFiles()) == files_of_whole
+
+    folder = spark.sql(f"DESCRIBE TABLE EXTENDED {table_name}").where("col_name = 'Location'").first()["data_type"].removeprefix("file:")
+    written = _contents(folder)
+    data_table.compact_slices(spark, table_name)
+    assert _contents(folder) == written
+    # The merged table takes appends, replacements and removals as before.
+    other = max(after)
+    data_table.append_slices(rows.where(F.col("CourseID") == other), table_name)
+    assert spark.table(table_name).where(F.col("CourseID") == other).count() == 2 * after[other].data_rows
+    data_table.overwrite_slices(rows.where(F.col("CourseID") == other), table_name)
+    assert _rows(spark.table(table_name)) == _rows(rows)
+    data_table.remove_slices(spark, table_name, spark.createDataFrame([(other,)], "CourseID BIGINT"))
+    assert _rows(spark.table(table_name)) == _rows(rows.where(F.col("CourseID") != other))
+
+
+def test_a_compaction_that_stops_half_way_loses_nothing(spark, sf0001, table_name, monkeypatch):
+    rows = materialize(ex.full_backfill_extract(jobs.load_tables(spark, sf0001)))
+    for part in range(2):
+        data_table.append_slices(rows.where(F.col("CommentID") % 2 == part), table_name)
+    merge, merged = data_table._merge, []
+
+    def stop_at_the_second(spark, table, courses):
+        if merged:
+            raise RuntimeError("stopped")
+        merged.append(courses)
+        merge(spark, table, courses)
+
+    monkeypatch.setattr(data_table, "MERGED_AT_ONCE", 2)
+    monkeypatch.setattr(data_table, "_merge", stop_at_the_second)
+    with pytest.raises(RuntimeError):
+        data_table.compact_slices(spark, table_name)
+    assert _rows(spark.table(table_name)) == _rows(rows)
+    monkeypatch.undo()
+    assert data_table.compact_slices(spark, table_name).where("files > 1").isEmpty()
+    assert _rows(spark.table(table_name)) == _rows(rows)
