@@ -34,8 +34,10 @@ def exact_copies(docs: DataFrame, carry: Sequence[str] = ("doc_id",), work: Work
     text = fold_ascii(docs["text"]).cast("binary")
     rows = docs.select(whole.alias("whole"), docs["doc_id"].alias("id"), F.octet_length(text).alias("size"),
                        F.substring(text, 1, FIRST_BYTES).alias("head"))
-    repeated = (rows.groupBy("size", "head").count().where("count > 1")
-                .select("size", "head", F.lit(True).alias("open")))
+    # What is grouped by a key is stored before it is joined by that key: Spark splits a hot key's rows over many
+    # tasks only if both sides of a join are shuffled for the join alone.
+    repeated = work.store(rows.groupBy("size", "head").count().where("count > 1")
+                          .select("size", "head", F.lit(True).alias("open")), "repeated")
     # The text crosses the shuffle once; what is compared of it is cut off afterwards.
     rest = F.substring(fold_ascii(F.col("whole.text")).cast("binary"), F.lit(FIRST_BYTES + 1), F.col("size"))
     first = work.store(
@@ -49,7 +51,7 @@ def exact_copies(docs: DataFrame, carry: Sequence[str] = ("doc_id",), work: Work
     while not state.isEmpty():
         state = state.select("row", "id", "size", "path", F.substring("rest", 1, width).alias("digit"),
                              F.expr(f"substring(rest, {width + 1})").alias("rest"))
-        nodes = state.groupBy("size", "path", "digit").agg(F.min("row").alias("node"), F.count("*").alias("n"))
+        nodes = work.store(state.groupBy("size", "path", "digit").agg(F.min("row").alias("node"), F.count("*").alias("n")), f"nodes-{step}")
         more = (F.col("n") > 1) & (F.octet_length("rest") > 0)
         split = work.store(
             state.join(nodes, ["size", "path", "digit"]).select(
@@ -65,7 +67,7 @@ def exact_copies(docs: DataFrame, carry: Sequence[str] = ("doc_id",), work: Work
     copies = ended[0]
     for more_copies in ended[1:]:
         copies = copies.unionByName(more_copies)
-    stays = copies.groupBy("node").agg(F.max(F.struct("id", "row")).alias("stay"))
+    stays = work.store(copies.groupBy("node").agg(F.max(F.struct("id", "row")).alias("stay")), "stays")
     verdict = copies.join(stays, "node").select("row", "n", "stay")
     return first.join(verdict, "row", "left").select(
         "doc", F.when(F.col("n").isNull(), F.col("id")).otherwise(F.col("stay.id")).alias("keep_id"),
