@@ -40,8 +40,9 @@ def exact_copies(docs: DataFrame, carry: Sequence[str] = ("doc_id",), work: Work
                           .select("size", "head", F.lit(True).alias("open")), "repeated")
     # The text crosses the shuffle once; what is compared of it is cut off afterwards.
     rest = F.substring(fold_ascii(F.col("whole.text")).cast("binary"), F.lit(FIRST_BYTES + 1), F.col("size"))
+    # Texts are shuffled whatever the number of repeated heads, which has no bound that would allow a broadcast.
     first = work.store(
-        rows.join(repeated, ["size", "head"], "left").select(
+        rows.join(repeated.hint("merge"), ["size", "head"], "left").select(
             F.struct(*[F.col("whole").getField(c).alias(c) for c in carry]).alias("doc"), "id", F.monotonically_increasing_id().alias("row"), "size",
             F.when(F.col("open"), F.col("head")).alias("path"),
             F.when(F.col("open"), rest).alias("rest")),
