@@ -19,7 +19,7 @@ from peerlake.operators.extract import distinct_comments
 from peerlake.session import materialize
 
 #: Steps of a fit, and the share of all comments in each: together four passes. Few comments are passed over more often.
-STEPS, STEP_SHARE, LEAST_IN_STEP = 50, 0.08, 2_000
+STEPS, STEP_SHARE, LEAST_IN_STEP = 25, 0.16, 2_000
 ANY_SIZE = (1 << 31) - 1
 
 
