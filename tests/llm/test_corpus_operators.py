@@ -1,6 +1,7 @@
 """Every corpus operator on small rows made up for the tests, odd ones among them."""
 
 import itertools
+import math
 import random
 from collections import Counter
 
@@ -150,6 +151,19 @@ def test_text_scores(docs):
     assert all(got[k][4] == pytest.approx(want[k][4]) for k in want)
 
 
+def test_scores_of_new_texts_are_near_those_of_word_counts(spark):
+    # Made-up words; one in ten stands in no other text.
+    word = lambda i, k: f"re{'abcdefgh'[i % 8]}in{'klmnopqr'[k]}ing" if k == 7 else f"{'abcdefgh'[(i + k) % 8]}tion"
+    made = [(i, " ".join(word(i, k % 8) for k in range(40)) + f" ation{i}er") for i in range(80)]
+    found = scoring.score_texts(spark.createDataFrame(made, "doc_id bigint, text string"), ~language.held_out(2, 7)).where("not learn").collect()
+    assert found and all(math.isfinite(r.score) and r.score > 1.2 * r.base_score for r in found)
+
+
+def test_lattice_scores_words_of_any_length():
+    lattice = scoring.Lattice({"▁": -3.0, "a": -9.0, "<0xC3>": -9.0, "<0xA9>": -9.0})
+    assert lattice.score("a" * 5000 + "é" * 100) == pytest.approx(-3 - 9 * 5200)
+
+
 def test_lattice_sums_all_segmentations():
     lattice = scoring.Lattice({"▁": -1.0, "a": -1.0, "b": -2.0, "ab": -1.5, "▁a": -1.2})
     paths = [10 ** -4.0, 10 ** -2.5, 10 ** -3.2]  # ▁+a+b, ▁+ab, ▁a+b
