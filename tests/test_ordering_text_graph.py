@@ -5,11 +5,16 @@ import unicodedata
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from peerlake.operators import ordering
+from peerlake.operators import graph, ordering
+from peerlake.operators import text_analysis as txt
 from peerlake.operators.text_analysis import word_tokens_py
 from peerlake.plans import jobs
+from peerlake.session import Workspace
+from peerlake.sources.schemas import SOURCE_DDL
+from peerlake.sources.tables import SourceTables
 from tests.helpers import duck_rows
 
 
@@ -169,3 +174,23 @@ def test_classifier_held_out_accuracy(spark, sf001):
     assert accuracy.held_out > 0 and accuracy.accuracy >= 0.8
     assert predictions.count() == predictions.select("CommentID").distinct().count()
     assert {r.code for r in predictions.select("code").distinct().collect()} <= set(coding.CODES)
+
+
+@pytest.fixture()
+def stored(monkeypatch):
+    """The plans and rows of the tables that a job stores: name -> (plan, number of rows)."""
+    found, store = {}, Workspace.store
+
+    def keep(self, df, name):
+        table = store(self, df, name)
+        found[name] = (df._jdf.queryExecution().executedPlan().toString(), table.count())
+        return table
+
+    monkeypatch.setattr(Workspace, "store", keep)
+    return found
+
+
+def test_pagerank_sends_no_scores_through_the_driver(spark, stored):
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 4)], "src long, dst long")
+    assert graph.pagerank(edges, tol=0.1).count() == 4
+    assert "scores-0" in stored and not any("Broadcast" in plan for plan, _ in stored.values())
