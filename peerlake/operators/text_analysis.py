@@ -47,14 +47,21 @@ def repeated_comment_text(tables: SourceTables, min_chars: int = 20) -> DataFram
 
 
 def top_terms_per_criterion(tables: SourceTables, k: int = 10) -> DataFrame:
-    """The ``k`` most frequent terms per known criterion (a top-k report)."""
+    """The ``k`` most frequent terms per known criterion (a top-k report).
+
+    A comment's terms are sorted, so that the first of equal ones stands for the comment; tasks then hold
+    two numbers per term and no comment ids.
+    """
     known = tables.criteria.select(F.col("id").alias("criterion_id"))
     rows = with_terms(distinct_comments(tables.comments).select("id", "criterion_id", "comment")
                       .join(known, "criterion_id", "left_semi"), "comment", "_terms")
-    rows = rows.select("id", "criterion_id", F.explode("_terms").alias("term"))
+    rows = (rows.select("criterion_id", F.sort_array("_terms").alias("_terms"))
+            .select("criterion_id", F.explode(F.transform("_terms", lambda term, at: F.struct(
+                term.alias("term"), ((at == 0) | (term != F.get("_terms", at - 1))).alias("first")))).alias("_t"))
+            .select("criterion_id", "_t.term", "_t.first"))
     counts = (rows.groupBy(F.col("criterion_id").alias("CriterionID"), "term")
               .agg(F.count(F.lit(1)).alias("occurrences"),
-                   F.count_distinct("id").alias("comments")))
+                   F.count_if("first").alias("comments")))
     order = Window.partitionBy("CriterionID").orderBy(F.col("occurrences").desc(), F.col("term").asc())
     return (counts.withColumn("rank", F.row_number().over(order).cast("int"))
             .where(F.col("rank") <= k)

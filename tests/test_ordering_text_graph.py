@@ -194,3 +194,8 @@ def test_pagerank_sends_no_scores_through_the_driver(spark, stored):
     edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 4)], "src long, dst long")
     assert graph.pagerank(edges, tol=0.1).count() == 4
     assert "scores-0" in stored and not any("Broadcast" in plan for plan, _ in stored.values())
+
+
+def test_top_terms_hold_no_comment_ids(spark, sf0001):
+    plan = jobs.top_terms_per_criterion_job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "distinct" not in plan
