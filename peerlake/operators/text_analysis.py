@@ -110,40 +110,50 @@ def near_duplicate_comments(tables: SourceTables, threshold: float = 0.8, bands:
                             rows: int = 4, shingle_words: int = 3) -> DataFrame:
     """Pairs of near-identical comments by different reviewers on one assignment.
 
-    Candidates come from MinHash LSH: comments meet only when they share an
+    Comments of an assignment with the same shingles form a class, for which one of them is compared.
+    Candidates come from MinHash LSH: classes meet only when they share an
     (assignment, band, key) bucket, so no assignment's comments are paired
     exhaustively; each candidate is then checked with its exact Jaccard
     similarity of word 3-shingles and kept at ``threshold`` or above. With 16
     bands of 4 rows a pair at similarity 0.8 is a candidate with probability
-    above 0.999.
+    above 0.999. Buckets are 64-bit numbers, and only those that several classes share are joined.
     """
     from peerlake.operators.links import comment_submissions
-    from peerlake.session import materialize
+    from peerlake.session import Workspace
 
+    work = Workspace(tables.comments.sparkSession, "near-duplicates")
     docs = (with_words(comment_submissions(tables, ("id", "comment"))
                        .select("id", "student_id", F.col("assignment_id").alias("PromptID"), "comment"),
                        "comment", "_words")
-            .where(F.size("_words") >= shingle_words)
-            .select("id", "student_id", "PromptID", word_shingles(F.col("_words"), shingle_words)
+            .where((F.size("_words") >= shingle_words) & F.col("PromptID").isNotNull())
+            .select("id", "student_id", "PromptID", F.sort_array(word_shingles(F.col("_words"), shingle_words))
                     .alias("shingles")))
-    docs = materialize(docs, "shingles")
-    signatures = minhash_signatures(docs.select("id", F.explode("shingles").alias("shingle")),
+    docs = work.store(docs.withColumn("text_class", F.xxhash64("PromptID", "shingles")), "shingles")
+    members = docs.select("id", "student_id", "PromptID", "text_class")
+    first = members.groupBy("text_class").agg(F.min("id").alias("id"))
+    heads = work.store(docs.join(first, ["text_class", "id"], "left_semi").select("text_class", "PromptID", "shingles"), "classes")
+    signatures = minhash_signatures(heads.select(F.col("text_class").alias("id"), F.explode("shingles").alias("shingle")),
                                     bands * rows)
-    buckets = (signatures.select("id", band_keys(bands, rows).alias("keys"))
-               .join(docs.select("id", "student_id", "PromptID"), "id")
-               .select("*", F.posexplode("keys").alias("band", "key")))
-    buckets = materialize(buckets, "lsh-buckets")
-    a, b = buckets.alias("a"), buckets.alias("b")
-    # A pair belongs to the first band that it shares, so comments that agree in all bands still meet once.
-    first_shared = F.array_position(F.zip_with("a.keys", "b.keys", lambda x, y: x == y), True) - 1
-    candidates = (a.join(b, [F.col("a.PromptID") == F.col("b.PromptID"), F.col("a.band") == F.col("b.band"),
-                             F.col("a.key") == F.col("b.key"), F.col("a.id") < F.col("b.id"),
-                             F.col("a.student_id") != F.col("b.student_id"), first_shared == F.col("a.band")])
-                  .select(F.col("a.id").alias("comment_low"), F.col("b.id").alias("comment_high"),
-                          F.col("a.PromptID").alias("PromptID")))
-    left = docs.select(F.col("id").alias("comment_low"), F.col("shingles").alias("_sa"))
-    right = docs.select(F.col("id").alias("comment_high"), F.col("shingles").alias("_sb"))
-    return (candidates.join(left, "comment_low").join(right, "comment_high")
-            .withColumn("similarity", jaccard(F.col("_sa"), F.col("_sb")))
-            .where(F.col("similarity") >= threshold)
-            .select("comment_low", "comment_high", "PromptID", "similarity"))
+    buckets = (signatures.select("id", band_keys(bands, rows).alias("keys")).join(
+        heads.select(F.col("text_class").alias("id"), "PromptID"), "id")
+        .select("id", F.explode(F.transform("keys", lambda key: F.xxhash64("PromptID", key))).alias("bucket")))
+    buckets = work.store(buckets, "buckets")
+    shared = work.store(buckets.join(buckets.groupBy("bucket").count().where("count > 1"), "bucket", "left_semi"), "shared")
+    work.drop("buckets")
+    a, b = shared.select("bucket", F.col("id").alias("low")), shared.select("bucket", F.col("id").alias("high"))
+    candidates = a.join(b, "bucket").where("low < high").select("low", "high").distinct()
+    left = heads.select(F.col("text_class").alias("low"), F.col("PromptID").alias("_pa"), F.col("shingles").alias("_sa"))
+    right = heads.select(F.col("text_class").alias("high"), F.col("PromptID").alias("_pb"), F.col("shingles").alias("_sb"))
+    alike = (candidates.join(left, "low").join(right, "high").where("_pa = _pb")
+             .select("low", "high", jaccard(F.col("_sa"), F.col("_sb")).alias("similarity"))
+             .where(F.col("similarity") >= threshold))
+    # Every class is also alike to itself; either comment of a pair may have the smaller id.
+    same = members.groupBy("text_class").count().where("count > 1").select(
+        F.col("text_class").alias("low"), F.col("text_class").alias("high"), F.lit(1.0).alias("similarity"))
+    alike = work.store(alike.unionByName(same), "alike")
+    one = members.select(F.col("text_class").alias("low"), F.col("id").alias("_a"), F.col("student_id").alias("_by_a"), "PromptID")
+    other = members.select(F.col("text_class").alias("high"), F.col("id").alias("_b"), F.col("student_id").alias("_by_b"))
+    return (alike.join(one, "low").join(other, "high")
+            .where((F.col("_by_a") != F.col("_by_b")) & (F.col("_a") != F.col("_b"))
+                   & ((F.col("low") != F.col("high")) | (F.col("_a") < F.col("_b"))))
+            .select(F.least("_a", "_b").alias("comment_low"), F.greatest("_a", "_b").alias("comment_high"), "PromptID", "similarity"))

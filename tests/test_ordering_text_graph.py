@@ -190,6 +190,19 @@ def stored(monkeypatch):
     return found
 
 
+def test_copies_are_compared_once(spark, stored):
+    # Made-up comments: 30 reviewers send in the same text, and one a slightly longer one.
+    text = " ".join(f"word{i}" for i in range(40))
+    rows = {"canvas_submissions": [{"id": 1, "assignment_id": 7}],
+            "peer_reviews": [{"id": i, "student_id": i, "submission_id": 1} for i in range(31)],
+            "peer_review_comments": [{"id": i, "peer_review_id": i, "comment": text + " end" * (i == 30)} for i in range(31)]}
+    tables = SourceTables.from_frames({name: spark.createDataFrame(rows.get(name, []), SOURCE_DDL[name])
+                                       for name in SourceTables.NAMES.values()})
+    pairs = {(r.comment_low, r.comment_high): r.similarity for r in txt.near_duplicate_comments(tables).collect()}
+    assert pairs == {(a, b): 1.0 if b < 30 else pytest.approx(38 / 39) for a in range(31) for b in range(a + 1, 31)}
+    assert stored["classes"][1] == 2 and stored["shared"][1] <= 32
+
+
 def test_pagerank_sends_no_scores_through_the_driver(spark, stored):
     edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 4)], "src long, dst long")
     assert graph.pagerank(edges, tol=0.1).count() == 4
