@@ -142,3 +142,12 @@ def test_repair_removes_doubled_comments_only(spark, sf0001, table_name):
         assert_same_rows(data_table.read_data_table(spark, table_name), sf0001, jobs.FULL_BACKFILL_EXTRACT_SQL)
     left = set(data_table.read_data_table(spark, table_name).inputFiles())
     assert {f for f in untouched if f"CourseID={doubled}/" not in f} <= left
+
+
+def test_lines_that_are_records_are_not_grouped(spark):
+    lines = spark.createDataFrame([("f", 0, i, f"{i}\ttext") for i in range(50)] + [("f", 0, 50, "50\topen\\"), ("f", 0, 51, "end")],
+                                  "file_name string, split bigint, at bigint, line string")
+    records = tsv_import.whole_records(lines)
+    plain, joined = records._jdf.queryExecution().analyzed().children().apply(0), records._jdf.queryExecution().analyzed().children().apply(1)
+    assert "collect_list" in joined.toString() and "collect_list" not in plain.toString()
+    assert records.count() == 51
