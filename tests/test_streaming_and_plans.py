@@ -28,6 +28,14 @@ def test_stream_extract_over_batches_equals_batch_extract(spark, sf0001, workdir
     assert_same_rows(out.select(*jobs.pinned_extract(tables).columns), sf0001, jobs.REVIEW_EXTRACT_SQL)
 
 
+def test_a_batch_writes_one_file_for_a_small_course(spark, sf0001, workdir):
+    tables = jobs.load_tables(spark, sf0001)
+    feed = streams.comment_stream(spark, _landing(spark, sf0001, files=1), pattern="*.parquet")
+    streams.start_extract(feed, tables, jobs.pinned_courses(tables), f"{workdir}/out", f"{workdir}/ckpt").awaitTermination()
+    files = spark.read.parquet(f"{workdir}/out").select("CourseID", "_metadata.file_name").distinct().groupBy("CourseID").count()
+    assert files.where("count > 1").isEmpty() and not files.isEmpty()
+
+
 def test_stream_daily_counts_over_batches(spark, sf0001, workdir):
     tables = jobs.load_tables(spark, sf0001)
     feed = streams.comment_stream(spark, _landing(spark, sf0001), pattern="*.parquet",
