@@ -9,6 +9,7 @@ from peerlake.operators import extract as ex
 from peerlake.plans import jobs
 from peerlake.session import materialize
 from peerlake.sinks import data_table, ledger_store
+from peerlake.sources.schemas import EXTRACT_DDL, struct
 from tests.helpers import normalized, spark_rows
 
 
@@ -139,3 +140,19 @@ def test_a_compaction_that_stops_half_way_loses_nothing(spark, sf0001, table_nam
     monkeypatch.undo()
     assert data_table.compact_slices(spark, table_name).where("files > 1").isEmpty()
     assert _rows(spark.table(table_name)) == _rows(rows)
+
+
+def _small_courses(spark, courses=64):
+    """Twenty rows made up for each course."""
+    row = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in struct(EXTRACT_DDL)])
+    rows = spark.range(20 * courses).select(row.alias("r"), "id").select("r.*", "id")
+    return (rows.withColumn("CourseID", F.col("id") % courses).withColumn("CommentID", F.col("id"))
+            .withColumn("Comment", F.sha2(F.col("id").cast("string"), 512)).drop("id"))
+
+
+def test_rows_are_not_shuffled_to_find_those_of_some_courses(spark):
+    rows = materialize(_small_courses(spark))
+    courses = materialize(spark.range(3).select(F.col("id").alias("CourseID")))
+    found = data_table.of_courses(rows, courses)
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.groupBy("CourseID").count().orderBy("CourseID").collect() == [(0, 20), (1, 20), (2, 20)]
