@@ -150,6 +150,13 @@ def _small_courses(spark, courses=64):
             .withColumn("Comment", F.sha2(F.col("id").cast("string"), 512)).drop("id"))
 
 
+def test_small_courses_are_written_by_several_tasks(spark, table_name):
+    data_table.append_slices(_small_courses(spark), table_name)
+    files = spark.table(table_name).select("CourseID", F.col("_metadata.file_name").alias("name")).distinct().collect()
+    assert len(files) == 64  # one for each course
+    assert len({f.name.split("-")[1] for f in files}) > 1
+
+
 def test_rows_are_not_shuffled_to_find_those_of_some_courses(spark):
     rows = materialize(_small_courses(spark))
     courses = materialize(spark.range(3).select(F.col("id").alias("CourseID")))
