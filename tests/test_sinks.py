@@ -54,6 +54,17 @@ def test_removed_courses_have_no_partition_left(spark, sf0001, table_name):
     assert data_table.read_data_table(spark, f"{table_name}_missing").count() == 0
 
 
+def test_a_wiped_table_keeps_its_columns_and_no_partition(spark, table_name):
+    rows = spark.createDataFrame([(1, 10, "a"), (2, 20, "b"), (None, 30, "c")], "CourseID BIGINT, CommentID BIGINT, Comment STRING")
+    data_table.append_slices(rows, table_name)
+    columns = spark.table(table_name).schema
+    data_table.wipe(spark, table_name)
+    assert spark.table(table_name).schema == columns and spark.table(table_name).isEmpty()
+    assert not [r[0] for r in spark.sql(f"SHOW PARTITIONS {table_name}").collect() if "__HIVE_DEFAULT" not in r[0]]
+    data_table.append_slices(rows, table_name)
+    assert normalized(spark_rows(spark.table(table_name))) == normalized(spark_rows(rows.select("CommentID", "Comment", "CourseID")))
+
+
 def test_replacing_drops_emptied_courses_and_keeps_the_files_of_others(spark, sf0001, table_name):
     rows = materialize(ex.full_backfill_extract(jobs.load_tables(spark, sf0001)))
     data_table.append_slices(rows, table_name)
