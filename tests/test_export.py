@@ -104,6 +104,20 @@ def test_export_writes_one_file_per_course_and_survives_a_failure(spark, sf0001,
     assert {r.content_type for r in listing.values()} == {"text/tsv"}
 
 
+def test_content_is_fetched_byte_for_byte_without_rows_that_copy_it(spark, workdir):
+    # Files made up for the test; their names hold what a URL would escape.
+    files = {"7 - 50% é #1?.tsv": bytes(range(256)) * 5, "7 - one.tsv": b"\n", "8 - other.tsv": b"x"}
+    for name, data in files.items():
+        Path(workdir, name).write_bytes(data)
+    for folder in (workdir, f"file://{workdir}"):
+        found = objects.object_content(spark, folder, "7 - *.tsv")
+        assert {r.name: bytes(r.content) for r in found.collect()} == {n: d for n, d in files.items() if n[0] == "7"}
+        assert found.schema.simpleString() == "struct<name:string,content:binary>"
+        # Spark's own reader, which copies a file several times, is only asked for the names.
+        scan = next(line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "binaryFile" in line or "BinaryFile" in line)
+        assert "content:binary" not in scan
+
+
 def test_a_large_file_is_written_in_parts_and_assembled_in_order(spark, workdir):
     from peerlake.session import materialize
     from peerlake.sinks.tsv_export import write_tsv_files
