@@ -3,11 +3,14 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from peerlake.operators import topics
+from peerlake.functions.text import terms_of, terms_py
+from peerlake.operators import coding, topics
 from peerlake.plans import jobs
+from peerlake.session import Workspace
 
 
 def _gain(words, texts, counts):
@@ -59,3 +62,49 @@ def test_every_comment_gets_a_mixture(spark):
     assert sorted(found) == list(range(100)) and all(len(m) == 3 for m in found.values())
     assert all(sum(found[i]) == pytest.approx(0 if texts[i % 5] in (None, "???") else 1) for i in found)
     assert topics.topic_words(model).groupBy("topic").agg(F.sum("share").alias("s")).where("abs(s - 1) > 1e-6").isEmpty()
+
+
+def test_comments_are_read_once_for_topics_and_mixtures(spark, workdir):
+    # Comments made up for the test.
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    ddl = "id BIGINT, peer_review_id BIGINT, comment STRING"
+    rows = [(i, i // 3, ["the title is clear", "a source is missing", ""][i % 3]) for i in range(90)]
+    bags = Workspace(spark, "test").store(topics.word_bags(spark.createDataFrame(rows, ddl).mapInArrow(counted, ddl)), "bags", "slice")
+    model = topics.train_topics(bags, topics=2)
+    found = {r.CommentID: r.mixture for r in topics.topic_mixtures(model, bags).collect()}
+    assert read.value == 90 and sorted(found) == list(range(90))
+    coding.keep_model(model, workdir)
+    later = topics.topic_mixtures(coding.kept_model(spark, workdir), spark.createDataFrame(rows[:9], ddl)).collect()
+    assert len(later) == 9 and all(r.mixture == pytest.approx(found[r.CommentID], abs=1e-5) for r in later)
+
+
+def test_mixtures_settle_where_one_more_round_changes_nothing(monkeypatch):
+    monkeypatch.setattr(topics, "AT_A_TIME", 50)
+    random = np.random.default_rng(3)
+    words = [f"w{i}" for i in range(40)]
+    texts = [" ".join(random.choice(words + ["unknown"], n)) for n in (0, 1, 2, 5, 9, 30, 200)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(7)), pa.array([0, 1, 0, 1, 0, 1, 0], pa.int32()), pa.array(texts)], ["id", "slice", "comment"])
+    [bags] = topics._bags([batch])
+    speaks, prior, sums = random.random((3, 40), np.float32), np.full(3, 0.1), np.zeros((3, 40))
+    found = topics._mixtures(bags, pa.array(words), speaks, prior, sums)
+    counts = [sum(t != "unknown" for t in text.split()) for text in texts]
+    for comment, weights in zip(bags["comments"].flatten().to_pylist(), found.T.astype(float)):
+        at = [words.index(t) for t in texts[comment].split() if t != "unknown"]
+        share = np.array([math.exp((math.lgamma(w + 1e-4) - math.lgamma(w - 1e-4)) / 2e-4) for w in weights]) if at else np.zeros(3)
+        parts = speaks[:, at] * share[:, None]
+        again = prior + (parts / parts.sum(axis=0)).sum(axis=1) if at else share
+        assert weights == pytest.approx(again, abs=5e-3)
+    assert sums.sum() == pytest.approx(sum(counts), rel=1e-4)
+
+
+def test_terms_of_many_texts_are_those_of_each():
+    # Texts made up for the test: white space, marks that combine, letters that fold to two, a zero byte.
+    texts = ["zz", None, "", "A b-c", "E\u0301x \u00df 12\u0663 Z", "a\x00b", "\u2019tis", "end"]
+    assert terms_of(pa.array(texts)[1:]).to_pylist() == [terms_py(t) for t in texts[1:]]
+    assert terms_of(pa.array([None], pa.string())).to_pylist() == [[]] and len(terms_of(pa.array([], pa.string()))) == 0
